@@ -186,3 +186,31 @@ def id_reconcile(left: DataFrame, right: DataFrame, left_name: str, right_name:
     return tagged.filter(F.col("id").isNotNull()).groupBy("id").agg(
         F.count_if("_left").alias(left_name), F.count_if(~F.col("_left")).alias(right_name)
     )
+
+
+# Reference SQL (DuckDB) for the log reports that read no payload.
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS extra_rows
+FROM tweet_log GROUP BY "partition"
+"""
+
+PARTITION_THROUGHPUT_SQL = """
+SELECT "partition", time_bucket(INTERVAL '1 minute', "timestamp") AS minute, count(*) AS records,
+       coalesce(sum(strlen(value)), 0) AS value_bytes, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM tweet_log GROUP BY 1, 2
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH stored AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM tweet_log),
+scanned AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM stored)
+SELECT "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(latest_before) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM scanned
+WHERE latest_before IS NOT NULL AND epoch_us(latest_before) - epoch_us("timestamp") >= 60000000
+"""

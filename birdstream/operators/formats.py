@@ -238,3 +238,11 @@ def first_copies(records: DataFrame, identity: list[str]) -> DataFrame:
     rest = [c for c in records.columns if c not in identity]
     picked = records.groupBy(*identity).agg(F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("_r"))
     return picked.select(*identity, *[F.col("_r")[c].alias(c) for c in rest]).select(*records.columns)
+
+
+# Reference SQL (DuckDB) for dropping connector re-emits.
+CONNECT_RESTART_DEDUP_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key, value ORDER BY "partition", "offset") AS n
+  FROM connect_log) WHERE n = 1
+"""

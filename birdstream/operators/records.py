@@ -119,3 +119,10 @@ def message_kind_counts(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("value").alias("distinct_values"),
     )
+
+
+# Reference SQL (DuckDB) for coordinate ids.
+COORDINATE_IDS_SQL = """
+SELECT "partition", "offset", topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS coord_id
+FROM tweet_log
+"""

@@ -102,3 +102,15 @@ def replay_from_time(records: DataFrame, start) -> DataFrame:
         .filter(F.col("offset") >= F.col("_start"))
         .select(*RECORD_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the archive reads above.
+TOPIC_SCAN_SQL = "SELECT key, value, topic, \"partition\", \"offset\", \"timestamp\" FROM tweet_log"
+
+TOPIC_REPLAY_TIME_SQL = """
+WITH starts AS (
+  SELECT "partition", min("offset") AS start_offset FROM tweet_log
+  WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY "partition")
+SELECT t.key, t.value, t.topic, t."partition", t."offset", t."timestamp"
+FROM tweet_log t JOIN starts s ON t."partition" = s."partition" AND t."offset" >= s.start_offset
+"""

@@ -1,4 +1,10 @@
-"""Parse a record's value once and expose the fields the jobs read."""
+"""Parse a record's value once and expose the fields the jobs read.
+
+The parsed document comes out of a one-element ``inline`` generator rather
+than a plain projection.  A filter on a parsed field cannot be pushed below a
+generator, so the optimizer keeps one parse per record instead of copying the
+parse into every filter condition that uses the document.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +14,27 @@ from pyspark.sql import functions as F
 from birdstream.functions import json as J
 
 
+def _attach(df: DataFrame, **columns) -> DataFrame:
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def with_doc(df: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``doc``: the strict-JSON variant of ``text_col`` when its top level
     is an object, else NULL.
 
-    Later projections read all their fields from ``doc``, so each value is
-    parsed once per plan.
+    Later projections read all their fields from ``doc``.
     """
     text = F.col(text_col)
-    return df.withColumn("doc", F.when(J.is_object_text(text), J.strict_json(text)))
+    return _attach(df, doc=F.when(J.is_object_text(text), J.strict_json(text)))
 
 
 def with_json(df: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``json``: the strict-JSON variant of any top level (NULL if malformed)
     and ``doc``: the same when the top level is an object."""
     text = F.col(text_col)
-    return df.withColumn("json", J.strict_json(text)).withColumn(
-        "doc", F.when(J.is_object_text(text), F.col("json"))
-    )
+    parsed = _attach(df, json=J.strict_json(text))
+    return parsed.withColumn("doc", F.when(J.is_object_text(text), F.col("json")))
 
 
 def with_followers(df: DataFrame, text_col: str = "value", name: str = "followers") -> DataFrame:

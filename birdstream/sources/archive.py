@@ -38,7 +38,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of a stored table with its declared schema (never inferred)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a scan that splits into fewer partitions than cores.
+
+    A Parquet row group is never split, so a small table in one large row
+    group scans as a single task and its JSON is parsed on one core.  Such a
+    scan is spread round-robin over the default parallelism.  A large table
+    already yields at least that many splits and is returned unchanged, with
+    no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_glob(path: str) -> str:

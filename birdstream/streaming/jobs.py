@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birdstream.functions import json as J
 from birdstream.functions.text import ascii_words
 from birdstream.functions.time import utc_hour
 from birdstream.operators import feed, records
-from birdstream.operators.index import INDEX_COLUMNS, index_writes
+from birdstream.operators.index import INDEX_COLUMNS
+from birdstream.operators.posts import with_doc
 from birdstream.operators.terms import with_matched_terms
 from birdstream.session import prepare
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, stream_table
@@ -72,16 +74,21 @@ class IndexBatchWriter:
         self.failed_once = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        tagged = with_doc(batch.persist()).select(
+            J.post_id("doc", self.allow_boolean).alias("id"), "value",
+            F.col("timestamp").alias("src_timestamp"), F.col("partition").alias("src_partition"),
+            F.col("offset").alias("src_offset"),
+        )
         try:
-            writes = index_writes(batch, self.allow_boolean)
-            counts = batch.agg(F.count(F.lit(1)).alias("received")).collect()[0]
-            written = self.table.write_batch(writes, batch_id)
-            valid = writes.count() if written else 0
-            spark = batch.sparkSession
-            spark.createDataFrame(
-                [(int(batch_id), int(counts.received), int(counts.received) - int(valid), bool(written))],
-                "batch_id BIGINT, received BIGINT, skipped BIGINT, written BOOLEAN",
+            counts = tagged.agg(F.count(F.lit(1)).alias("received"), F.count("id").alias("valid")).first()
+            written = counts.valid > 0
+            if written:
+                self.table.write_batch(tagged.filter(F.col("id").isNotNull()), batch_id, known_nonempty=True)
+            batch.sparkSession.range(1).select(
+                F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+                F.lit(int(counts.received)).cast("bigint").alias("received"),
+                F.lit(int(counts.received - counts.valid)).cast("bigint").alias("skipped"),
+                F.lit(bool(written)).alias("written"),
             ).write.mode("overwrite").parquet(f"{self.counts_path}/batch={int(batch_id)}")
         finally:
             batch.unpersist()
@@ -127,7 +134,7 @@ def tweet_indexer(spark: SparkSession, source: str, snapshot: DataFrame | None,
 
 # --- running word counts ----------------------------------------------------------
 
-def word_count_stream(spark: SparkSession, source: str, work: str, poll_records: int | None = 1000,
+def word_count_stream(spark: SparkSession, source: str, work: str, poll_records: int | None = 5000,
                       trigger: dict | None = None) -> str:
     """Keep a running count per word of ``source`` values in checkpointed state
     and append the changed counts of every batch to ``<work>/changes``.

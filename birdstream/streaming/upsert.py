@@ -37,14 +37,15 @@ class UpsertTable:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={int(batch_id)}"
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
+    def write_batch(self, rows: DataFrame, batch_id: int, known_nonempty: bool = False) -> bool:
         """Reduce ``rows`` and write them as batch ``batch_id``; False when empty.
 
-        A batch without rows writes nothing at all.
+        A batch without rows writes nothing at all; ``known_nonempty`` skips
+        the check when the caller has already counted the rows.
         """
         reduced = latest_by(rows.select(*self.columns), self.key, self.order,
                             keep=[c for c in self.columns if c not in self.key]).select(*self.columns)
-        if reduced.isEmpty():
+        if not known_nonempty and rows.isEmpty():
             return False
         reduced.write.mode("overwrite").parquet(self.batch_path(batch_id))
         return True

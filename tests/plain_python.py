@@ -753,3 +753,57 @@ def top_words_hourly(d, k=10):
         for i, (w, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:k]):
             out.append((h, i + 1, w, n))
     return out
+
+
+def connect_envelope_decode(d):
+    def scalar(p, k):
+        v = p.get(k) if isinstance(p, dict) else None
+        if v is None or isinstance(v, (dict, list)):
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return str(v)
+
+    def number(p, k):
+        v = p.get(k) if isinstance(p, dict) else None
+        if isinstance(v, Num):
+            n = int(Decimal(v))
+            return n if INT64_MIN <= n <= INT64_MAX else None
+        if is_str(v) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
+            return int(v)
+        return None
+
+    out = []
+    for r in load(d, "connect_log"):
+        o = obj(r["value"])
+        if o is None:
+            continue
+        p, env = payload_of(o)
+        status = r["topic"] == "twitter_status_connect"
+        ms = number(p, "created_at" if status else "deleted_at")
+        tags = p.get("hashtags") if isinstance(p, dict) else None
+        version = None
+        if env and isinstance(o["schema"], dict) and isinstance(o["schema"].get("version"), Num):
+            version = int(o["schema"]["version"])
+        out.append((
+            r["topic"], r["partition"], r["offset"],
+            "status" if status else ("delete" if r["topic"] == "twitter_delete_connect" else None),
+            scalar(p, "id_str"), scalar(p, "user_id" if status else "user_id_str"), number(p, "followers_count"),
+            scalar(p, "text"), datetime(1970, 1, 1) + timedelta(milliseconds=ms) if ms is not None else None,
+            scalar(p, "lang"), [str(t) for t in tags] if isinstance(tags, list) else None, version,
+        ))
+    return out
+
+
+def lowercase_text_lines(d):
+    return [(r["partition"], r["offset"], r["key"], None if r["value"] is None else r["value"].lower())
+            for r in load(d, "text_lines")]
+
+
+def topic_replay_offsets(d, starts):
+    return [tuple(r[c] for c in ("key", "value", "topic", "partition", "offset", "timestamp"))
+            for r in load(d, "tweet_log") if r["offset"] >= starts.get(r["partition"], INT64_MIN)]
+
+
+def bulk_sources(d):
+    return [(p, o, i, re.sub(r"\r\n|\r|\n", " ", v)) for p, o, i, v in bulk_index_actions(d)]

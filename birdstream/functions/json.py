@@ -40,18 +40,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def array_wrapped(text) -> Column:
+    """The text parsed inside ``[`` and ``]`` (NULL when that fails)."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+
+
+def object_wrapped_keys(text) -> Column:
+    """Number of members of ``{"k":`` + text + ``}`` (NULL or -1 when that fails)."""
+    return F.size(F.json_object_keys(F.concat(F.lit('{"k":'), _col(text), F.lit("}"))))
+
+
+def strict_from(wrapped, keys) -> Column:
+    """The strict-JSON variant given :func:`array_wrapped` and
+    :func:`object_wrapped_keys` of the same text."""
+    wrapped, keys = _col(wrapped), _col(keys)
+    root = F.variant_get(wrapped, "$[0]", "variant")
+    single = root.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single & (keys == 1), root)
+
+
 def strict_json(text) -> Column:
     """VARIANT of ``text`` when it is one strict JSON text, else NULL.
 
     A JSON ``null`` text gives a variant null, which is not SQL NULL, so
-    ``strict_json(v).isNotNull()`` means "is valid JSON".
+    ``strict_json(v).isNotNull()`` means "is valid JSON".  Jobs over many
+    fields use :func:`birdstream.operators.posts.with_doc`, which runs the two
+    scans once per record.
     """
-    text = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    root = F.variant_get(wrapped, "$[0]", "variant")
-    single = root.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    closed = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))) == 1
-    return F.when(single, F.when(closed, root))
+    return strict_from(array_wrapped(text), object_wrapped_keys(text))
 
 
 def is_object_text(text) -> Column:

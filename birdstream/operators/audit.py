@@ -56,7 +56,9 @@ def redelivery_report(records: DataFrame) -> DataFrame:
     parsed = with_doc(records).select(
         J.post_id("doc", allow_boolean=False).alias("id"), "topic", "partition", "offset", "value", "timestamp"
     ).filter(F.col("id").isNotNull())
-    stored = parsed.dropDuplicates(["topic", "partition", "offset"])
+    # Versions compare values byte for byte; the SHA-256 of a value stands in
+    # for it in both shuffles, so they move 32 bytes per record, not the post.
+    stored = parsed.withColumn("value", F.sha2("value", 256)).dropDuplicates(["topic", "partition", "offset"])
     versions = stored.groupBy("id", "value").agg(
         F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,20 @@ def latest_by(df: DataFrame, key: list[str], order: list[str], keep: list[str] |
     cols = list(dict.fromkeys([*keep, *order]))
     picked = df.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
     return picked.select(*key, *[F.col("_row")[c].alias(c) for c in keep])
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, spread_col: str,
+                    salts: int = 64, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered in ``rank_col``.
+
+    A group may be huge (every word of an hour), so rows are first split by a
+    hash of ``spread_col`` into ``salts`` parts and each part keeps its own
+    top ``k``; the final ranking then sorts at most ``salts * k`` rows per
+    group.  Exact: a row in a group's top ``k`` is in its part's top ``k``.
+    ``order`` must make rows unique within a group for ranks to be stable.
+    """
+    salt = F.pmod(F.xxhash64(spread_col), F.lit(salts))
+    in_part = Window.partitionBy(*group, salt).orderBy(*order)
+    candidates = df.withColumn("_r", F.row_number().over(in_part)).filter(F.col("_r") <= k).drop("_r")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn(rank_col, F.row_number().over(final)).filter(F.col(rank_col) <= k)

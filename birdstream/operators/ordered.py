@@ -5,9 +5,11 @@ key into one task; one bot author can hold a large share of all rows.  These
 operators add a ``slice`` column that grows with the sort order (a minute of
 the timestamp, a range of offsets) and run the window per (key, slice), so no
 task holds more than one slice of one key.  The answer at a slice boundary
-comes from a per-slice summary (one row per key and slice, partially
-aggregated before its shuffle), whose own window is ordered by slice: it holds
-as many rows per key as there are slices, not records.
+comes from a per-slice summary (one row per key and slice), whose own window
+is ordered by slice: it holds as many rows per key as there are slices, not
+records.  The summary is taken from the windowed rows, which are already
+partitioned by (key, slice), so it adds no shuffle and shares the window's
+exchange: the input is read and parsed once.
 
 ``slice`` must never decrease along ``order`` within a key.
 """
@@ -20,6 +22,20 @@ from pyspark.sql import functions as F
 _SLICE = "_slice"
 
 
+def _join_boundary(sliced: DataFrame, boundary: DataFrame, key: list[str]) -> DataFrame:
+    """Attach each slice's boundary row.
+
+    Every (key, slice) of ``sliced`` has exactly one boundary row, so an inner
+    join on null-safe equality keeps every row, and it adds no inferred
+    filters that would make the two branches of ``sliced`` differ: they then
+    share one exchange, and the input is read once.
+    """
+    cols = [*key, _SLICE]
+    right = boundary.select(*[F.col(c).alias("_b" + c) for c in cols], "_before")
+    cond = [sliced[c].eqNullSafe(right["_b" + c]) for c in cols]
+    return sliced.join(right, cond, "inner").drop(*["_b" + c for c in cols])
+
+
 def with_previous(df: DataFrame, key: list[str], order: list[str], carry: list[str],
                   slice_col: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous
@@ -27,38 +43,40 @@ def with_previous(df: DataFrame, key: list[str], order: list[str], carry: list[s
 
     Ties in ``order`` are broken arbitrarily, so ``order`` should make rows unique.
     """
-    sliced = df.withColumn(_SLICE, slice_col)
     in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
-    sliced = sliced.withColumn("_pos", F.row_number().over(in_slice))
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sliced = df.withColumn(_SLICE, slice_col).withColumn("_pos", F.row_number().over(in_slice))
     for c in carry:
         sliced = sliced.withColumn(prefix + c, F.lag(c).over(in_slice))
+    sliced = sliced.withColumn("_last", F.last(F.struct(*carry)).over(whole_slice))
 
-    summary = sliced.groupBy(*key, _SLICE).agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
-    )
     by_slice = Window.partitionBy(*key).orderBy(_SLICE)
-    boundary = summary.select(*key, _SLICE, F.lag("_last").over(by_slice).alias("_before"))
+    boundary = sliced.filter(F.col("_pos") == 1).select(*key, _SLICE, F.lag("_last").over(by_slice).alias("_before"))
 
-    joined = sliced.join(boundary, [*key, _SLICE], "left")
+    joined = _join_boundary(sliced, boundary, key)
     for c in carry:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_pos") == 1, F.col("_before")[c]).otherwise(F.col(prefix + c))
         )
-    return joined.drop(_SLICE, "_pos", "_before")
+    return joined.drop(_SLICE, "_pos", "_last", "_before")
 
 
 def with_running_max(df: DataFrame, key: list[str], order: list[str], value: str,
                      slice_col: Column, out: str, include_current: bool = False) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier rows of the same key in
     ``order`` (the current row too when ``include_current``); NULL if none."""
-    sliced = df.withColumn(_SLICE, slice_col)
     end = Window.currentRow if include_current else -1
-    in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    sliced = sliced.withColumn("_within", F.max(value).over(in_slice))
-
-    summary = sliced.groupBy(*key, _SLICE).agg(F.max(value).alias("_slice_max"))
+    in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
+    sliced = (
+        df.withColumn(_SLICE, slice_col)
+        .withColumn("_pos", F.row_number().over(in_slice))
+        .withColumn("_within", F.max(value).over(in_slice.rowsBetween(Window.unboundedPreceding, end)))
+        .withColumn("_slice_max", F.max(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
     earlier = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    boundary = summary.select(*key, _SLICE, F.max("_slice_max").over(earlier).alias("_before"))
+    boundary = sliced.filter(F.col("_pos") == 1).select(
+        *key, _SLICE, F.max("_slice_max").over(earlier).alias("_before"))
 
-    joined = sliced.join(boundary, [*key, _SLICE], "left")
-    return joined.withColumn(out, F.greatest("_within", "_before")).drop(_SLICE, "_within", "_before")
+    joined = _join_boundary(sliced, boundary, key)
+    return joined.withColumn(out, F.greatest("_within", "_before")).drop(
+        _SLICE, "_pos", "_within", "_slice_max", "_before")

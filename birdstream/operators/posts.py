@@ -1,9 +1,10 @@
 """Parse a record's value once and expose the fields the jobs read.
 
-The parsed document comes out of a one-element ``inline`` generator rather
-than a plain projection.  A filter on a parsed field cannot be pushed below a
-generator, so the optimizer keeps one parse per record instead of copying the
-parse into every filter condition that uses the document.
+The two scans of a value (see :mod:`birdstream.functions.json`) come out of a
+one-element ``inline`` generator rather than a plain projection.  A filter on
+a parsed field cannot be pushed below a generator, and each scan appears once
+in it, so the optimizer keeps one parse per record instead of copying the
+parse into every expression and filter that uses the document.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from birdstream.functions import json as J
 
 
-def _attach(df: DataFrame, **columns) -> DataFrame:
-    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+def _scanned(df: DataFrame, text_col: str) -> DataFrame:
+    row = F.struct(J.array_wrapped(text_col).alias("_wrapped"), J.object_wrapped_keys(text_col).alias("_keys"))
     return df.select("*", F.inline(F.array(row)))
 
 
@@ -25,16 +26,15 @@ def with_doc(df: DataFrame, text_col: str = "value") -> DataFrame:
 
     Later projections read all their fields from ``doc``.
     """
-    text = F.col(text_col)
-    return _attach(df, doc=F.when(J.is_object_text(text), J.strict_json(text)))
+    doc = F.when(J.is_object_text(text_col), J.strict_from("_wrapped", "_keys"))
+    return _scanned(df, text_col).withColumn("doc", doc).drop("_wrapped", "_keys")
 
 
 def with_json(df: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``json``: the strict-JSON variant of any top level (NULL if malformed)
     and ``doc``: the same when the top level is an object."""
-    text = F.col(text_col)
-    parsed = _attach(df, json=J.strict_json(text))
-    return parsed.withColumn("doc", F.when(J.is_object_text(text), F.col("json")))
+    parsed = _scanned(df, text_col).withColumn("json", J.strict_from("_wrapped", "_keys")).drop("_wrapped", "_keys")
+    return parsed.withColumn("doc", F.when(J.is_object_text(text_col), F.col("json")))
 
 
 def with_followers(df: DataFrame, text_col: str = "value", name: str = "followers") -> DataFrame:

@@ -113,11 +113,15 @@ def message_kind(value: Column) -> Column:
 
 
 def message_kind_counts(records: DataFrame) -> DataFrame:
-    """Records and distinct value texts per message kind."""
-    kinds = with_json(records).select(message_kind(F.col("value")).alias("kind"), "value")
+    """Records and distinct value texts per message kind.
+
+    Distinct values are counted on their SHA-256, so the distinct step
+    shuffles 32 bytes per record instead of the value.
+    """
+    kinds = with_json(records).select(message_kind(F.col("value")).alias("kind"), F.sha2("value", 256).alias("h"))
     return kinds.groupBy("kind").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_distinct("h").alias("distinct_values"),
     )
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.functions.text import ascii_words
 from birdstream.functions.time import utc_hour
-from birdstream.operators.latest import latest_by
+from birdstream.operators.latest import latest_by, top_k_per_group
 from birdstream.operators.posts import with_doc
 
 
@@ -42,10 +42,8 @@ def top_words_hourly(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-empty words per hour, ties by word."""
     words = lines.select(utc_hour("timestamp").alias("hour"), F.explode(ascii_words("value")).alias("word"))
     counts = words.filter(F.col("word") != "").groupBy("hour", "word").agg(F.count(F.lit(1)).alias("count"))
-    rank = Window.partitionBy("hour").orderBy(F.col("count").desc(), F.col("word").asc())
-    return counts.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= k).select(
-        "hour", "rank", "word", "count"
-    )
+    top = top_k_per_group(counts, ["hour"], [F.col("count").desc(), F.col("word").asc()], k, "word")
+    return top.select("hour", "rank", "word", "count")
 
 
 def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:

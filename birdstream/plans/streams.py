@@ -148,10 +148,12 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_index_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-request lines for every valid post, exported as text files."""
+    """Bulk-request lines for every valid post: exported as text files and sent
+    in requests of at most 100 actions (acknowledgements kept in ``results``)."""
     work = run_dir(spark, "bulk_index_actions")
     actions = _actions(spark, data_dir)
     actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.text(f"{work}/bulk_lines")
+    bulk_send(actions, FolderIndex(f"{work}/index"), batch_size=100).write.parquet(f"{work}/results")
     return actions
 
 
@@ -161,3 +163,40 @@ def index_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     results = bulk_send(_actions(spark, data_dir), FolderIndex(f"{work}/index"), batch_size=1)
     results.write.parquet(f"{work}/acks")
     return spark.read.parquet(f"{work}/acks")
+
+
+def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records and a quarantine of rejects, written per batch; one row per record."""
+    work = run_dir(spark, "bad_record_quarantine")
+    jobs.quarantine_stream(spark, _path(data_dir, "tweet_log"), work)
+    valid = spark.read.parquet(f"{work}/valid").select(
+        "partition", "offset", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), "id")
+    rejected = spark.read.parquet(f"{work}/quarantine").select(
+        "partition", "offset", F.lit(False).alias("valid"), "reason", F.lit(None).cast("string").alias("id"))
+    return valid.unionByName(rejected)
+
+
+def route_statuses_deletes(spark: SparkSession, data_dir: str, process_deletes: bool = True) -> DataFrame:
+    """Statuses and delete notices written to one folder per target topic."""
+    prepare(spark)
+    work = run_dir(spark, "route_statuses_deletes")
+    routed = records.route_statuses_deletes(read_table(spark, data_dir, "tweet_log"), process_deletes)
+    routed.select("target", "partition", "offset", "key", "value").write.partitionBy("target").parquet(f"{work}/topics")
+    return spark.read.parquet(f"{work}/topics").select("target", "partition", "offset", "key", "value")
+
+
+def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed statuses as JSON envelope messages, written to the status folder."""
+    prepare(spark)
+    work = run_dir(spark, "envelope_encode")
+    typed = formats.typed_statuses(read_table(spark, data_dir, "tweet_log"))
+    formats.encode_envelopes(typed, formats.TYPED_STATUS_COLUMNS, ["partition", "offset"]).write.parquet(
+        f"{work}/status_topic")
+    return spark.read.parquet(f"{work}/status_topic")
+
+
+def connect_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connector status table, upserted batch by batch from the status topic."""
+    work = run_dir(spark, "connect_status_table")
+    table = jobs.connect_status_upsert(spark, _path(data_dir, "connect_log"), work)
+    return table.read(spark).withColumnRenamed("timestamp", "as_of").select(*formats.STATUS_TABLE_COLUMNS)

@@ -288,11 +288,15 @@ def term_counts_windowed(spark: SparkSession, source: str, terms: DataFrame, wor
 
 # --- producer and connector paths from landed feed files ------------------------------------
 
-def feed_to_topic(spark: SparkSession, source: str, work: str, terms=feed.PRODUCER_TERMS) -> str:
+def feed_to_topic(spark: SparkSession, source: str | DataFrame, work: str, terms=feed.PRODUCER_TERMS) -> str:
     """Publish feed lines matching ``terms`` to the post topic folder, unkeyed
-    and unchanged; the checkpoint keeps a restart from publishing a line twice."""
+    and unchanged; the checkpoint keeps a restart from publishing a line twice.
+
+    ``source`` is a stored landing (``file_name, line_no, line``) or a stream
+    of such rows, e.g. :func:`birdstream.sources.feed.read_landed_lines`.
+    """
     prepare(spark)
-    lines = stream_feed_lines(spark, source)
+    lines = stream_feed_lines(spark, source) if isinstance(source, str) else source
     writer = feed.feed_to_topic(lines, terms).writeStream.format("parquet").option(
         "checkpointLocation", f"{work}/checkpoint/topic")
     run_to_end(start(writer.queryName("feed_to_topic"), None, f"{work}/post_topic"))
@@ -341,3 +345,66 @@ SELECT 'important_filter' AS reader, "partition", "offset" FROM tweet_log
 UNION ALL
 SELECT 'indexer' AS reader, "partition", "offset" FROM tweet_log
 """
+
+
+# --- quarantine of bad records ------------------------------------------------------------
+
+class QuarantineWriter:
+    """``foreachBatch`` body that writes valid records (with their ``id``) and
+    rejects (with their ``reason``) to separate folders, and the batch's
+    received and rejected counts; each batch replaces its own folders."""
+
+    def __init__(self, work: str):
+        self.work = work
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tagged = records.with_reject_reason(batch).persist()
+        try:
+            part = f"batch_id={int(batch_id)}"
+            tagged.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS, "id").write.mode("overwrite").parquet(
+                f"{self.work}/valid/{part}")
+            tagged.filter(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason").write.mode(
+                "overwrite").parquet(f"{self.work}/quarantine/{part}")
+            tagged.agg(
+                F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+                F.count(F.lit(1)).alias("received"),
+                F.count("reason").alias("rejected"),
+            ).write.mode("overwrite").parquet(f"{self.work}/reject_counts/{part}")
+        finally:
+            tagged.unpersist()
+
+
+def quarantine_stream(spark: SparkSession, source: str, work: str, poll_records: int | None = None) -> str:
+    """Split a topic into valid records and a quarantine of rejects with their
+    reason, batch by batch, counting rejects per batch."""
+    prepare(spark)
+    if poll_records:
+        source = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records)
+        stream = stream_table(spark, source, RECORD_SCHEMA, max_files_per_trigger=1)
+    else:
+        stream = stream_table(spark, source, RECORD_SCHEMA)
+    writer = stream.writeStream.foreachBatch(QuarantineWriter(work)).option("checkpointLocation", f"{work}/checkpoint")
+    run_to_end(start(writer.queryName("quarantine")))
+    return work
+
+
+# --- keyed upsert of connector statuses ----------------------------------------------------
+
+def connect_status_upsert(spark: SparkSession, source: str, work: str, poll_records: int = 1000) -> UpsertTable:
+    """Upsert the latest status per post id from the connector's status topic,
+    batch by batch; a replayed batch rewrites its own folder and changes nothing."""
+    from birdstream.operators.formats import connect_statuses
+
+    prepare(spark)
+    staged = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records)
+    columns = ["id_str", "user_id", "followers_count", "text", "created_at", "lang", "hashtags",
+               "timestamp", "partition", "offset"]
+    table = UpsertTable(f"{work}/statuses", ["id_str"], ["timestamp", "partition", "offset"], columns)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(connect_statuses(batch), batch_id)
+
+    stream = stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work}/checkpoint")
+    run_to_end(start(writer.queryName("connect_status_table")))
+    return table

@@ -182,3 +182,45 @@ def test_bulk_send_groups_and_fails_on_retryable(spark):
 
     with pytest.raises(Exception):
         bulk_send(actions, send_busy).count()
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_quarantine_stream_writes_both_sides(spark, dataset):
+    d = data_dir(dataset)
+    assert_same_rows(rows_of(streams.bad_record_quarantine(spark, d)), P.bad_record_quarantine(d), "quarantine")
+
+
+def test_quarantine_counts_per_batch(spark):
+    d = data_dir("odd")
+    work = run_dir(spark, "test_quarantine")
+    jobs.quarantine_stream(spark, table_path(d, "tweet_log"), work, poll_records=700)
+    counts = spark.read.parquet(f"{work}/reject_counts").collect()
+    expected = P.bad_record_quarantine(d)
+    assert len(counts) >= len(expected) / 700
+    assert sum(r.received for r in counts) == len(expected)
+    assert sum(r.rejected for r in counts) == sum(1 for r in expected if not r[2])
+    valid = spark.read.parquet(f"{work}/valid").select(*RECORD_COLUMNS)
+    original = spark.read.parquet(table_path(d, "tweet_log"))
+    kept = original.join(valid.select("partition", "offset").distinct(), ["partition", "offset"], "left_semi")
+    assert_same_rows(rows_of(valid), rows_of(kept.select(*RECORD_COLUMNS)), "valid records unchanged")
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_route_writes_per_target(spark, dataset):
+    d = data_dir(dataset)
+    assert_same_rows(rows_of(streams.route_statuses_deletes(spark, d)), P.route(d), "route")
+
+
+def test_connect_status_upsert_equals_batch(spark):
+    d = data_dir("sf0.01")
+    assert_same_rows(rows_of(streams.connect_status_table(spark, d)), rows_of(batch.connect_status_table(spark, d)),
+                     "status upsert")
+
+
+def test_envelope_folder_round_trip(spark):
+    from birdstream.operators.formats import TYPED_STATUS_COLUMNS, decode_envelopes
+
+    d = data_dir("odd")
+    typed = batch.typed_statuses(spark, d)
+    decoded = decode_envelopes(streams.envelope_encode(spark, d), typed.select(*TYPED_STATUS_COLUMNS).schema)
+    assert_same_rows(rows_of(decoded), rows_of(typed), "envelope folder")

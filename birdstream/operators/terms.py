@@ -33,7 +33,8 @@ def effective_terms(track_terms: DataFrame) -> DataFrame:
 
 def pipeline_terms(track_terms: DataFrame, pipeline: str = "producer") -> DataFrame:
     """Distinct effective terms (column ``term``) of one pipeline."""
-    return effective_terms(track_terms).filter(F.col("pipeline") == pipeline).select("term")
+    rows = track_terms.filter((F.col("pipeline") == pipeline) & F.col("enabled") & F.col("term").isNotNull())
+    return rows.select(term_name("term").alias("term")).filter(F.col("term") != "").distinct()
 
 
 def with_text_tokens(records: DataFrame, text_col: str = "value") -> DataFrame:
@@ -75,10 +76,10 @@ def _names_by_join(tokened: DataFrame, terms: DataFrame, row_key: list[str]) ->
 def with_matched_terms(records: DataFrame, terms: DataFrame, row_key: list[str], text_col: str = "value") -> DataFrame:
     """Add ``tokens`` and ``terms``: the sorted names of matched terms ([] if none).
 
-    ``terms`` holds one column ``term`` of effective term names.  A term list
-    without any usable term is an error.
+    ``terms`` holds one column ``term`` of distinct effective term names.  A
+    term list without any usable term is an error.
     """
-    head = [r.term for r in terms.distinct().limit(MAX_LITERAL_TERMS + 1).collect()]
+    head = sorted({r.term for r in terms.limit(MAX_LITERAL_TERMS + 1).collect()})
     if not head:
         raise ValueError("no usable tracked term")
     tokened = with_text_tokens(records, text_col)

@@ -36,9 +36,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Configuration tables: a handful of rows, read as they are.
+CONFIG_TABLES = {"track_terms"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of a stored table with its declared schema (never inferred)."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    """Batch read of a stored table with its declared schema (never inferred).
+
+    Data tables are spread over the cores when their scan splits into too few
+    tasks (see :func:`spread`); configuration tables are read as they are.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return df if name in CONFIG_TABLES else spread(df)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # The writer runs in Python workers, which may not have this package on their
-# path; ship this module's code with the task instead of a reference to it.
+# path; ship this module's code with the task instead of importing it by name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESULT_SCHEMA = "partition INT, offset BIGINT, id STRING, acked_id STRING, ok BOOLEAN, error STRING"

@@ -14,10 +14,16 @@ from birdstream.operators import feed as feed_ops
 from birdstream.operators import formats, index, records
 from birdstream.operators.terms import pipeline_terms
 from birdstream.session import prepare, run_dir
-from birdstream.sources.archive import RECORD_COLUMNS, read_table, table_path
+from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table, table_path
 from birdstream.sources.avro import read_avro, write_avro
 from birdstream.sources.bulk import FolderIndex, bulk_send
 from birdstream.streaming import jobs
+from birdstream.streaming.runner import read_output
+
+# Columns of the topic folders written from landed feed lines.
+POSTED_SCHEMA = "file_name STRING, line_no BIGINT, key STRING, value STRING"
+STATUS_ENVELOPE_SCHEMA = ("file_name STRING, line_no BIGINT, id_str STRING, user_id STRING, followers_count BIGINT, "
+                          "text STRING, envelope STRING, key STRING")
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -29,7 +35,7 @@ def important_tweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "important_tweets_stream")
     out = jobs.important_tweets_stream(spark, _path(data_dir, "tweet_log"), f"{work}/important_tweets",
                                        f"{work}/checkpoint")
-    return spark.read.parquet(out).select(*RECORD_COLUMNS)
+    return read_output(spark, out, RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
 def important_tweets_backfill(spark: SparkSession, data_dir: str, threshold: int = 10000) -> DataFrame:
@@ -113,7 +119,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer: feed lines matching kafka or bitcoin published to the post topic."""
     work = run_dir(spark, "feed_to_topic")
     topic = jobs.feed_to_topic(spark, _path(data_dir, "feed_lines"), work)
-    return spark.read.parquet(topic).select("file_name", "line_no", "key", "value")
+    return read_output(spark, topic, POSTED_SCHEMA).select("file_name", "line_no", "key", "value")
 
 
 def feed_to_important(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +127,15 @@ def feed_to_important(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "feed_to_important")
     topic = jobs.feed_to_topic(spark, _path(data_dir, "feed_lines"), work)
     important = jobs.topic_to_important(spark, topic, work)
-    return spark.read.parquet(important).select("file_name", "line_no", "followers", "value")
+    return read_output(spark, important, POSTED_SCHEMA + ", followers BIGINT").select(
+        "file_name", "line_no", "followers", "value")
 
 
 def connector_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connector path: bitcoin statuses from feed lines as JSON envelopes."""
     work = run_dir(spark, "connector_status_ingest")
     status_topic = jobs.connector_ingest(spark, _path(data_dir, "feed_lines"), work)
-    return spark.read.parquet(status_topic).select(
+    return read_output(spark, status_topic, STATUS_ENVELOPE_SCHEMA).select(
         "file_name", "line_no", *feed_ops.STATUS_FIELDS, "envelope")
 
 

@@ -224,3 +224,26 @@ def test_envelope_folder_round_trip(spark):
     typed = batch.typed_statuses(spark, d)
     decoded = decode_envelopes(streams.envelope_encode(spark, d), typed.select(*TYPED_STATUS_COLUMNS).schema)
     assert_same_rows(rows_of(decoded), rows_of(typed), "envelope folder")
+
+
+def test_windowed_term_counts_match_batch_for_closed_windows(spark):
+    from datetime import timedelta
+
+    from birdstream.operators.terms import literal_terms
+
+    d = data_dir("sf0.01")
+    work = run_dir(spark, "test_windowed")
+    terms = literal_terms(spark, ["kafka", "bitcoin"])
+    out = jobs.term_counts_windowed(spark, table_path(d, "tweet_log"), terms, work, lateness="2 days", poll_records=None)
+    emitted = {(r.window_start, r.term): r.records for r in out.collect()}
+    log = P.load(d, "tweet_log")
+    watermark = max(r["timestamp"] for r in log) - timedelta(days=2)
+    expected = {}
+    for r in log:
+        for n in P.matches(P.obj(r["value"]), ["bitcoin", "kafka"]):
+            ts = r["timestamp"]
+            start = ts.replace(minute=ts.minute - ts.minute % 10, second=0, microsecond=0)
+            expected[(start, n)] = expected.get((start, n), 0) + 1
+    closed = {k: v for k, v in expected.items() if k[0] + timedelta(minutes=10) <= watermark}
+    assert emitted and {k: v for k, v in emitted.items() if k in closed} == closed
+    assert all(k in expected and v == expected[k] for k, v in emitted.items())

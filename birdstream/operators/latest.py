@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 def latest_by(df: DataFrame, key: list[str], order: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row greatest in ``order``, with columns ``keep``.
 
-    Planned as a hash aggregate with ``max_by`` over a struct, so each map task
-    first keeps its own latest row per key: a key written many times costs one
-    row per task in the shuffle, never a whole group in one task.  Input order
+    Planned as a partial aggregate with ``max_by`` over a struct (sort-based,
+    since the struct holds strings), so each map task first keeps its own
+    latest row per key: a key written many times costs one row per task in
+    the shuffle, never a whole group in one task.  Input order
     and repeated rows do not change the result.
     """
     keep = keep if keep is not None else [c for c in df.columns if c not in key]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.functions.text import ascii_words
-from birdstream.functions.time import utc_hour
 from birdstream.operators import feed, records
 from birdstream.operators.index import INDEX_COLUMNS
 from birdstream.operators.posts import with_doc

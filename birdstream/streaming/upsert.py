@@ -14,10 +14,9 @@ reduced batch can be merged instead.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from birdstream.operators.latest import latest_by
 from birdstream.session import exists
@@ -32,7 +31,6 @@ class UpsertTable:
     order: list[str]
     columns: list[str]
     base: DataFrame | None = None
-    schema: str | None = field(default=None)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={int(batch_id)}"

@@ -90,3 +90,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` among the ``column=value`` folders directly under ``path``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found is None:
+        return []
+    return sorted(status.getPath().getName().split("=", 1)[1] for status in found if status.isDirectory())

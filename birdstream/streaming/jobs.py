@@ -65,11 +65,12 @@ class IndexBatchWriter:
     """
 
     def __init__(self, table: UpsertTable, counts_path: str, allow_boolean: bool = True,
-                 fail_after_batch: int | None = None):
+                 fail_after_batch: int | None = None, compact_every: int | None = None):
         self.table = table
         self.counts_path = counts_path
         self.allow_boolean = allow_boolean
         self.fail_after_batch = fail_after_batch
+        self.compact_every = compact_every
         self.failed_once = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,6 +92,8 @@ class IndexBatchWriter:
             ).write.mode("overwrite").parquet(f"{self.counts_path}/batch={int(batch_id)}")
         finally:
             batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact(batch.sparkSession)
         if batch_id == self.fail_after_batch and not self.failed_once:
             self.failed_once = True
             raise RuntimeError(f"injected failure after writing batch {batch_id}")
@@ -103,19 +106,21 @@ def index_table(path: str, snapshot: DataFrame | None) -> UpsertTable:
 
 def tweet_indexer(spark: SparkSession, source: str, snapshot: DataFrame | None, work: str,
                   poll_records: int = DEFAULT_POLL_RECORDS, allow_boolean: bool = True,
-                  fail_after_batch: int | None = None, staged: str | None = None) -> UpsertTable:
+                  fail_after_batch: int | None = None, staged: str | None = None,
+                  compact_every: int | None = None) -> UpsertTable:
     """Replay ``source`` from its earliest record in batches of at most
     ``poll_records`` and upsert each valid post into the index under ``work``.
 
     With ``fail_after_batch`` the first run fails after writing that batch and
     before its commit; the job then restarts on the same checkpoint, which
-    repeats exactly the unfinished batch.
+    repeats exactly the unfinished batch.  ``compact_every`` folds the index
+    into a new generation after every that many batches.
     """
     prepare(spark)
     staged = staged or stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged",
                                     poll_records, ["partition", "offset"])
     table = index_table(f"{work}/index", snapshot)
-    body = IndexBatchWriter(table, f"{work}/batch_counts", allow_boolean, fail_after_batch)
+    body = IndexBatchWriter(table, f"{work}/batch_counts", allow_boolean, fail_after_batch, compact_every)
 
     def run():
         stream = stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)

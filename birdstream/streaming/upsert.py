@@ -10,6 +10,12 @@ does not depend on the order in which batches arrived.
 A table belongs to one checkpoint: batch ids restart with a new checkpoint.
 Where the catalog supports ``MERGE INTO`` on a table format, the same
 reduced batch can be merged instead.
+
+Batches pile up as small folders, so :meth:`UpsertTable.compact` folds the
+current table into a generation folder ``_compacted/upto=N``; readers then
+take the newest generation plus only the batches after it.  Compaction never
+removes anything, so a reader that started before it still sees a complete
+table, and removing superseded folders is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -17,9 +23,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from birdstream.operators.latest import latest_by
-from birdstream.session import exists
+from birdstream.session import partition_values
 
 
 @dataclass
@@ -48,14 +55,37 @@ class UpsertTable:
         reduced.write.mode("overwrite").parquet(self.batch_path(batch_id))
         return True
 
+    def _batches(self, spark: SparkSession) -> list[int]:
+        return sorted(int(v) for v in partition_values(spark, self.path, "batch_id"))
+
+    def _generations(self, spark: SparkSession) -> list[int]:
+        return sorted(int(v) for v in partition_values(spark, f"{self.path}/_compacted", "upto"))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a generation covering every batch written
+        so far; returns the last batch id it covers (None if nothing to do)."""
+        batches = self._batches(spark)
+        if not batches:
+            return None
+        upto = batches[-1]
+        if upto in self._generations(spark):
+            return upto
+        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/_compacted/upto={int(upto)}")
+        return int(upto)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: base snapshot plus every written batch, latest per key."""
+        """The current table: base (or newest generation) plus later batches, latest per key."""
         parts = []
-        if self.base is not None:
+        generations = self._generations(spark)
+        after = -1
+        if generations:
+            after = generations[-1]
+            parts.append(spark.read.parquet(f"{self.path}/_compacted/upto={after}").select(*self.columns))
+        elif self.base is not None:
             parts.append(self.base.select(*self.columns))
-        if exists(spark, self.path):
-            written = spark.read.option("basePath", self.path).parquet(self.path)
-            parts.append(written.select(*self.columns))
+        if any(b > after for b in self._batches(spark)):
+            written = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+            parts.append(written.filter(F.col("batch_id") > after).select(*self.columns))
         if not parts:
             raise ValueError(f"nothing written to {self.path}")
         rows = parts[0]

@@ -245,3 +245,36 @@ def test_windowed_term_counts_match_batch_for_closed_windows(spark):
     closed = {k: v for k, v in expected.items() if k[0] + timedelta(minutes=10) <= watermark}
     assert emitted and {k: v for k, v in emitted.items() if k in closed} == closed
     assert all(k in expected and v == expected[k] for k, v in emitted.items())
+
+
+def test_upsert_table_compaction_keeps_the_table(spark):
+    from birdstream.streaming.upsert import UpsertTable
+
+    # Made-up writes: (id, value, version) with the version as the order.
+    schema = "id STRING, value STRING, version BIGINT"
+    work = run_dir(spark, "test_compaction")
+    base = spark.createDataFrame([("a", "a0", 0), ("b", "b0", 0)], schema)
+    table = UpsertTable(f"{work}/t", ["id"], ["version"], ["id", "value", "version"], base=base)
+    table.write_batch(spark.createDataFrame([("a", "a1", 1), ("c", "c1", 1), ("a", "a2", 2)], schema), 0)
+    table.write_batch(spark.createDataFrame([("b", "b3", 3)], schema), 1)
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    assert before == [("a", "a2", 2), ("b", "b3", 3), ("c", "c1", 1)]
+    assert table.compact(spark) == 1
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+    table.write_batch(spark.createDataFrame([("c", "c4", 4), ("a", "old", 0)], schema), 2)
+    table.write_batch(spark.createDataFrame([("b", "b3", 3)], schema), 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", "a2", 2), ("b", "b3", 3), ("c", "c4", 4)]
+    assert table.compact(spark) == 2
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", "a2", 2), ("b", "b3", 3), ("c", "c4", 4)]
+
+
+def test_indexer_with_compaction_equals_batch(spark):
+    from birdstream.sources.archive import read_table
+
+    d = data_dir("sf0.001")
+    work = run_dir(spark, "test_indexer_compaction")
+    table = jobs.tweet_indexer(spark, table_path(d, "tweet_log"), read_table(spark, d, "tweet_index"), work,
+                               compact_every=2)
+    assert table._generations(spark)
+    expected = [(i, *row) for i, row in P.final_index(d).items()]
+    assert_same_rows(rows_of(table.read(spark)), expected, "indexer with compaction")

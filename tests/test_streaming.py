@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -278,3 +280,32 @@ def test_indexer_with_compaction_equals_batch(spark):
     assert table._generations(spark)
     expected = [(i, *row) for i, row in P.final_index(d).items()]
     assert_same_rows(rows_of(table.read(spark)), expected, "indexer with compaction")
+
+
+def test_follower_filter_stream_over_many_batches_equals_batch(spark):
+    from birdstream.streaming.runner import stage_chunks
+
+    d = data_dir("odd")
+    work = run_dir(spark, "test_many_batches")
+    staged = stage_chunks(spark.read.parquet(table_path(d, "tweet_log")), f"{work}/staged", 500)
+    jobs.important_tweets_stream(spark, staged, f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+    batches = os.listdir(f"{work}/ck/commits")
+    assert len([b for b in batches if b.isdigit()]) >= 3
+    expected = rows_of(batch.important_tweets(spark, d))
+    assert_same_rows(rows_of(spark.read.parquet(f"{work}/out").select(*RECORD_COLUMNS)), expected, "many batches")
+
+
+def test_latest_versions_ignore_order_and_replays(spark):
+    from birdstream.operators.latest import latest_by
+    from birdstream.operators.records import split_valid
+
+    d = data_dir("odd")
+    log = spark.read.parquet(table_path(d, "tweet_log"))
+    replayed = log.unionByName(log.sample(fraction=0.3, seed=7)).orderBy(F.rand(11))
+    order = ["timestamp", "partition", "offset"]
+    keep = ["value", *order]
+    once = latest_by(split_valid(log)[0], ["id"], order, keep=keep)
+    again = latest_by(split_valid(replayed)[0], ["id"], order, keep=keep)
+    assert_same_rows(rows_of(again), rows_of(once), "replayed input")
+    twice = latest_by(once, ["id"], order, keep=keep)
+    assert_same_rows(rows_of(twice), rows_of(once), "applied to its own output")

@@ -18,7 +18,7 @@ from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table
 from birdstream.sources.avro import read_avro, write_avro
 from birdstream.sources.bulk import FolderIndex, bulk_send
 from birdstream.streaming import jobs
-from birdstream.streaming.runner import read_output
+from birdstream.streaming.runner import read_attempts, read_output
 
 # Columns of the topic folders written from landed feed lines.
 POSTED_SCHEMA = "file_name STRING, line_no BIGINT, key STRING, value STRING"
@@ -72,7 +72,7 @@ def restart_after_failure(spark: SparkSession, data_dir: str, fail_after_batch:
 def batch_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records received and skipped per indexing batch."""
     _, work = _indexer(spark, data_dir, "batch_record_counts")
-    return spark.read.parquet(f"{work}/batch_counts").select("batch_id", "received", "skipped", "written")
+    return read_attempts(spark, f"{work}/batch_counts").select("batch_id", "received", "skipped", "written")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +176,9 @@ def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records and a quarantine of rejects, written per batch; one row per record."""
     work = run_dir(spark, "bad_record_quarantine")
     jobs.quarantine_stream(spark, _path(data_dir, "tweet_log"), work)
-    valid = spark.read.parquet(f"{work}/valid").select(
+    valid = read_attempts(spark, f"{work}/valid").select(
         "partition", "offset", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), "id")
-    rejected = spark.read.parquet(f"{work}/quarantine").select(
+    rejected = read_attempts(spark, f"{work}/quarantine").select(
         "partition", "offset", F.lit(False).alias("valid"), "reason", F.lit(None).cast("string").alias("id"))
     return valid.unionByName(rejected)
 

@@ -21,7 +21,7 @@ from birdstream.operators.terms import with_matched_terms
 from birdstream.session import prepare
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, stream_table
 from birdstream.sources.feed import stream_feed_lines
-from birdstream.streaming.runner import run_to_end, stage_chunks, start
+from birdstream.streaming.runner import read_attempts, run_to_end, stage_chunks, start, write_attempt
 from birdstream.streaming.upsert import UpsertTable
 
 DEFAULT_POLL_RECORDS = 100
@@ -84,12 +84,11 @@ class IndexBatchWriter:
             written = counts.valid > 0
             if written:
                 self.table.write_batch(tagged.filter(F.col("id").isNotNull()), batch_id, known_nonempty=True)
-            batch.sparkSession.range(1).select(
-                F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+            write_attempt(batch.sparkSession.range(1).select(
                 F.lit(int(counts.received)).cast("bigint").alias("received"),
                 F.lit(int(counts.received - counts.valid)).cast("bigint").alias("skipped"),
                 F.lit(bool(written)).alias("written"),
-            ).write.mode("overwrite").parquet(f"{self.counts_path}/batch={int(batch_id)}")
+            ), self.counts_path, batch_id)
         finally:
             batch.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -156,8 +155,7 @@ def word_count_stream(spark: SparkSession, source: str, work: str, poll_records:
     changes = f"{work}/changes"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(
-            f"{changes}/batch={int(batch_id)}")
+        write_attempt(batch, changes, batch_id)
 
     checkpoint = f"{work}/checkpoint"
     writer = counts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
@@ -167,7 +165,7 @@ def word_count_stream(spark: SparkSession, source: str, work: str, poll_records:
 
 def latest_word_counts(spark: SparkSession, work: str) -> DataFrame:
     """Current count per word from the changelog: the count of its last change."""
-    changes = spark.read.parquet(f"{work}/changes")
+    changes = read_attempts(spark, f"{work}/changes")
     return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
@@ -252,11 +250,11 @@ def backlog_drain(spark: SparkSession, source: str, work: str, max_records: int
     stream = stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/sink/batch_id={int(batch_id)}")
+        write_attempt(batch, f"{work}/sink", batch_id)
 
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
     run_to_end(start(writer.queryName("backlog_drain")))
-    return spark.read.parquet(f"{work}/sink")
+    return read_attempts(spark, f"{work}/sink", schema=f"{RECORD_SCHEMA}, batch_id BIGINT, attempt STRING")
 
 
 # --- windowed term counts --------------------------------------------------------------
@@ -356,7 +354,7 @@ SELECT 'indexer' AS reader, "partition", "offset" FROM tweet_log
 class QuarantineWriter:
     """``foreachBatch`` body that writes valid records (with their ``id``) and
     rejects (with their ``reason``) to separate folders, and the batch's
-    received and rejected counts; each batch replaces its own folders."""
+    received and rejected counts; read them back with ``read_attempts``."""
 
     def __init__(self, work: str):
         self.work = work
@@ -364,16 +362,12 @@ class QuarantineWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tagged = records.with_reject_reason(batch).persist()
         try:
-            part = f"batch_id={int(batch_id)}"
-            tagged.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS, "id").write.mode("overwrite").parquet(
-                f"{self.work}/valid/{part}")
-            tagged.filter(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason").write.mode(
-                "overwrite").parquet(f"{self.work}/quarantine/{part}")
-            tagged.agg(
-                F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
-                F.count(F.lit(1)).alias("received"),
-                F.count("reason").alias("rejected"),
-            ).write.mode("overwrite").parquet(f"{self.work}/reject_counts/{part}")
+            write_attempt(tagged.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS, "id"),
+                          f"{self.work}/valid", batch_id)
+            write_attempt(tagged.filter(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason"),
+                          f"{self.work}/quarantine", batch_id)
+            write_attempt(tagged.agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")),
+                          f"{self.work}/reject_counts", batch_id)
         finally:
             tagged.unpersist()
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from birdstream.session import exists
@@ -45,3 +48,26 @@ def read_output(spark: SparkSession, path: str, schema: str | None = None) -> Da
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_attempt(rows: DataFrame, folder: str, batch_id: int, column: str = "batch_id") -> str:
+    """Write one attempt of a micro-batch to ``folder/<column>=N/attempt=a<id>``.
+
+    Nothing is ever replaced: a batch repeated after a restart lands beside
+    the earlier attempt, and readers use :func:`read_attempts` (one attempt
+    per batch) or reduce by key.  Spark's commit protocol makes an attempt
+    visible only once all its files are written.
+    """
+    path = f"{folder}/{column}={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_attempts(spark: SparkSession, folder: str, column: str = "batch_id",
+                  schema: str | None = None) -> DataFrame:
+    """Rows of exactly one attempt per batch written by :func:`write_attempt`."""
+    rows = read_output(spark, folder, schema)
+    if "attempt" not in rows.columns:
+        return rows
+    first = rows.groupBy(column).agg(F.min("attempt").alias("_first"))
+    return rows.join(first, column).filter(F.col("attempt") == F.col("_first")).drop("attempt", "_first")

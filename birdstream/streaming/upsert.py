@@ -1,9 +1,9 @@
 """A keyed table kept current from a stream, on plain Parquet.
 
 Each micro-batch is reduced to its latest row per key and written to its own
-``batch_id=N`` folder, replacing whatever an earlier attempt of the same
-batch wrote there.  A replayed batch therefore changes nothing, and no batch
-rewrites the whole table.  Readers take the latest row per key over a base
+``batch_id=N`` folder (one ``attempt=`` folder per try; nothing is replaced).
+A replayed batch writes the same rows again, which the last-write-wins read
+absorbs, so it changes nothing, and no batch rewrites the whole table.  Readers take the latest row per key over a base
 snapshot and all batch folders, ordered by the same columns, so the outcome
 does not depend on the order in which batches arrived.
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from birdstream.operators.latest import latest_by
 from birdstream.session import partition_values
+from birdstream.streaming.runner import write_attempt
 
 
 @dataclass
@@ -39,9 +40,6 @@ class UpsertTable:
     columns: list[str]
     base: DataFrame | None = None
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={int(batch_id)}"
-
     def write_batch(self, rows: DataFrame, batch_id: int, known_nonempty: bool = False) -> bool:
         """Reduce ``rows`` and write them as batch ``batch_id``; False when empty.
 
@@ -52,7 +50,7 @@ class UpsertTable:
                             keep=[c for c in self.columns if c not in self.key]).select(*self.columns)
         if not known_nonempty and rows.isEmpty():
             return False
-        reduced.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        write_attempt(reduced, self.path, batch_id)
         return True
 
     def _batches(self, spark: SparkSession) -> list[int]:
@@ -70,7 +68,7 @@ class UpsertTable:
         upto = batches[-1]
         if upto in self._generations(spark):
             return upto
-        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/_compacted/upto={int(upto)}")
+        write_attempt(self.read(spark), f"{self.path}/_compacted", upto, "upto")
         return int(upto)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -80,7 +78,9 @@ class UpsertTable:
         after = -1
         if generations:
             after = generations[-1]
-            parts.append(spark.read.parquet(f"{self.path}/_compacted/upto={after}").select(*self.columns))
+            generation = spark.read.option("basePath", f"{self.path}/_compacted").parquet(
+                f"{self.path}/_compacted/upto={after}")
+            parts.append(generation.select(*self.columns))
         elif self.base is not None:
             parts.append(self.base.select(*self.columns))
         if any(b > after for b in self._batches(spark)):

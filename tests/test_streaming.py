@@ -13,6 +13,7 @@ from birdstream.plans import batch, streams
 from birdstream.session import run_dir
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, table_path
 from birdstream.streaming import jobs
+from birdstream.streaming.runner import read_attempts
 from compare import assert_same_rows, rows_of
 from conftest import data_dir
 
@@ -194,12 +195,12 @@ def test_quarantine_counts_per_batch(spark):
     d = data_dir("odd")
     work = run_dir(spark, "test_quarantine")
     jobs.quarantine_stream(spark, table_path(d, "tweet_log"), work, poll_records=700)
-    counts = spark.read.parquet(f"{work}/reject_counts").collect()
+    counts = read_attempts(spark, f"{work}/reject_counts").collect()
     expected = P.bad_record_quarantine(d)
     assert len(counts) >= len(expected) / 700
     assert sum(r.received for r in counts) == len(expected)
     assert sum(r.rejected for r in counts) == sum(1 for r in expected if not r[2])
-    valid = spark.read.parquet(f"{work}/valid").select(*RECORD_COLUMNS)
+    valid = read_attempts(spark, f"{work}/valid").select(*RECORD_COLUMNS)
     original = spark.read.parquet(table_path(d, "tweet_log"))
     kept = original.join(valid.select("partition", "offset").distinct(), ["partition", "offset"], "left_semi")
     assert_same_rows(rows_of(valid), rows_of(kept.select(*RECORD_COLUMNS)), "valid records unchanged")
@@ -309,3 +310,16 @@ def test_latest_versions_ignore_order_and_replays(spark):
     assert_same_rows(rows_of(again), rows_of(once), "replayed input")
     twice = latest_by(once, ["id"], order, keep=keep)
     assert_same_rows(rows_of(twice), rows_of(once), "applied to its own output")
+
+
+def test_repeated_attempts_are_read_once(spark):
+    from birdstream.streaming.runner import write_attempt
+
+    # Made-up batch rows; batch 1 is written twice, as after a restart.
+    work = run_dir(spark, "test_attempts")
+    first = spark.createDataFrame([(1, "x"), (2, "y")], "n INT, s STRING")
+    write_attempt(first, f"{work}/out", 0)
+    write_attempt(spark.createDataFrame([(3, "z")], "n INT, s STRING"), f"{work}/out", 1)
+    write_attempt(spark.createDataFrame([(3, "z")], "n INT, s STRING"), f"{work}/out", 1)
+    got = sorted((r.batch_id, r.n, r.s) for r in read_attempts(spark, f"{work}/out").collect())
+    assert got == [(0, 1, "x"), (0, 2, "y"), (1, 3, "z")]

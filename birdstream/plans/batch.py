@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birdstream.functions import json as J
+from birdstream.functions.time import utc_hour
 from birdstream.operators import audit, authors, feed, formats, index, records, terms, words
+from birdstream.operators.latest import latest_by
+from birdstream.operators.posts import with_doc
 from birdstream.session import prepare
 from birdstream.sources import archive
 from birdstream.sources.archive import read_table
+from birdstream.sources.feed import tweet_ingest as ingest_lines
 
 DEFAULT_REPLAY_START = "2026-03-05 00:00:00+00:00"
 
@@ -133,10 +138,6 @@ def matched_terms(spark: SparkSession, data_dir: str, pipeline: str = "producer"
 
 def term_hourly_counts(spark: SparkSession, data_dir: str, pipeline: str = "producer") -> DataFrame:
     """Matching records and distinct posts per term and hour."""
-    from birdstream.functions import json as J
-    from birdstream.functions.time import utc_hour
-    from birdstream.operators.posts import with_doc
-
     log = _log(spark, data_dir)
     tagged = terms.with_matched_terms(log, _pipeline_terms(spark, data_dir, pipeline), ["topic", "partition", "offset"])
     with_id = with_doc(tagged).select(
@@ -155,8 +156,6 @@ def effective_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_tweet_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per post id: its greatest record by (timestamp, partition, offset)."""
-    from birdstream.operators.latest import latest_by
-
     valid, _ = records.split_valid(_log(spark, data_dir))
     return latest_by(valid, ["id"], ["timestamp", "partition", "offset"],
                      keep=["value", "timestamp", "partition", "offset"])
@@ -293,9 +292,6 @@ def feed_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connector_producer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids delivered by the connector versus the producer topic."""
-    from birdstream.functions import json as J
-    from birdstream.operators.posts import with_doc
-
     connector = formats.connect_statuses(_table(spark, data_dir, "connect_log")).select(F.col("id_str").alias("id"))
     producer = with_doc(_log(spark, data_dir)).select(J.post_id("doc", allow_boolean=False).alias("id"))
     joined = audit.id_reconcile(connector, producer, "connector_records", "producer_records")
@@ -368,9 +364,7 @@ def connect_restart_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed lines as unkeyed topic records, blank lines dropped."""
-    from birdstream.sources.feed import tweet_ingest as ingest
-
-    return ingest(_table(spark, data_dir, "feed_lines"))
+    return ingest_lines(_table(spark, data_dir, "feed_lines"))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.functions.text import ascii_words
-from birdstream.operators import feed, records
+from birdstream.operators import feed, formats, records
 from birdstream.operators.index import INDEX_COLUMNS
 from birdstream.operators.posts import with_doc
 from birdstream.operators.terms import with_matched_terms
@@ -391,8 +391,6 @@ def quarantine_stream(spark: SparkSession, source: str, work: str, poll_records:
 def connect_status_upsert(spark: SparkSession, source: str, work: str, poll_records: int = 1000) -> UpsertTable:
     """Upsert the latest status per post id from the connector's status topic,
     batch by batch; a replayed batch rewrites its own folder and changes nothing."""
-    from birdstream.operators.formats import connect_statuses
-
     prepare(spark)
     staged = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records)
     columns = ["id_str", "user_id", "followers_count", "text", "created_at", "lang", "hashtags",
@@ -400,7 +398,7 @@ def connect_status_upsert(spark: SparkSession, source: str, work: str, poll_reco
     table = UpsertTable(f"{work}/statuses", ["id_str"], ["timestamp", "partition", "offset"], columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(connect_statuses(batch), batch_id)
+        table.write_batch(formats.connect_statuses(batch), batch_id)
 
     stream = stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work}/checkpoint")

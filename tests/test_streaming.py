@@ -323,3 +323,20 @@ def test_repeated_attempts_are_read_once(spark):
     write_attempt(spark.createDataFrame([(3, "z")], "n INT, s STRING"), f"{work}/out", 1)
     got = sorted((r.batch_id, r.n, r.s) for r in read_attempts(spark, f"{work}/out").collect())
     assert got == [(0, 1, "x"), (0, 2, "y"), (1, 3, "z")]
+
+
+def test_all_bad_batch_writes_nothing(spark):
+    from birdstream.streaming.jobs import IndexBatchWriter, index_table
+
+    # Made-up records: the first batch has no usable id, the second one has.
+    work = run_dir(spark, "test_all_bad")
+    table = index_table(f"{work}/index", None)
+    body = IndexBatchWriter(table, f"{work}/counts")
+    bad = spark.createDataFrame([(None, '{"id":1}', "t", 0, 1, None), (None, None, "t", 0, 2, None)], RECORD_SCHEMA)
+    good = spark.createDataFrame([(None, '{"id_str":"9","text":"x"}', "t", 0, 3, None)], RECORD_SCHEMA)
+    body(bad.withColumn("timestamp", F.current_timestamp()), 0)
+    assert not os.path.exists(f"{work}/index")
+    body(good.withColumn("timestamp", F.current_timestamp()), 1)
+    assert [r.id for r in table.read(spark).collect()] == ["9"]
+    counts = sorted((r.batch_id, r.received, r.skipped, r.written) for r in read_attempts(spark, f"{work}/counts").collect())
+    assert counts == [(0, 2, 2, False), (1, 1, 0, True)]

@@ -216,3 +216,29 @@ SELECT "partition", "offset", "timestamp",
 FROM scanned
 WHERE latest_before IS NOT NULL AND epoch_us(latest_before) - epoch_us("timestamp") >= 60000000
 """
+
+
+def delete_lag(records: DataFrame) -> DataFrame:
+    """How long deleted posts lived: per post id that has both a record in the
+    archive and a delete notice, its first record time, its first notice time
+    and the lag between them in milliseconds (negative when the notice came
+    first).  One parse of the archive feeds one aggregation by id.
+    """
+    parsed = with_doc(records).select(
+        "timestamp",
+        J.deleted_id("doc").alias("deleted"),
+        J.post_id("doc", allow_boolean=False).alias("own"),
+    )
+    facts = parsed.select(
+        "timestamp",
+        F.explode(F.array(
+            F.struct(F.col("deleted").alias("id"), F.lit(True).alias("notice")),
+            F.struct(F.col("own").alias("id"), F.lit(False).alias("notice")),
+        )).alias("f"),
+    ).select("timestamp", "f.id", "f.notice").filter(F.col("id").isNotNull())
+    per_id = facts.groupBy("id").agg(
+        F.min(F.when(~F.col("notice"), F.col("timestamp"))).alias("first_seen"),
+        F.min(F.when(F.col("notice"), F.col("timestamp"))).alias("first_deleted"),
+    )
+    both = per_id.filter(F.col("first_seen").isNotNull() & F.col("first_deleted").isNotNull())
+    return both.withColumn("lag_ms", millis_between("first_deleted", "first_seen"))

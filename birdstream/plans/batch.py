@@ -281,6 +281,11 @@ def delete_notice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.delete_notice_audit(_log(spark, data_dir), _table(spark, data_dir, "tweet_index"))
 
 
+def delete_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from a deleted post's first record to its first delete notice."""
+    return audit.delete_lag(_log(spark, data_dir))
+
+
 def feed_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids in the landed feed files versus the post topic."""
     fed = feed.feed_ids(_table(spark, data_dir, "feed_lines"))

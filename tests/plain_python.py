@@ -807,3 +807,20 @@ def topic_replay_offsets(d, starts):
 
 def bulk_sources(d):
     return [(p, o, i, re.sub(r"\r\n|\r|\n", " ", v)) for p, o, i, v in bulk_index_actions(d)]
+
+
+def delete_lag(d):
+    seen, gone = {}, {}
+    for r in load(d, "tweet_log"):
+        o = obj(r["value"])
+        did = deleted(o)
+        if did is not None:
+            gone[did] = min(gone.get(did, r["timestamp"]), r["timestamp"])
+        pid = post_id(o, False)
+        if pid is not None:
+            seen[pid] = min(seen.get(pid, r["timestamp"]), r["timestamp"])
+    out = []
+    for i in set(seen) & set(gone):
+        lag = (gone[i] - seen[i]) // timedelta(milliseconds=1)
+        out.append((i, seen[i], gone[i], lag))
+    return out

@@ -43,6 +43,7 @@ CASES = {
     "index_upsert_diff": (P.index_upsert_diff, None),
     "index_consistency_check": (P.index_consistency_check, None),
     "delete_notice_audit": (P.delete_notice_audit, None),
+    "delete_lag": (P.delete_lag, None),
     "feed_topic_reconcile": (P.feed_topic_reconcile, None),
     "connector_producer_reconcile": (P.connector_producer_reconcile, None),
     "important_connect_statuses": (P.important_connect_statuses, ["partition", "offset", "followers_count", "value"]),

@@ -29,10 +29,19 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (spills to local disk, checkpointed)."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != STATE_STORE:
-        spark.conf.set(key, STATE_STORE)
+    """Keep streaming state in RocksDB (spills to local disk, checkpointed).
+
+    Changelog checkpointing uploads only each batch's changes instead of
+    whole state snapshots, which keeps commits cheap when the state is large.
+    Settings the session already has are left alone.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    for key, value in wanted.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 # --- follower filter ----------------------------------------------------------

@@ -48,12 +48,13 @@ def important_tweets_backfill(spark: SparkSession, data_dir: str, threshold: int
     return spark.read.parquet(f"{work}/important_tweets")
 
 
-def _indexer(spark: SparkSession, data_dir: str, job: str, fail_after_batch: int | None = None):
+def _indexer(spark: SparkSession, data_dir: str, job: str, fail_after_batch: int | None = None,
+             allow_boolean: bool = True, apply_deletes: bool = False):
     prepare(spark)
     work = run_dir(spark, job)
     snapshot = read_table(spark, data_dir, "tweet_index")
-    table = jobs.tweet_indexer(spark, _path(data_dir, "tweet_log"), snapshot, work,
-                               fail_after_batch=fail_after_batch)
+    table = jobs.tweet_indexer(spark, _path(data_dir, "tweet_log"), snapshot, work, allow_boolean=allow_boolean,
+                               fail_after_batch=fail_after_batch, apply_deletes=apply_deletes)
     return table, work
 
 
@@ -63,6 +64,12 @@ def tweet_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def index_with_deletes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming indexer applying delete notices: the live index without deleted posts."""
+    table, work = _indexer(spark, data_dir, "index_with_deletes_stream", allow_boolean=False, apply_deletes=True)
+    return jobs.indexed_documents(spark, table, work)
+
+
 def restart_after_failure(spark: SparkSession, data_dir: str, fail_after_batch: int = 2) -> DataFrame:
     """The indexer failing once between a write and its commit, then restarted."""
     table, _ = _indexer(spark, data_dir, "restart_after_failure", fail_after_batch)

@@ -21,7 +21,7 @@ from birdstream.operators.terms import with_matched_terms
 from birdstream.session import prepare
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, stream_table
 from birdstream.sources.feed import stream_feed_lines
-from birdstream.streaming.runner import read_attempts, run_to_end, stage_chunks, start, write_attempt
+from birdstream.streaming.runner import read_attempts, read_output, run_to_end, stage_chunks, start, write_attempt
 from birdstream.streaming.upsert import UpsertTable
 
 DEFAULT_POLL_RECORDS = 100
@@ -74,21 +74,26 @@ class IndexBatchWriter:
     """
 
     def __init__(self, table: UpsertTable, counts_path: str, allow_boolean: bool = True,
-                 fail_after_batch: int | None = None, compact_every: int | None = None):
+                 fail_after_batch: int | None = None, compact_every: int | None = None,
+                 deletes_path: str | None = None):
         self.table = table
         self.counts_path = counts_path
         self.allow_boolean = allow_boolean
         self.fail_after_batch = fail_after_batch
         self.compact_every = compact_every
+        self.deletes_path = deletes_path
         self.failed_once = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tagged = with_doc(batch.persist()).select(
             J.post_id("doc", self.allow_boolean).alias("id"), "value",
             F.col("timestamp").alias("src_timestamp"), F.col("partition").alias("src_partition"),
-            F.col("offset").alias("src_offset"),
+            F.col("offset").alias("src_offset"), J.deleted_id("doc").alias("deleted"),
         )
         try:
+            if self.deletes_path:
+                write_attempt(tagged.filter(F.col("deleted").isNotNull()).select(F.col("deleted").alias("id")).distinct(),
+                              self.deletes_path, batch_id)
             counts = tagged.agg(F.count(F.lit(1)).alias("received"), F.count("id").alias("valid")).first()
             written = counts.valid > 0
             if written:
@@ -115,20 +120,23 @@ def index_table(path: str, snapshot: DataFrame | None) -> UpsertTable:
 def tweet_indexer(spark: SparkSession, source: str, snapshot: DataFrame | None, work: str,
                   poll_records: int = DEFAULT_POLL_RECORDS, allow_boolean: bool = True,
                   fail_after_batch: int | None = None, staged: str | None = None,
-                  compact_every: int | None = None) -> UpsertTable:
+                  compact_every: int | None = None, apply_deletes: bool = False) -> UpsertTable:
     """Replay ``source`` from its earliest record in batches of at most
     ``poll_records`` and upsert each valid post into the index under ``work``.
 
     With ``fail_after_batch`` the first run fails after writing that batch and
     before its commit; the job then restarts on the same checkpoint, which
     repeats exactly the unfinished batch.  ``compact_every`` folds the index
-    into a new generation after every that many batches.
+    into a new generation after every that many batches.  With
+    ``apply_deletes`` each batch also records the ids its delete notices name
+    (``<work>/deletes``); :func:`indexed_documents` leaves them out.
     """
     prepare(spark)
     staged = staged or stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged",
                                     poll_records, ["partition", "offset"])
     table = index_table(f"{work}/index", snapshot)
-    body = IndexBatchWriter(table, f"{work}/batch_counts", allow_boolean, fail_after_batch, compact_every)
+    body = IndexBatchWriter(table, f"{work}/batch_counts", allow_boolean, fail_after_batch, compact_every,
+                            f"{work}/deletes" if apply_deletes else None)
 
     def run():
         stream = stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)
@@ -144,6 +152,14 @@ def tweet_indexer(spark: SparkSession, source: str, snapshot: DataFrame | None,
     return table
 
 
+def indexed_documents(spark: SparkSession, table: UpsertTable, work: str) -> DataFrame:
+    """The index without every id that a delete notice named, whatever the
+    order of notice and write."""
+    documents = table.read(spark)
+    deletes = read_output(spark, f"{work}/deletes", "id STRING, batch_id BIGINT, attempt STRING")
+    return documents.join(deletes.select("id").distinct(), "id", "left_anti")
+
+
 # --- running word counts ----------------------------------------------------------
 
 def word_count_stream(spark: SparkSession, source: str, work: str, poll_records: int | None = 5000,

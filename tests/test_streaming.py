@@ -340,3 +340,9 @@ def test_all_bad_batch_writes_nothing(spark):
     assert [r.id for r in table.read(spark).collect()] == ["9"]
     counts = sorted((r.batch_id, r.received, r.skipped, r.written) for r in read_attempts(spark, f"{work}/counts").collect())
     assert counts == [(0, 2, 2, False), (1, 1, 0, True)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_streaming_deletes_equal_batch_deletes(spark, dataset):
+    d = data_dir(dataset)
+    assert_same_rows(rows_of(streams.index_with_deletes_stream(spark, d)), P.index_apply_deletes(d), "stream deletes")

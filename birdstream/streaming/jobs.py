@@ -20,6 +20,7 @@ from birdstream.operators.posts import with_doc
 from birdstream.operators.terms import with_matched_terms
 from birdstream.session import prepare
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, stream_table
+from birdstream.sources import kafka
 from birdstream.sources.feed import stream_feed_lines
 from birdstream.streaming.runner import read_attempts, read_output, run_to_end, stage_chunks, start, write_attempt
 from birdstream.streaming.upsert import UpsertTable
@@ -60,6 +61,22 @@ def important_tweets_stream(spark: SparkSession, source: str, out: str, checkpoi
     return out
 
 
+def important_tweets_topic(spark: SparkSession, servers: str, source_topic: str, sink_topic: str,
+                           checkpoint: str, threshold: int = 10000, trigger: dict | None = None):
+    """The follower filter between live topics: read ``source_topic`` from the
+    earliest offset, publish every record whose author has more than
+    ``threshold`` followers to ``sink_topic`` with its key and value unchanged.
+
+    Returns the running query (a processing-time trigger by default).  Needs
+    Spark's Kafka connector on the classpath.
+    """
+    prepare(spark)
+    stream = kafka.read_topic(spark, servers, source_topic)
+    kept = records.important(stream, threshold)
+    writer = kafka.topic_writer(kept, servers, sink_topic, checkpoint).queryName("important_tweets_topic")
+    return start(writer, trigger or {"processingTime": "1 second"})
+
+
 # --- the indexer ----------------------------------------------------------------
 
 class IndexBatchWriter:

@@ -346,3 +346,19 @@ def test_all_bad_batch_writes_nothing(spark):
 def test_streaming_deletes_equal_batch_deletes(spark, dataset):
     d = data_dir(dataset)
     assert_same_rows(rows_of(streams.index_with_deletes_stream(spark, d)), P.index_apply_deletes(d), "stream deletes")
+
+
+def test_live_topic_job_needs_the_kafka_connector(spark):
+    from pyspark.errors import AnalysisException
+
+    # Made-up broker address; without the connector the source cannot even be planned.
+    work = run_dir(spark, "test_topic")
+    try:
+        spark.read.format("kafka").option("kafka.bootstrap.servers", "broker:9092").option("subscribe", "t").load()
+        has_connector = True
+    except AnalysisException:
+        has_connector = False
+    if has_connector:
+        pytest.skip("a Kafka connector is on the classpath")
+    with pytest.raises(AnalysisException):
+        jobs.important_tweets_topic(spark, "broker:9092", "twitter_topic", "important_tweets", f"{work}/ck")

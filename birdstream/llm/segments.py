@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +40,12 @@ def cut(texts: pa.Array, before: str, uneven: str, places: re.Pattern) -> Words:
 
 
 class Encoder:
-    """Encodes cut texts; remembers up to ``max_parts`` encoded parts."""
+    """Encodes cut texts; remembers up to ``max_parts`` encoded parts.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_parts: int = 400_000):
+    ``encode`` turns parts into their ids, each as the bytes of 32-bit integers.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_parts: int = 400_000):
         self.encode, self.max_parts, self.known = encode, max_parts, {}
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +56,8 @@ class Encoder:
             self.known, missing = {}, parts
         self.known.update(zip(missing, self.encode(missing)))
         per_part = [self.known[p] for p in parts]
-        sizes = np.fromiter(map(len, per_part), np.int64, len(parts))
-        flat = np.fromiter(chain.from_iterable(per_part), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, per_part), np.int64, len(parts)) // 4
+        flat = np.frombuffer(b"".join(per_part), np.int32)
         firsts, n = np.cumsum(sizes) - sizes, sizes[words.codes]
         ends = np.concatenate([[0], np.cumsum(n)])
         return flat[np.repeat(firsts[words.codes] - ends[:-1], n) + np.arange(ends[-1])], ends[words.offsets]

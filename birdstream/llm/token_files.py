@@ -27,27 +27,61 @@ BLOCKS = "part int, block int, doc_ids array<{kind}>, counts array<long>, codes
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 
-def _tokenizer(path: str) -> Encoder:
-    from tokenizers import Tokenizer
+class PartEncoder:
+    """Encodes parts of texts with a byte-level BPE tokenizer, many in one call.
 
-    tokenizer = Tokenizer.from_file(path)
-    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    Parts that start with one white-space character, and have none next to it
+    or at their end, keep their ids when they are joined.  The bytes of the ids
+    tell where each part ends.
+    """
+
+    JOINABLE = re.compile(r"[ \n]\S(?:.*\S)?", re.DOTALL)
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)
+        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
 
+    def __call__(self, parts: list[str], together: int = 500) -> list[bytes]:
+        joinable = [p for p in parts if self.JOINABLE.fullmatch(p) and not any(s in p for s in self.special)]
+        found = {}
+        for k in range(0, len(joinable), together):
+            group = joinable[k:k + together]
+            ids = self.ids("".join(group))
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in group])) + 1
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(group, (4 * ends).tolist()):
+                found[part], start = raw[start:end], end
+        return [found[p] if p in found else self.ids(p).tobytes() for p in parts]
 
-def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (unsigned 32-bit, little-endian) of every text, with ``end_id`` after each.
+
+def id_type(tokenizer: str) -> str:
+    """The smallest NumPy type that holds every id of a tokenizer file."""
+    return "<u2" if len(PartEncoder(tokenizer).sizes) <= 1 << 16 else "<u4"
+
+
+def tokenized(documents: DataFrame, tokenizer: str, end_id: int, kind_of_id: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` (bytes of type ``kind_of_id``) of every text, with ``end_id`` after each.
 
     ``tokenizer`` is a byte-level BPE file of the tokenizers library.  Its
     split pattern always breaks before a single space or line feed between two
     characters that are no white space, so texts are encoded in these parts.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer)
-        for batch in pieces(batches):
+        encoder = Encoder(PartEncoder(tokenizer))
+        for batch in pieces(batches, max_bytes=4 << 20):
             ids, offsets = encoder.ids(cut(batch.column("text"), " \n", f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$",
                                            re.compile(r"(?<=\S)(?=[ \n]\S)")))
-            ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
-            ends = 4 * (offsets + np.arange(len(offsets)))
+            ids = np.insert(ids.astype(kind_of_id), offsets[1:], end_id)
+            ends = ids.itemsize * (offsets + np.arange(len(offsets)))
             values = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values.cast(pa.binary())], ["doc_id", "ids"])
 
@@ -55,17 +89,12 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
-def flat_ids(column: pa.Array) -> np.ndarray:
-    """The ids of a binary column, one text after the other."""
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4")
-
-
-def count_ids(tokens: DataFrame) -> dict[int, int]:
+def count_ids(tokens: DataFrame, kind_of_id: str) -> dict[int, int]:
     """How often each id occurs in the corpus; at most one row for each id of the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(flat_ids(batch.column("ids")), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind_of_id), minlength=len(total))
             found[:len(total)] += total
             total = found
         ids = np.flatnonzero(total)
@@ -137,14 +166,14 @@ class Codebook:
         return self.ids[out.T.ravel()[:total]]
 
 
-def write_tokens(tokens: DataFrame, path: str, parts: int | None = None, limit: int = 16) -> None:
-    """Write ``doc_id`` and ``ids`` to a new folder ``path``, in ascending order of ``doc_id`` (nulls first).
+def write_tokens(tokens: DataFrame, path: str, kind_of_id: str = "<u4", parts: int | None = None, limit: int = 16) -> None:
+    """Write ``doc_id`` and ``ids`` (bytes of type ``kind_of_id``) to a new folder ``path``, in ascending order of ``doc_id`` (nulls first).
 
     Codes come from the counts of the whole corpus and have at most ``limit``
     bits, or as many as the number of ids needs.
     """
     spark = tokens.sparkSession
-    counts = count_ids(tokens)
+    counts = count_ids(tokens, kind_of_id)
     ids = np.array(sorted(counts), dtype=np.int64)
     lengths = code_lengths(np.array([counts[i] for i in ids.tolist()], dtype=np.int64), max(limit, len(ids).bit_length()))
     spark.createDataFrame(pa.table({"id": ids, "length": lengths})).coalesce(1).write.parquet(f"{path}/codebook")
@@ -154,11 +183,12 @@ def write_tokens(tokens: DataFrame, path: str, parts: int | None = None, limit:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        size_of_id = np.dtype(kind_of_id).itemsize
         part, number, doc_ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            codes, checkpoints = book.value.encode(np.frombuffer(b"".join(texts), "<u4"))
-            row = {"part": part, "block": number, "doc_ids": doc_ids, "counts": [len(t) // 4 for t in texts],
+            codes, checkpoints = book.value.encode(np.frombuffer(b"".join(texts), kind_of_id))
+            row = {"part": part, "block": number, "doc_ids": doc_ids, "counts": [len(t) // size_of_id for t in texts],
                    "codes": codes, "checkpoints": checkpoints}
             return pa.RecordBatch.from_arrays([pa.array([v], schema.field(k).type) for k, v in row.items()], schema=schema)
 
@@ -168,7 +198,7 @@ def write_tokens(tokens: DataFrame, path: str, parts: int | None = None, limit:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(text)
-                size += len(text) // 4
+                size += len(text) // size_of_id
                 if size >= BLOCK_TOKENS:
                     yield block()
                     number, doc_ids, texts, size = number + 1, [], [], 0
@@ -180,7 +210,8 @@ def write_tokens(tokens: DataFrame, path: str, parts: int | None = None, limit:
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token folder: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``."""
+    """Documents of a token folder: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
+    and ``ids`` (unsigned 32-bit, little-endian)."""
     table = spark.read.parquet(f"{path}/codebook").toArrow()
     book = spark.sparkContext.broadcast(Codebook(np.asarray(table["id"]), np.asarray(table["length"])))
     blocks = spark.read.parquet(f"{path}/blocks")
@@ -217,6 +248,7 @@ def encode_corpus(documents: DataFrame, tokenizer: str, end_id: int = 2) -> Data
     """
     spark = documents.sparkSession
     work = run_dir(spark, "tokens")
-    tokenized(documents, tokenizer, end_id).write.option("compression", "zstd").parquet(f"{work}/ids")
-    write_tokens(spark.read.parquet(f"{work}/ids"), f"{work}/coded")
+    kind_of_id = id_type(tokenizer)
+    tokenized(documents, tokenizer, end_id, kind_of_id).write.option("compression", "zstd").parquet(f"{work}/ids")
+    write_tokens(spark.read.parquet(f"{work}/ids"), f"{work}/coded", kind_of_id)
     return read_tokens(spark, f"{work}/coded")

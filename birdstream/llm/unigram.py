@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,15 +45,15 @@ def double_array(keys: dict[bytes, int]) -> tuple[list[int], list[int], list[int
         while any(at + c + 1 < len(check) and check[at + c + 1] >= 0 for c in codes):
             at += 1
         tail = max(tail, at + 1) if len(codes) > 1 else tail
-        for array, empty in ((base, 0), (check, -1), (value, -1)):
-            array.extend([empty] * (at + 258 - len(array)))
+        for slots, empty in ((base, 0), (check, -1), (value, -1)):
+            slots.extend([empty] * (at + 258 - len(slots)))
         base[state] = at
         for c in codes:
             check[at + c + 1] = state
             states.append((prefix + bytes([c]), at + c + 1))
     # Any state can be followed by any byte without leaving the arrays.
-    for array, empty in ((base, 0), (check, -1), (value, -1)):
-        array.extend([empty] * 258)
+    for slots, empty in ((base, 0), (check, -1), (value, -1)):
+        slots.extend([empty] * 258)
     return base, check, value
 
 
@@ -140,10 +141,10 @@ def encoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        encoder = Encoder(lambda parts: [model.segment(p.replace(" ", MARKER)) for p in parts])
+        encoder = Encoder(lambda parts: [array("i", model.segment(p.replace(" ", MARKER))).tobytes() for p in parts])
         places = re.compile(f"(?<=[^ {MARKER}])(?=[ {MARKER}])" if model.separable else r"(?!)")
         uneven = f"  |{MARKER}" if model.separable else ""
-        for batch in pieces(batches):
+        for batch in pieces(batches, max_bytes=4 << 20):
             spaced = pa.array([f" {t}" if t else "" for t in batch.column("text").to_pylist()], pa.large_string())
             ids, offsets = encoder.ids(cut(spaced, " ", uneven, places))
             yield pa.RecordBatch.from_arrays([

@@ -58,7 +58,7 @@ def pair_keys(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (``size`` 1) and word pairs (2), added up within each batch."""
-    for batch in pieces(batches):
+    for batch in pieces(batches, max_bytes=8 << 20):
         if not batch.num_rows:
             continue
         keys, ends = tokens(split_words(pc.ascii_lower(batch.column("text"))))
@@ -160,7 +160,7 @@ def _scorer(shared, totals: Totals, prior: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, common, common_n = shared.value
         row = TaskContext.get().partitionId() << 33
-        for batch in pieces(batches):
+        for batch in pieces(batches, max_bytes=8 << 20):
             if not batch.num_rows:
                 continue
             keys, ends = tokens(split_words(pc.ascii_lower(batch.column("text"))))

@@ -45,7 +45,7 @@ class Encoder:
     ``encode`` turns parts into their ids, each as the bytes of 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_parts: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_parts: int = 800_000):
         self.encode, self.max_parts, self.known = encode, max_parts, {}
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:

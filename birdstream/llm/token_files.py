@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ class PartEncoder:
         return [found[p] if p in found else self.ids(p).tobytes() for p in parts]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for each worker, so later tasks find what earlier ones encoded."""
+    return Encoder(PartEncoder(path))
+
+
 def id_type(tokenizer: str) -> str:
     """The smallest NumPy type that holds every id of a tokenizer file."""
     return "<u2" if len(PartEncoder(tokenizer).sizes) <= 1 << 16 else "<u4"
@@ -76,7 +83,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int, kind_of_id: str
     characters that are no white space, so texts are encoded in these parts.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(PartEncoder(tokenizer))
+        encoder = _encoder(tokenizer)
         for batch in pieces(batches, max_bytes=4 << 20):
             ids, offsets = encoder.ids(cut(batch.column("text"), " \n", f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$",
                                            re.compile(r"(?<=\S)(?=[ \n]\S)")))

@@ -67,22 +67,20 @@ class UnigramModel:
         self.surfaces = [n.encode() if ok else b"" for n, ok in zip(names, searchable)]
         for value, i in enumerate(byte_ids):
             self.surfaces[i] = bytes([value])
-        self.separable = not any(MARKER in n.lstrip(MARKER) for n, ok in zip(names, searchable) if ok)
+        self.separable = not any(MARKER in n.lstrip(MARKER) or "\n" in n for n, ok in zip(names, searchable) if ok)
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation; of equally good ones, that with the longest last piece."""
         data = text.encode("utf-8", "surrogatepass")
         base, check, value = self.trie
         scores, size, low = self.scores, len(data), -math.inf
-        best, back = [low] * (size + 1), [(0, -1)] * (size + 1)
+        best, origin, chosen = [low] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         best[0] = 0.0
         for start in range(size):
             so_far = best[start]
             if so_far == low:
                 continue
-            state, single = 0, start + 1
-            while single < size and data[single] & 0xC0 == 0x80:
-                single += 1
+            state = 0
             for end in range(start, size):
                 following = base[state] + data[end] + 1
                 if check[following] != state:
@@ -90,13 +88,15 @@ class UnigramModel:
                 state = following
                 piece = value[state]
                 if piece >= 0 and so_far + scores[piece] > best[end + 1]:
-                    best[end + 1], back[end + 1] = so_far + scores[piece], (start, piece)
-            if back[single][0] != start or back[single][1] < 0:
-                if so_far + self.unknown > best[single]:
-                    best[single], back[single] = so_far + self.unknown, (start, -1)
+                    best[end + 1], origin[end + 1], chosen[end + 1] = so_far + scores[piece], start, piece
+            single = start + 1
+            while single < size and data[single] & 0xC0 == 0x80:
+                single += 1
+            if so_far + self.unknown > best[single]:
+                best[single], origin[single], chosen[single] = so_far + self.unknown, start, -1
         ids, end = [], size
         while end:
-            start, piece = back[end]
+            start, piece = origin[end], chosen[end]
             ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(data[start:end])])
             end = start
         return ids[::-1]
@@ -141,12 +141,13 @@ def encoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        encoder = Encoder(lambda parts: [array("i", model.segment(p.replace(" ", MARKER))).tobytes() for p in parts])
-        places = re.compile(f"(?<=[^ {MARKER}])(?=[ {MARKER}])" if model.separable else r"(?!)")
+        # Kept with the model, so later tasks of the same worker find what earlier ones encoded.
+        encoder = model.__dict__.setdefault("encoder", Encoder(lambda parts: [array("i", model.segment(p.replace(" ", MARKER))).tobytes() for p in parts]))
+        places = re.compile(f"(?<=[^ {MARKER}])(?=[ {MARKER}])|(?=\n)" if model.separable else r"(?!)")
         uneven = f"  |{MARKER}" if model.separable else ""
         for batch in pieces(batches, max_bytes=4 << 20):
             spaced = pa.array([f" {t}" if t else "" for t in batch.column("text").to_pylist()], pa.large_string())
-            ids, offsets = encoder.ids(cut(spaced, " ", uneven, places))
+            ids, offsets = encoder.ids(cut(spaced, " \n" if model.separable else "", uneven, places))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text"),
                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))], ["doc_id", "text", "pieces"])

@@ -1,0 +1,35 @@
+"""Fixtures of the corpus tests: documents with odd rows."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import types as T
+
+DOCUMENTS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
+                          T.StructField("count", T.StringType())])
+
+# Made up for the tests: copies, near copies, blanks, nulls, a very long text and a fake token.
+WORDS = "a quick brown fox jumps over one lazy dog while seven small birds sing in the old garden near our house"
+ODD = [
+    (1, WORDS, "x"), (2, WORDS, None), (2, WORDS, None), (3, WORDS.upper(), "y"), (4, None, "z"), (5, "", "z"),
+    (6, " \t\n ", "z"), (None, WORDS + " today", "n"), (7, "word " * 30_000, "long"), (8, "漢字と仮名 é  x  y\n\n<|endoftext|> end ", "u"),
+    (9, 'token = "8f3a9c1be7d24f60a5b8" ' + WORDS, "s"), (10, "one", "short"), (11, "sole ▁ mark\x00", "m"),
+]
+
+
+@pytest.fixture(scope="session")
+def odd_documents(spark):
+    return spark.createDataFrame(ODD, DOCUMENTS).repartition(3)
+
+
+@pytest.fixture(scope="session")
+def no_documents(spark):
+    return spark.createDataFrame([], DOCUMENTS)
+
+
+@pytest.fixture(scope="session")
+def labels(spark):
+    rows = [(1, 1, 0), (2, 1, 0), (3, 0, 1), (7, 0, None), (99, None, 1), (10, 0, 0)]
+    return spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+
+

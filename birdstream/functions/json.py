@@ -33,7 +33,7 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 # JSON numbers written without fraction or exponent.
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 # A string that reads as a count: optional minus sign and ASCII digits.
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"\A-?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -191,5 +191,9 @@ _MAX_MILLIS = 253402300799999
 
 def epoch_millis_time(value) -> Column:
     """Timestamp from epoch milliseconds held as a JSON number or digit string."""
-    millis = readable_count(value)
+    return millis_time(readable_count(value))
+
+
+def millis_time(millis: Column) -> Column:
+    """Timestamp from epoch milliseconds, NULL outside the years 1 to 9999."""
     return F.when(millis.between(_MIN_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))

@@ -41,8 +41,10 @@ def term_name(text) -> Column:
 def ascii_words(text) -> Column:
     """Array of word-count tokens of ``text``; NULL stays NULL."""
     low = F.lower(_col(text))
+    pieces = F.transform(F.array(F.split(low, ASCII_SEPARATOR)),
+                         lambda p: F.slice(p, 1, F.size(p) - F.when(F.element_at(p, -1) == "", 1).otherwise(0)))[0]
     return (
         F.when(low == "", F.array(F.lit("")))
         .when(~low.rlike("[A-Za-z0-9_]"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(low, ASCII_SEPARATOR + r"\z", ""), ASCII_SEPARATOR))
+        .otherwise(pieces)
     )

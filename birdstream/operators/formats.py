@@ -156,7 +156,7 @@ def decode_connect(records: DataFrame) -> DataFrame:
             F.when(is_status, _text(p, "$.user_id")).otherwise(_text(p, "$.user_id_str")).alias("user_id"),
             F.try_variant_get(p, "$.followers_count", "bigint").alias("followers_count"),
             _text(p, "$.text").alias("text"),
-            F.timestamp_millis(created).alias("created_at"),
+            J.millis_time(created).alias("created_at"),
             _text(p, "$.lang").alias("lang"),
             F.try_variant_get(p, "$.hashtags", "array<string>").alias("hashtags"),
             F.when(F.col("enveloped"), F.try_variant_get("doc", "$.schema.version", "int")).alias("schema_version"),
@@ -176,7 +176,7 @@ def connect_statuses(records: DataFrame) -> DataFrame:
             _text(p, "$.user_id").alias("user_id"),
             F.try_variant_get(p, "$.followers_count", "bigint").alias("followers_count"),
             _text(p, "$.text").alias("text"),
-            F.timestamp_millis(F.try_variant_get(p, "$.created_at", "bigint")).alias("created_at"),
+            J.millis_time(F.try_variant_get(p, "$.created_at", "bigint")).alias("created_at"),
             _text(p, "$.lang").alias("lang"),
             F.try_variant_get(p, "$.hashtags", "array<string>").alias("hashtags"),
             "timestamp", "partition", "offset",

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.functions.text import term_name, term_tokens
 from birdstream.operators.posts import with_doc
 
-# Tracked-term lists are configuration: the filter endpoint of a feed accepts a
-# few hundred keywords.  Up to this many terms are compiled into the plan as a
-# literal, so matching is a map-side filter with no shuffle; a longer list is
-# matched exactly with a join on tokens instead.
-MAX_LITERAL_TERMS = 2000
-
 
 def effective_terms(track_terms: DataFrame) -> DataFrame:
     """Enabled, non-null terms reduced to their tokens, one row per (pipeline, term).
@@ -50,50 +44,26 @@ def matched_term_names(tokens: Column, names: list[str]) -> Column:
     return F.transform(matched, lambda t: t["name"])
 
 
-def _names_by_join(tokened: DataFrame, terms: DataFrame, row_key: list[str]) -> DataFrame:
-    """Matched term names per ``row_key`` for long term lists.
-
-    Each row contributes its distinct tokens once; a term matches a row when
-    all of the term's distinct tokens are found.  Rows sharing a key must carry
-    the same text (copies of one stored record).
-    """
-    by_term = Window.partitionBy("term")
-    term_tokens_df = (
-        terms.select("term", F.explode(F.array_distinct(F.split("term", " "))).alias("token"))
-        .withColumn("n_tokens", F.count(F.lit(1)).over(by_term))
-    )
-    row_tokens = tokened.dropDuplicates(row_key).select(*row_key, F.explode(F.array_distinct("tokens")).alias("token"))
-    return (
-        row_tokens.join(term_tokens_df, "token")
-        .groupBy(*row_key, "term", "n_tokens")
-        .agg(F.count(F.lit(1)).alias("found"))
-        .filter(F.col("found") == F.col("n_tokens"))
-        .groupBy(*row_key)
-        .agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    )
-
-
-def with_matched_terms(records: DataFrame, terms: DataFrame, row_key: list[str], text_col: str = "value") -> DataFrame:
+def with_matched_terms(records: DataFrame, terms: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``tokens`` and ``terms``: the sorted names of matched terms ([] if none).
 
-    ``terms`` holds one column ``term`` of distinct effective term names.  A
-    term list without any usable term is an error.
+    ``terms`` holds one column ``term`` of distinct effective term names.  The
+    list is configuration, so it is read once and becomes part of the plan:
+    matching is a map-side filter, in batch and in a stream, for a list of any
+    length.  A term list without any usable term is an error.
     """
-    head = sorted({r.term for r in terms.limit(MAX_LITERAL_TERMS + 1).collect()})
-    if not head:
+    names = sorted({r.term for r in terms.collect()})
+    if not names:
         raise ValueError("no usable tracked term")
     tokened = with_text_tokens(records, text_col)
     empty = F.array().cast("array<string>")
-    if len(head) <= MAX_LITERAL_TERMS:
-        return tokened.withColumn("terms", F.coalesce(matched_term_names(F.col("tokens"), head), empty))
-    names = _names_by_join(tokened, terms.distinct(), row_key)
-    return tokened.join(names, row_key, "left").withColumn("terms", F.coalesce("terms", empty))
+    return tokened.withColumn("terms", F.coalesce(matched_term_names(F.col("tokens"), names), empty))
 
 
-def keyword_match(records: DataFrame, terms: DataFrame, row_key: list[str], text_col: str = "value") -> DataFrame:
+def keyword_match(records: DataFrame, terms: DataFrame, text_col: str = "value") -> DataFrame:
     """Records whose text holds every token of at least one term, unchanged."""
     cols = records.columns
-    return with_matched_terms(records, terms, row_key, text_col).filter(F.size("terms") > 0).select(*cols)
+    return with_matched_terms(records, terms, text_col).filter(F.size("terms") > 0).select(*cols)
 
 
 def literal_terms(spark, names: list[str]) -> DataFrame:

@@ -125,21 +125,19 @@ def _pipeline_terms(spark: SparkSession, data_dir: str, pipeline: str) -> DataFr
 
 def keyword_match(spark: SparkSession, data_dir: str, pipeline: str = "producer") -> DataFrame:
     """Records whose post text matches a tracked term of ``pipeline``."""
-    return terms.keyword_match(_log(spark, data_dir), _pipeline_terms(spark, data_dir, pipeline),
-                               ["topic", "partition", "offset"])
+    return terms.keyword_match(_log(spark, data_dir), _pipeline_terms(spark, data_dir, pipeline))
 
 
 def matched_terms(spark: SparkSession, data_dir: str, pipeline: str = "producer") -> DataFrame:
     """Per matching record, the sorted names of the terms it matches."""
-    tagged = terms.with_matched_terms(_log(spark, data_dir), _pipeline_terms(spark, data_dir, pipeline),
-                                      ["topic", "partition", "offset"])
+    tagged = terms.with_matched_terms(_log(spark, data_dir), _pipeline_terms(spark, data_dir, pipeline))
     return tagged.filter(F.size("terms") > 0).select("partition", "offset", "terms")
 
 
 def term_hourly_counts(spark: SparkSession, data_dir: str, pipeline: str = "producer") -> DataFrame:
     """Matching records and distinct posts per term and hour."""
     log = _log(spark, data_dir)
-    tagged = terms.with_matched_terms(log, _pipeline_terms(spark, data_dir, pipeline), ["topic", "partition", "offset"])
+    tagged = terms.with_matched_terms(log, _pipeline_terms(spark, data_dir, pipeline))
     with_id = with_doc(tagged).select(
         utc_hour("timestamp").alias("hour"), J.string_member("doc", "$.id_str").alias("sid"),
         F.explode("terms").alias("term"),

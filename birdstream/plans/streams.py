@@ -196,7 +196,8 @@ def route_statuses_deletes(spark: SparkSession, data_dir: str, process_deletes:
     work = run_dir(spark, "route_statuses_deletes")
     routed = records.route_statuses_deletes(read_table(spark, data_dir, "tweet_log"), process_deletes)
     routed.select("target", "partition", "offset", "key", "value").write.partitionBy("target").parquet(f"{work}/topics")
-    return spark.read.parquet(f"{work}/topics").select("target", "partition", "offset", "key", "value")
+    schema = "partition INT, offset BIGINT, key STRING, value STRING, target STRING"
+    return spark.read.schema(schema).parquet(f"{work}/topics").select("target", "partition", "offset", "key", "value")
 
 
 def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,11 +92,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` among the ``column=value`` folders directly under ``path``."""
+def finished_writes(spark: SparkSession, path: str, column: str) -> dict[int, str]:
+    """The folder of one finished write for each ``column=N`` folder under ``path``.
+
+    Spark puts a ``_SUCCESS`` file into an ``attempt=...`` folder when all of
+    its files are there; folders without one are left by lost attempts.
+    """
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}=*")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}=*/attempt=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    if found is None:
-        return []
-    return sorted(status.getPath().getName().split("=", 1)[1] for status in found if status.isDirectory())
+    folders = sorted((status.getPath().getParent() for status in found or []), key=lambda p: p.toString(), reverse=True)
+    return {int(p.getParent().getName().split("=", 1)[1]): p.toString() for p in folders}

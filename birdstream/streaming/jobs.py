@@ -248,7 +248,8 @@ def dedup_redelivery(spark: SparkSession, source: str, work: str, horizon: str =
         .select("r.*")
     )
     table = UpsertTable(f"{work}/kept", ["key", "timestamp", "value"], ["_neg_partition", "_neg_offset"],
-                        [*RECORD_COLUMNS, "_neg_partition", "_neg_offset"])
+                        [*RECORD_COLUMNS, "_neg_partition", "_neg_offset"],
+                        schema=f"{RECORD_SCHEMA}, _neg_partition INT, _neg_offset BIGINT")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_neg_partition", -F.col("partition")).withColumn("_neg_offset", -F.col("offset"))
@@ -302,23 +303,19 @@ def backlog_drain(spark: SparkSession, source: str, work: str, max_records: int
 # --- windowed term counts --------------------------------------------------------------
 
 def term_counts_windowed(spark: SparkSession, source: str, terms: DataFrame, work: str,
-                         window: str = "10 minutes", lateness: str = "30 minutes",
-                         poll_records: int | None = 1000) -> DataFrame:
+                         window: str = "10 minutes", lateness: str = "30 minutes") -> DataFrame:
     """Ten-minute counts of records matching each term, by event time.
 
-    The watermark trails the latest timestamp by ``lateness``: records older
-    than that are dropped, and a window is emitted once the watermark passes
-    its end.  Windows still open when the source is drained stay in state.
+    The watermark trails the latest timestamp of earlier batches by
+    ``lateness``: records older than that are dropped, and a window is emitted
+    once the watermark passes its end.  What an archive already holds is read
+    in one batch, so the order of its files drops nothing.  Windows still open
+    when the source is drained stay in state.
     """
     prepare(spark)
     _use_rocksdb(spark)
-    if poll_records:
-        source = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records,
-                              ["timestamp"])
-        stream = stream_table(spark, source, RECORD_SCHEMA, max_files_per_trigger=1)
-    else:
-        stream = stream_table(spark, source, RECORD_SCHEMA)
-    tagged = with_matched_terms(stream.withWatermark("timestamp", lateness), terms, ["topic", "partition", "offset"])
+    stream = stream_table(spark, source, RECORD_SCHEMA)
+    tagged = with_matched_terms(stream.withWatermark("timestamp", lateness), terms)
     counts = (
         tagged.select("timestamp", F.explode("terms").alias("term"))
         .groupBy(F.window("timestamp", window), "term")
@@ -437,7 +434,9 @@ def connect_status_upsert(spark: SparkSession, source: str, work: str, poll_reco
     staged = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records)
     columns = ["id_str", "user_id", "followers_count", "text", "created_at", "lang", "hashtags",
                "timestamp", "partition", "offset"]
-    table = UpsertTable(f"{work}/statuses", ["id_str"], ["timestamp", "partition", "offset"], columns)
+    table = UpsertTable(f"{work}/statuses", ["id_str"], ["timestamp", "partition", "offset"], columns,
+                        schema="id_str STRING, user_id STRING, followers_count BIGINT, text STRING, created_at TIMESTAMP, "
+                               "lang STRING, hashtags ARRAY<STRING>, timestamp TIMESTAMP, partition INT, offset BIGINT")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(formats.connect_statuses(batch), batch_id)

@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from birdstream.session import exists
+from birdstream.session import exists, finished_writes
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -56,7 +55,7 @@ def write_attempt(rows: DataFrame, folder: str, batch_id: int, column: str = "ba
     Nothing is ever replaced: a batch repeated after a restart lands beside
     the earlier attempt, and readers use :func:`read_attempts` (one attempt
     per batch) or reduce by key.  Spark's commit protocol makes an attempt
-    visible only once all its files are written.
+    complete only once all its files are written.
     """
     path = f"{folder}/{column}={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(path)
@@ -65,9 +64,12 @@ def write_attempt(rows: DataFrame, folder: str, batch_id: int, column: str = "ba
 
 def read_attempts(spark: SparkSession, folder: str, column: str = "batch_id",
                   schema: str | None = None) -> DataFrame:
-    """Rows of exactly one attempt per batch written by :func:`write_attempt`."""
-    rows = read_output(spark, folder, schema)
-    if "attempt" not in rows.columns:
-        return rows
-    first = rows.groupBy(column).agg(F.min("attempt").alias("_first"))
-    return rows.join(first, column).filter(F.col("attempt") == F.col("_first")).drop("attempt", "_first")
+    """Rows of one finished attempt per batch written by :func:`write_attempt`.
+
+    Without any, the result is empty where ``schema`` is given.
+    """
+    paths = [path for _, path in sorted(finished_writes(spark, folder, column).items())]
+    if not paths and schema:
+        return spark.createDataFrame([], schema).drop("attempt")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", folder).parquet(*(paths or [folder])).drop("attempt")

@@ -23,22 +23,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from birdstream.operators.latest import latest_by
-from birdstream.session import partition_values
+from birdstream.session import finished_writes
 from birdstream.streaming.runner import write_attempt
 
 
 @dataclass
 class UpsertTable:
-    """Latest row per ``key`` by ``order``; ``columns`` are the stored columns."""
+    """Latest row per ``key`` by ``order``; ``columns`` are the stored columns.
+
+    ``schema`` types the columns of a table that nothing was written to yet.
+    """
 
     path: str
     key: list[str]
     order: list[str]
     columns: list[str]
     base: DataFrame | None = None
+    schema: str | None = None
 
     def write_batch(self, rows: DataFrame, batch_id: int, known_nonempty: bool = False) -> bool:
         """Reduce ``rows`` and write them as batch ``batch_id``; False when empty.
@@ -53,41 +56,33 @@ class UpsertTable:
         write_attempt(reduced, self.path, batch_id)
         return True
 
-    def _batches(self, spark: SparkSession) -> list[int]:
-        return sorted(int(v) for v in partition_values(spark, self.path, "batch_id"))
-
-    def _generations(self, spark: SparkSession) -> list[int]:
-        return sorted(int(v) for v in partition_values(spark, f"{self.path}/_compacted", "upto"))
-
     def compact(self, spark: SparkSession) -> int | None:
         """Write the current table as a generation covering every batch written
         so far; returns the last batch id it covers (None if nothing to do)."""
-        batches = self._batches(spark)
+        batches = finished_writes(spark, self.path, "batch_id")
         if not batches:
             return None
-        upto = batches[-1]
-        if upto in self._generations(spark):
-            return upto
-        write_attempt(self.read(spark), f"{self.path}/_compacted", upto, "upto")
-        return int(upto)
+        upto = max(batches)
+        if upto not in finished_writes(spark, f"{self.path}/_compacted", "upto"):
+            write_attempt(self.read(spark), f"{self.path}/_compacted", upto, "upto")
+        return upto
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: base (or newest generation) plus later batches, latest per key."""
+        """The current table: base (or newest finished generation) plus later batches, latest per key."""
         parts = []
-        generations = self._generations(spark)
-        after = -1
+        generations = finished_writes(spark, f"{self.path}/_compacted", "upto")
+        after = max(generations, default=-1)
         if generations:
-            after = generations[-1]
-            generation = spark.read.option("basePath", f"{self.path}/_compacted").parquet(
-                f"{self.path}/_compacted/upto={after}")
-            parts.append(generation.select(*self.columns))
+            parts.append(spark.read.parquet(generations[after]).select(*self.columns))
         elif self.base is not None:
             parts.append(self.base.select(*self.columns))
-        if any(b > after for b in self._batches(spark)):
-            written = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-            parts.append(written.filter(F.col("batch_id") > after).select(*self.columns))
+        later = [path for batch, path in sorted(finished_writes(spark, self.path, "batch_id").items()) if batch > after]
+        if later:
+            parts.append(spark.read.parquet(*later).select(*self.columns))
         if not parts:
-            raise ValueError(f"nothing written to {self.path}")
+            if self.schema is None:
+                raise ValueError(f"nothing written to {self.path}")
+            return spark.createDataFrame([], self.schema).select(*self.columns)
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)

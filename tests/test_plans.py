@@ -63,7 +63,7 @@ def test_follower_filter_is_one_stage_with_pruned_scan(spark):
 
 def test_keyword_filter_has_no_shuffle(spark):
     terms = literal_terms(spark, ["kafka", "bitcoin"])
-    df = keyword_match(_direct_log(spark), terms, ["topic", "partition", "offset"])
+    df = keyword_match(_direct_log(spark), terms)
     assert "Exchange" not in plan_text(df)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import plain_python as P
 from birdstream.plans import batch, streams
-from birdstream.session import run_dir
+from birdstream.session import finished_writes, run_dir
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, table_path
 from birdstream.streaming import jobs
 from birdstream.streaming.runner import read_attempts
@@ -235,7 +235,7 @@ def test_windowed_term_counts_match_batch_for_closed_windows(spark):
     d = data_dir("sf0.01")
     work = run_dir(spark, "test_windowed")
     terms = literal_terms(spark, ["kafka", "bitcoin"])
-    out = jobs.term_counts_windowed(spark, table_path(d, "tweet_log"), terms, work, lateness="2 days", poll_records=None)
+    out = jobs.term_counts_windowed(spark, table_path(d, "tweet_log"), terms, work, lateness="2 days")
     emitted = {(r.window_start, r.term): r.records for r in out.collect()}
     log = P.load(d, "tweet_log")
     watermark = max(r["timestamp"] for r in log) - timedelta(days=2)
@@ -278,7 +278,7 @@ def test_indexer_with_compaction_equals_batch(spark):
     work = run_dir(spark, "test_indexer_compaction")
     table = jobs.tweet_indexer(spark, table_path(d, "tweet_log"), read_table(spark, d, "tweet_index"), work,
                                compact_every=2)
-    assert table._generations(spark)
+    assert finished_writes(spark, f"{table.path}/_compacted", "upto")
     expected = [(i, *row) for i, row in P.final_index(d).items()]
     assert_same_rows(rows_of(table.read(spark)), expected, "indexer with compaction")
 

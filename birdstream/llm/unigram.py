@@ -63,7 +63,11 @@ class UnigramModel:
     def __init__(self, names: list[str], scores: list[float], byte_ids: list[int], searchable: list[bool]):
         self.scores, self.byte_ids = scores, byte_ids
         self.trie = double_array({n.encode(): i for i, n in enumerate(names) if searchable[i] and n})
+        self.longest = max((len(n.encode()) for n, ok in zip(names, searchable) if ok), default=0)
         self.unknown = min((s for s, ok in zip(scores, searchable) if ok), default=0.0) - UNKNOWN_PENALTY
+        base, check, value = self.trie
+        # For the search: the first child's place, and the score of the piece that ends in a state.
+        self.steps = [b + 1 for b in base], check, value, [scores[v] if v >= 0 else -math.inf for v in value]
         self.surfaces = [n.encode() if ok else b"" for n, ok in zip(names, searchable)]
         for value, i in enumerate(byte_ids):
             self.surfaces[i] = bytes([value])
@@ -72,23 +76,23 @@ class UnigramModel:
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation; of equally good ones, that with the longest last piece."""
         data = text.encode("utf-8", "surrogatepass")
-        base, check, value = self.trie
-        scores, size, low = self.scores, len(data), -math.inf
+        first, check, value, score = self.steps
+        size, low = len(data), -math.inf
         best, origin, chosen = [low] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         best[0] = 0.0
         for start in range(size):
             so_far = best[start]
             if so_far == low:
                 continue
-            state = 0
-            for end in range(start, size):
-                following = base[state] + data[end] + 1
+            state, end = 0, start
+            for byte in data[start:start + self.longest]:
+                following = first[state] + byte
                 if check[following] != state:
                     break
-                state = following
-                piece = value[state]
-                if piece >= 0 and so_far + scores[piece] > best[end + 1]:
-                    best[end + 1], origin[end + 1], chosen[end + 1] = so_far + scores[piece], start, piece
+                state, end = following, end + 1
+                total = so_far + score[state]
+                if total > best[end]:
+                    best[end], origin[end], chosen[end] = total, start, value[state]
             single = start + 1
             while single < size and data[single] & 0xC0 == 0x80:
                 single += 1
@@ -130,6 +134,18 @@ def load_model(path: str) -> UnigramModel:
     return UnigramModel(names, scores, [names.index(f"<0x{b:02X}>") for b in range(256)], usable)
 
 
+_latest: dict[str, object] = {}
+
+
+def _encoder(model: UnigramModel) -> Encoder:
+    """One encoder for each worker and model, so later tasks find what earlier ones encoded."""
+    if _latest.get("model") is not model:
+        _latest.clear()
+        _latest.update(model=model, encoder=Encoder(
+            lambda parts: [array("i", model.segment(p.replace(" ", MARKER))).tobytes() for p in parts], max_parts=600_000))
+    return _latest["encoder"]
+
+
 def encoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id``, ``text`` and ``pieces`` (ids) of every document.
 
@@ -141,8 +157,7 @@ def encoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        # Kept with the model, so later tasks of the same worker find what earlier ones encoded.
-        encoder = model.__dict__.setdefault("encoder", Encoder(lambda parts: [array("i", model.segment(p.replace(" ", MARKER))).tobytes() for p in parts]))
+        encoder = _encoder(model)
         places = re.compile(f"(?<=[^ {MARKER}])(?=[ {MARKER}])|(?=\n)" if model.separable else r"(?!)")
         uneven = f"  |{MARKER}" if model.separable else ""
         for batch in pieces(batches, max_bytes=4 << 20):

@@ -124,7 +124,7 @@ def preferred_documents(documents: DataFrame, labels: DataFrame, max_labels: int
     Each row is judged by its own text, so rows without an id and repeated rows
     need no special care.
     """
-    counts = stored(rules.with_text_counts(documents), "ranking-counts")
-    ranker = fit_ranker(counts, labels, max_labels)
     whole = documents.select(F.struct("*").alias("document"), "text")
-    return rules.with_text_counts(whole, "document").where(ranker.score() >= THRESHOLD_SCORE).select("document.*")
+    counted = stored(rules.with_text_counts(whole, "document"), "ranking-counts")
+    ranker = fit_ranker(counted.withColumn("doc_id", F.col("document.doc_id")), labels, max_labels)
+    return counted.where(ranker.score() >= THRESHOLD_SCORE).select("document.*")

@@ -15,8 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from birdstream.llm.segments import Encoder, cut
 from birdstream.llm.words import pieces
@@ -68,9 +68,10 @@ class UnigramModel:
         base, check, value = self.trie
         # For the search: the first child's place, and the score of the piece that ends in a state.
         self.steps = [b + 1 for b in base], check, value, [scores[v] if v >= 0 else -math.inf for v in value]
-        self.surfaces = [n.encode() if ok else b"" for n, ok in zip(names, searchable)]
+        surfaces = [n.encode() if ok else b"" for n, ok in zip(names, searchable)]
         for value, i in enumerate(byte_ids):
-            self.surfaces[i] = bytes([value])
+            surfaces[i] = bytes([value])
+        self.surfaces = pa.array(surfaces, pa.binary())
         self.separable = not any(MARKER in n.lstrip(MARKER) or "\n" in n for n, ok in zip(names, searchable) if ok)
 
     def segment(self, text: str) -> list[int]:
@@ -105,10 +106,16 @@ class UnigramModel:
             end = start
         return ids[::-1]
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of some lists of ids, without the space that encoding puts in front; null for null."""
+        spelled = pa.ListArray.from_arrays(lists.offsets, self.surfaces.take(lists.values))
+        texts = [t.decode("utf-8", "replace").replace(MARKER, " ").removeprefix(" ")
+                 for t in pc.binary_join(spelled, b"").to_pylist()]
+        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+
     def decode(self, ids: list[int]) -> str:
-        """The text of some ids, without the space that encoding puts in front."""
-        text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
-        return text.replace(MARKER, " ").removeprefix(" ")
+        """The text of one list of ids, see :meth:`decode_all`."""
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 def load_model(path: str) -> UnigramModel:
@@ -146,6 +153,19 @@ def _encoder(model: UnigramModel) -> Encoder:
     return _latest["encoder"]
 
 
+def _encoded_batches(batches: Iterator[pa.RecordBatch], model: UnigramModel) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``text`` and ``pieces`` of batches with the first two."""
+    encoder = _encoder(model)
+    places = re.compile(f"(?<=[^ {MARKER}])(?=[ {MARKER}])|(?=\n)" if model.separable else r"(?!)")
+    uneven = f"  |{MARKER}" if model.separable else ""
+    for batch in pieces(batches, max_bytes=4 << 20):
+        spaced = pa.array([f" {t}" if t else "" for t in batch.column("text").to_pylist()], pa.large_string())
+        ids, offsets = encoder.ids(cut(spaced, " \n" if model.separable else "", uneven, places))
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), batch.column("text"),
+            pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))], ["doc_id", "text", "pieces"])
+
+
 def encoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id``, ``text`` and ``pieces`` (ids) of every document.
 
@@ -154,21 +174,9 @@ def encoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
     encoded alike.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        encoder = _encoder(model)
-        places = re.compile(f"(?<=[^ {MARKER}])(?=[ {MARKER}])|(?=\n)" if model.separable else r"(?!)")
-        uneven = f"  |{MARKER}" if model.separable else ""
-        for batch in pieces(batches, max_bytes=4 << 20):
-            spaced = pa.array([f" {t}" if t else "" for t in batch.column("text").to_pylist()], pa.large_string())
-            ids, offsets = encoder.ids(cut(spaced, " \n" if model.separable else "", uneven, places))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("text"),
-                pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))], ["doc_id", "text", "pieces"])
-
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, text string, pieces array<int>")
+    return documents.select("doc_id", "text").mapInArrow(
+        lambda batches: _encoded_batches(batches, shared.value), f"doc_id {kind}, text string, pieces array<int>")
 
 
 def decoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
@@ -180,16 +188,26 @@ def decoded(documents: DataFrame, model: UnigramModel) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids.as_py() is None else shared.value.decode(ids.values.to_pylist()) for ids in batch.column("pieces")]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            yield batch.append_column("decoded", shared.value.decode_all(batch.column("pieces")))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return documents.mapInArrow(decode, f"{fields}, decoded string")
 
 
 def encoded_and_checked(documents: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``n_pieces``, ``pieces``, and whether they decode to the text."""
-    model = load_model(model_path)
-    text = F.replace(F.coalesce("text", F.lit("")), F.lit(MARKER), F.lit(" "))
-    return decoded(encoded(documents, model), model).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (F.col("decoded") == text).alias("round_trip"))
+    """``doc_id``, ``n_pieces``, ``pieces``, and whether they decode to the text (``round_trip``).
+
+    Each batch is decoded where it was encoded, so texts travel to the workers once.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(load_model(model_path))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encoded_batches(batches, shared.value):
+            ids, text = batch.column("pieces"), pc.fill_null(batch.column("text"), "")
+            same = pc.equal(shared.value.decode_all(ids), pc.replace_substring(text, MARKER, " "))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()), ids, same],
+                                             ["doc_id", "n_pieces", "pieces", "round_trip"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        check, f"doc_id {kind}, n_pieces long, pieces array<int>, round_trip boolean")

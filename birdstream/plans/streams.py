@@ -16,7 +16,6 @@ from birdstream.operators.terms import pipeline_terms
 from birdstream.session import prepare, run_dir
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table, table_path
 from birdstream.sources.avro import read_avro, write_avro
-from birdstream.sources.bulk import FolderIndex, bulk_send
 from birdstream.streaming import jobs
 from birdstream.streaming.runner import read_attempts, read_output
 
@@ -162,23 +161,16 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_index_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-request lines for every valid post: exported as text files and sent
-    in requests of at most 100 actions (acknowledgements kept in ``results``)."""
+    """Bulk-request lines for every valid post, written as text files that a bulk loader can send.
+
+    :func:`birdstream.sources.bulk.bulk_send` sends the same rows to a live index.
+    """
     work = run_dir(spark, "bulk_index_actions")
     actions = _actions(spark, data_dir)
     actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.text(f"{work}/bulk_lines")
-    bulk_send(actions, FolderIndex(f"{work}/index"), batch_size=100).write.parquet(f"{work}/results")
     return actions
 
 
-def index_acks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents indexed one request each, with the id the index acknowledged."""
-    work = run_dir(spark, "index_acks")
-    results = bulk_send(_actions(spark, data_dir), FolderIndex(f"{work}/index"), batch_size=1)
-    results.write.parquet(f"{work}/acks")
-    return spark.read.parquet(f"{work}/acks")
-
-
 def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records and a quarantine of rejects, written per batch; one row per record."""
     work = run_dir(spark, "bad_record_quarantine")

@@ -148,15 +148,23 @@ def test_avro_export_round_trip(spark):
 def test_bulk_actions_and_acks(spark):
     import json
 
+    from birdstream.sources.bulk import bulk_send
+
+    def send(lines):
+        # A stand-in for a search index that accepts every document, one a request.
+        assert len(lines) == 2
+        return [{"status": 201, "_id": json.loads(lines[0])["index"]["_id"]}]
+
     d = data_dir("sf0.001")
-    actions = streams.bulk_index_actions(spark, d).collect()
+    lines = streams.bulk_index_actions(spark, d)
+    actions = lines.collect()
     expected = P.bulk_index_actions(d)
     assert len(actions) == len(expected)
     for r in actions:
         assert json.loads(r.action) == {"index": {"_index": "twitter", "_type": "tweets", "_id": r.id}}
         assert "\n" not in r.source and "\r" not in r.source
         assert json.loads(r.source) is not None
-    acks = streams.index_acks(spark, d).collect()
+    acks = bulk_send(lines, send, batch_size=1).collect()
     assert len(acks) == len(expected) and all(r.ok and r.acked_id == r.id for r in acks)
 
 

@@ -174,6 +174,12 @@ def follower_count(doc) -> Column:
     return F.coalesce(user_followers(doc), F.lit(0).cast("bigint"))
 
 
+def embedded_ids(doc) -> Column:
+    """Ids of every post in a message: its own, the retweeted one, and both inside an envelope's ``payload``."""
+    paths = ["$.id_str", "$.retweeted_status.id_str", "$.payload.id_str", "$.payload.retweeted_status.id_str"]
+    return F.array_compact(F.array(*[id_text(member(doc, path)) for path in paths]))
+
+
 def post_text(doc) -> Column:
     """Top-level ``text`` when it is a JSON string."""
     return string_member(doc, "$.text")

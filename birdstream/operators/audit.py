@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.functions.time import millis_between, utc_date, utc_hour, utc_minute
-from birdstream.operators.ordered import with_running_max
+from birdstream.operators.ordered import with_earlier_max
 from birdstream.operators.posts import with_doc
 from birdstream.operators.records import with_reject_reason
 
@@ -40,7 +40,7 @@ def late_record_report(records: DataFrame, min_lateness_ms: int = 60_000) -> Dat
     """Records whose timestamp is at least ``min_lateness_ms`` before the latest
     timestamp of a lower offset in the same partition."""
     rows = records.select("topic", "partition", "offset", "timestamp").dropDuplicates(["topic", "partition", "offset"])
-    scanned = with_running_max(
+    scanned = with_earlier_max(
         rows, ["topic", "partition"], ["offset"], "timestamp",
         F.floor(F.col("offset") / OFFSET_SLICE), "_latest_before",
     )

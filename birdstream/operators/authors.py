@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from birdstream.functions import json as J
 from birdstream.functions.time import utc_hour, utc_minute
 from birdstream.operators.latest import latest_by
-from birdstream.operators.ordered import with_previous, with_running_max
+from birdstream.operators.ordered import with_previous
 from birdstream.operators.posts import with_doc
 
 IMPORTANT_THRESHOLD = 10000
@@ -110,26 +110,23 @@ def author_burst_sessions(records: DataFrame, gap_seconds: int = BURST_GAP_SECON
 
     A stored row that appears twice counts once; redelivered copies at other
     offsets count.  Sessions with at least ``min_records`` records are kept.
+    Records of one minute always belong together, so gaps are looked for
+    between one summary row per author and minute.
     """
-    rows = author_rows(records).select("user_id", "topic", "partition", "offset", "timestamp")
-    rows = rows.dropDuplicates(["topic", "partition", "offset"])
-    order = ["timestamp", "partition", "offset"]
-    ordered = with_previous(rows, ["user_id"], order, ["timestamp"], utc_minute("timestamp"))
-    starts = ordered.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_timestamp").isNull()
-            | (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp") >= gap_seconds * 1_000_000),
-            F.col("timestamp"),
-        ),
-    )
-    sessions = with_running_max(starts, ["user_id"], order, "_start", utc_minute("timestamp"),
-                                "start_ts", include_current=True)
+    if gap_seconds < 60:
+        raise ValueError("records are summed up by minute, so the gap must be a minute or more")
+    rows = author_rows(records).select("user_id", "topic", "partition", "offset", "timestamp").distinct()
+    minutes = rows.groupBy("user_id", utc_minute("timestamp").alias("minute")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"))
+    by_author = Window.partitionBy("user_id").orderBy("minute")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_author))
+    starts = minutes.withColumn("_start", F.when(F.coalesce(gap, F.lit(gap_seconds * 1_000_000)) >= gap_seconds * 1_000_000,
+                                                 F.col("first")))
+    sessions = starts.withColumn("start_ts", F.max("_start").over(by_author))
     return (
         sessions.groupBy("user_id", "start_ts")
-        .agg(F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("records"))
+        .agg(F.max("last").alias("end_ts"), F.sum("n").alias("records"))
         .filter(F.col("records") >= min_records)
-        .select("user_id", "start_ts", "end_ts", "records")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
-from birdstream.operators.latest import latest_by
+from birdstream.operators.latest import latest_by, latest_undeleted
 from birdstream.operators.posts import with_doc
 
 INDEX_COLUMNS = ["id", "value", "src_timestamp", "src_partition", "src_offset"]
@@ -44,14 +44,16 @@ def final_index(snapshot: DataFrame, records: DataFrame, allow_boolean: bool = T
     return latest_documents(snapshot.select(*INDEX_COLUMNS).unionByName(index_writes(records, allow_boolean)))
 
 
-def deleted_ids(records: DataFrame) -> DataFrame:
-    """Distinct ids named by delete notices."""
-    return with_doc(records).select(J.deleted_id("doc").alias("id")).filter(F.col("id").isNotNull()).distinct()
-
-
-def apply_deletes(index: DataFrame, records: DataFrame) -> DataFrame:
-    """Index rows whose id no delete notice names (order of notice and write is irrelevant)."""
-    return index.join(deleted_ids(records), "id", "left_anti")
+def index_without_deleted(snapshot: DataFrame, records: DataFrame, allow_boolean: bool = False) -> DataFrame:
+    """The index after applying every write of ``records`` to ``snapshot``, without
+    the ids that delete notices name (order of notice and write is irrelevant)."""
+    changes = with_doc(records).select(
+        J.post_id("doc", allow_boolean).alias("id"), J.deleted_id("doc").alias("deleted"), "value",
+        F.col("timestamp").alias("src_timestamp"), F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"),
+    )
+    rows = snapshot.select(*INDEX_COLUMNS, F.lit(None).cast("string").alias("deleted")).unionByName(changes)
+    return latest_undeleted(rows, INDEX_COLUMNS[2:], INDEX_COLUMNS[1:])
 
 
 def upsert_diff(snapshot: DataFrame, final: DataFrame) -> DataFrame:

@@ -21,6 +21,24 @@ def latest_by(df: DataFrame, key: list[str], order: list[str], keep: list[str] |
     return picked.select(*key, *[F.col("_row")[c].alias(c) for c in keep])
 
 
+def latest_undeleted(rows: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
+    """The latest row per ``id``, without every id that some row names in ``deleted``.
+
+    A row may carry an ``id``, a ``deleted`` id, both or neither, and its place
+    in ``order`` does not matter for deletes.  Writes and deletes meet in one
+    aggregate, so rows are read and shuffled once.
+    """
+    written = F.struct(*dict.fromkeys([*keep, *order]))
+    events = rows.select(F.inline(F.array(
+        F.struct(F.col("id"), written.alias("written")),
+        F.struct(F.col("deleted").alias("id"), F.when(F.lit(False), written).alias("written")),
+    ))).filter(F.col("id").isNotNull())
+    place = F.when(F.col("written").isNotNull(), F.struct(*[F.col("written")[c] for c in order]))
+    latest = events.groupBy("id").agg(F.max_by("written", place).alias("written"),
+                                      F.count_if(F.col("written").isNull()).alias("deletes"))
+    return latest.filter(F.col("deletes") == 0).select("id", *[F.col("written")[c].alias(c) for c in keep])
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, spread_col: str,
                     salts: int = 64, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered in ``rank_col``.

@@ -22,61 +22,46 @@ from pyspark.sql import functions as F
 _SLICE = "_slice"
 
 
-def _join_boundary(sliced: DataFrame, boundary: DataFrame, key: list[str]) -> DataFrame:
-    """Attach each slice's boundary row.
-
-    Every (key, slice) of ``sliced`` has exactly one boundary row, so an inner
-    join on null-safe equality keeps every row, and it adds no inferred
-    filters that would make the two branches of ``sliced`` differ: they then
-    share one exchange, and the input is read once.
-    """
-    cols = [*key, _SLICE]
-    right = boundary.select(*[F.col(c).alias("_b" + c) for c in cols], "_before")
-    cond = [sliced[c].eqNullSafe(right["_b" + c]) for c in cols]
-    return sliced.join(right, cond, "inner").drop(*["_b" + c for c in cols])
-
-
 def with_previous(df: DataFrame, key: list[str], order: list[str], carry: list[str],
                   slice_col: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous
     row of the same key in ``order`` (NULL on a key's first row).
 
-    Ties in ``order`` are broken arbitrarily, so ``order`` should make rows unique.
+    The first row of a slice takes its answer from the summary of the slices,
+    every other row from its own slice.  Ties in ``order`` are broken
+    arbitrarily, so ``order`` should make rows unique.
     """
     in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = df.withColumn(_SLICE, slice_col).withColumn("_pos", F.row_number().over(in_slice))
-    for c in carry:
-        sliced = sliced.withColumn(prefix + c, F.lag(c).over(in_slice))
-    sliced = sliced.withColumn("_last", F.last(F.struct(*carry)).over(whole_slice))
-
-    by_slice = Window.partitionBy(*key).orderBy(_SLICE)
-    boundary = sliced.filter(F.col("_pos") == 1).select(*key, _SLICE, F.lag("_last").over(by_slice).alias("_before"))
-
-    joined = _join_boundary(sliced, boundary, key)
-    for c in carry:
-        joined = joined.withColumn(
-            prefix + c, F.when(F.col("_pos") == 1, F.col("_before")[c]).otherwise(F.col(prefix + c))
-        )
-    return joined.drop(_SLICE, "_pos", "_last", "_before")
-
-
-def with_running_max(df: DataFrame, key: list[str], order: list[str], value: str,
-                     slice_col: Column, out: str, include_current: bool = False) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over earlier rows of the same key in
-    ``order`` (the current row too when ``include_current``); NULL if none."""
-    end = Window.currentRow if include_current else -1
+    sliced = df.withColumn(_SLICE, slice_col).withColumn("_pos", F.row_number().over(in_slice)).withColumn(
+        "_last", F.last(F.struct(*carry)).over(whole_slice))
+    inner = sliced.withColumns({prefix + c: F.lag(c).over(in_slice) for c in carry}).filter(F.col("_pos") > 1)
+    firsts = sliced.filter(F.col("_pos") == 1).withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy(*key).orderBy(_SLICE)))
+    firsts = firsts.withColumns({prefix + c: F.col("_before")[c] for c in carry})
+    columns = [*df.columns, *[prefix + c for c in carry]]
+    return inner.select(*columns).unionByName(firsts.select(*columns))
+
+
+def with_earlier_max(df: DataFrame, key: list[str], order: list[str], value: str, slice_col: Column, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over earlier rows of the same key in ``order``; NULL if none.
+
+    Rows with a null in ``key`` or ``order`` have no place in the order and are
+    left out.  Plain equality lets the join with the slice summary use the
+    partitioning of the windows, so the rows are shuffled once.
+    """
     in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
+    placed = df.withColumn(_SLICE, slice_col)
+    for c in [*key, _SLICE]:
+        placed = placed.filter(F.col(c).isNotNull())
     sliced = (
-        df.withColumn(_SLICE, slice_col)
-        .withColumn("_pos", F.row_number().over(in_slice))
-        .withColumn("_within", F.max(value).over(in_slice.rowsBetween(Window.unboundedPreceding, end)))
+        placed.withColumn("_pos", F.row_number().over(in_slice))
+        .withColumn("_within", F.max(value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_slice_max", F.max(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     )
     earlier = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    boundary = sliced.filter(F.col("_pos") == 1).select(
-        *key, _SLICE, F.max("_slice_max").over(earlier).alias("_before"))
-
-    joined = _join_boundary(sliced, boundary, key)
-    return joined.withColumn(out, F.greatest("_within", "_before")).drop(
-        _SLICE, "_pos", "_within", "_slice_max", "_before")
+    cols = [*key, _SLICE]
+    summary = sliced.filter(F.col("_pos") == 1).select(
+        *[F.col(c).alias("_b" + c) for c in cols], F.max("_slice_max").over(earlier).alias("_before"))
+    joined = sliced.join(summary, [sliced[c] == summary["_b" + c] for c in cols])
+    return joined.withColumn(out, F.greatest("_within", "_before")).select(*df.columns, out)

@@ -31,10 +31,12 @@ def pipeline_terms(track_terms: DataFrame, pipeline: str = "producer") -> DataFr
     return rows.select(term_name("term").alias("term")).filter(F.col("term") != "").distinct()
 
 
-def with_text_tokens(records: DataFrame, text_col: str = "value") -> DataFrame:
+def with_text_tokens(records: DataFrame, text_col: str = "value", keep_doc: bool = False) -> DataFrame:
     """Add ``tokens``: keyword tokens of the top-level ``text`` string of a
-    strict-JSON object value (NULL when there is no such text)."""
-    return with_doc(records, text_col).withColumn("tokens", term_tokens(J.post_text("doc"))).drop("doc")
+    strict-JSON object value (NULL when there is no such text).  ``keep_doc``
+    leaves the parsed ``doc`` for other fields."""
+    tokened = with_doc(records, text_col).withColumn("tokens", term_tokens(J.post_text("doc")))
+    return tokened if keep_doc else tokened.drop("doc")
 
 
 def matched_term_names(tokens: Column, names: list[str]) -> Column:
@@ -44,7 +46,7 @@ def matched_term_names(tokens: Column, names: list[str]) -> Column:
     return F.transform(matched, lambda t: t["name"])
 
 
-def with_matched_terms(records: DataFrame, terms: DataFrame, text_col: str = "value") -> DataFrame:
+def with_matched_terms(records: DataFrame, terms: DataFrame, text_col: str = "value", keep_doc: bool = False) -> DataFrame:
     """Add ``tokens`` and ``terms``: the sorted names of matched terms ([] if none).
 
     ``terms`` holds one column ``term`` of distinct effective term names.  The
@@ -55,7 +57,7 @@ def with_matched_terms(records: DataFrame, terms: DataFrame, text_col: str = "va
     names = sorted({r.term for r in terms.collect()})
     if not names:
         raise ValueError("no usable tracked term")
-    tokened = with_text_tokens(records, text_col)
+    tokened = with_text_tokens(records, text_col, keep_doc)
     empty = F.array().cast("array<string>")
     return tokened.withColumn("terms", F.coalesce(matched_term_names(F.col("tokens"), names), empty))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
@@ -60,16 +60,37 @@ def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def post_hashtags(doc) -> Column:
+    """Distinct lower-cased, non-empty hashtags of a post, in code-point order; [] if none."""
+    tags = F.transform(F.try_variant_get(doc, "$.entities.hashtags", "array<variant>"),
+                       lambda h: F.lower(J.string_member(h, "$.text")))
+    found = F.array_sort(F.array_distinct(F.filter(tags, lambda t: t.isNotNull() & (t != ""))))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
+def latest_hashtags(records: DataFrame, allow_boolean: bool = False) -> DataFrame:
+    """``id``, ``timestamp`` and ``tags`` of every post in its latest version."""
+    posts = with_doc(records).select(
+        J.post_id("doc", allow_boolean).alias("id"), "timestamp", "partition", "offset", post_hashtags("doc").alias("tags"),
+    ).filter(F.col("id").isNotNull())
+    return latest_by(posts, ["id"], ["timestamp", "partition", "offset"], keep=["timestamp", "tags"])
+
+
 def hashtag_counts(records: DataFrame) -> DataFrame:
     """Distinct posts per lower-cased hashtag, each post in its latest version."""
-    parsed = with_doc(records)
-    tags = F.transform(
-        F.try_variant_get("doc", "$.entities.hashtags", "array<variant>"),
-        lambda h: F.lower(J.string_member(h, "$.text")),
-    )
-    posts = parsed.select(
-        J.post_id("doc", allow_boolean=False).alias("id"), "timestamp", "partition", "offset",
-        F.array_distinct(F.filter(tags, lambda t: t.isNotNull() & (t != ""))).alias("tags"),
-    ).filter(F.col("id").isNotNull())
-    latest = latest_by(posts, ["id"], ["timestamp", "partition", "offset"], keep=["tags"])
-    return latest.select("id", F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+    tags = latest_hashtags(records).select(F.explode("tags").alias("tag"))
+    return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def hashtag_trends_hourly(records: DataFrame) -> DataFrame:
+    """Posts per hour and hashtag, with the hashtag's rank in its hour; equals share a rank.
+
+    Ranks follow from how many hashtags have each number of posts, so no hour
+    is sorted as a whole.
+    """
+    tags = latest_hashtags(records, allow_boolean=True).select(utc_hour("timestamp").alias("hour"), F.explode("tags").alias("tag"))
+    counts = tags.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("posts"))
+    above = Window.partitionBy("hour").orderBy(F.col("posts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("hour", "posts").agg(F.count(F.lit(1)).alias("tags")).select(
+        "hour", "posts", (F.coalesce(F.sum("tags").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(ranks, ["hour", "posts"]).select("hour", "tag", "posts", "rank")

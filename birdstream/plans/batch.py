@@ -136,9 +136,8 @@ def matched_terms(spark: SparkSession, data_dir: str, pipeline: str = "producer"
 
 def term_hourly_counts(spark: SparkSession, data_dir: str, pipeline: str = "producer") -> DataFrame:
     """Matching records and distinct posts per term and hour."""
-    log = _log(spark, data_dir)
-    tagged = terms.with_matched_terms(log, _pipeline_terms(spark, data_dir, pipeline))
-    with_id = with_doc(tagged).select(
+    tagged = terms.with_matched_terms(_log(spark, data_dir), _pipeline_terms(spark, data_dir, pipeline), keep_doc=True)
+    with_id = tagged.select(
         utc_hour("timestamp").alias("hour"), J.string_member("doc", "$.id_str").alias("sid"),
         F.explode("terms").alias("term"),
     )
@@ -179,6 +178,11 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.hashtag_counts(_log(spark, data_dir))
 
 
+def hashtag_trends_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per hour and hashtag, ranked within the hour."""
+    return words.hashtag_trends_hourly(_log(spark, data_dir))
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-author records, posts, follower range and first/last seen."""
     return authors.author_activity(_log(spark, data_dir))
@@ -312,9 +316,7 @@ def final_index(spark: SparkSession, data_dir: str, allow_boolean: bool = True)
 
 def index_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final index without any post named by a delete notice."""
-    log = _log(spark, data_dir)
-    final = index.final_index(_table(spark, data_dir, "tweet_index"), log, allow_boolean=False)
-    return index.apply_deletes(final, log)
+    return index.index_without_deleted(_table(spark, data_dir, "tweet_index"), _log(spark, data_dir))
 
 
 def index_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birdstream.functions import json as J
 from birdstream.operators import feed as feed_ops
-from birdstream.operators import formats, index, records
+from birdstream.operators import formats, index, post_tables, records, threads
+from birdstream.operators.posts import with_doc
 from birdstream.operators.terms import pipeline_terms
 from birdstream.session import prepare, run_dir
-from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table, table_path
+from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table, stream_table, table_path
 from birdstream.sources.avro import read_avro, write_avro
 from birdstream.streaming import jobs
-from birdstream.streaming.runner import read_attempts, read_output
+from birdstream.streaming.runner import read_attempts, read_output, written
 
 # Columns of the topic folders written from landed feed lines.
 POSTED_SCHEMA = "file_name STRING, line_no BIGINT, key STRING, value STRING"
@@ -207,3 +209,68 @@ def connect_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "connect_status_table")
     table = jobs.connect_status_upsert(spark, _path(data_dir, "connect_log"), work)
     return table.read(spark).withColumnRenamed("timestamp", "as_of").select(*formats.STATUS_TABLE_COLUMNS)
+
+
+def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skip-bad-records stream: every record as written to the valid folder or, with its reason, to the quarantine."""
+    work = run_dir(spark, "quarantine_stream")
+    jobs.quarantine_stream(spark, _path(data_dir, "tweet_log"), work)
+    valid = read_attempts(spark, f"{work}/valid").select(
+        F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), *RECORD_COLUMNS)
+    rejected = read_attempts(spark, f"{work}/quarantine").select(F.lit(False).alias("valid"), "reason", *RECORD_COLUMNS)
+    return valid.unionByName(rejected)
+
+
+def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main path: tracked posts from feed files to the post topic, and from there into the document index."""
+    prepare(spark)
+    table = jobs.feed_to_index(spark, _path(data_dir, "feed_lines"), read_table(spark, data_dir, "tweet_index"),
+                               run_dir(spark, "feed_to_index"))
+    return table.read(spark).select("id", "value")
+
+
+def important_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower filter to its own topic, and running word counts over the texts on that topic."""
+    work = run_dir(spark, "important_word_counts")
+    topic = jobs.important_tweets_stream(spark, _path(data_dir, "tweet_log"), f"{work}/important_tweets",
+                                         f"{work}/checkpoint")
+    texts = with_doc(stream_table(spark, topic)).select(J.post_text("doc").alias("value"))
+    jobs.word_count_stream(spark, texts, f"{work}/words")
+    return jobs.latest_word_counts(spark, f"{work}/words")
+
+
+def republish_lost_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that landed in feed files but never reached the post topic, published to it."""
+    prepare(spark)
+    lost = feed_ops.lost_posts(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "tweet_log"))
+    return jobs.republish(spark, lost, f"{run_dir(spark, 'republish_lost_posts')}/post_topic")
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post archive rewritten without any record that holds a deleted post."""
+    prepare(spark)
+    work = run_dir(spark, "purge_deleted_posts")
+    return written(post_tables.without_deleted_posts(read_table(spark, data_dir, "tweet_log"), f"{work}/ids"), f"{work}/archive")
+
+
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with the post that started its thread, and its depth in it."""
+    prepare(spark)
+    replies = threads.parents(read_table(spark, data_dir, "tweet_log"))
+    return threads.conversation_threads(replies, run_dir(spark, "conversation_threads"))
+
+
+def load_post_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts table, written with tables of authors, hashtags and unusable records.
+
+    Every load writes whole tables to a new folder, so repeating one changes nothing.
+    """
+    prepare(spark)
+    work = run_dir(spark, "load_post_tables")
+    log = read_table(spark, data_dir, "tweet_log")
+    posts = written(post_tables.posts(log), f"{work}/posts")
+    post_tables.authors(posts).write.parquet(f"{work}/authors")
+    posts.select("id", F.explode("hashtags").alias("hashtag")).write.parquet(f"{work}/post_hashtags")
+    rejected = records.with_reject_reason(log).filter(F.col("reason").isNotNull())
+    rejected.select(*RECORD_COLUMNS, "reason").write.parquet(f"{work}/quarantine")
+    return posts.select(*post_tables.POST_COLUMNS)

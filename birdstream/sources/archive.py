@@ -88,20 +88,17 @@ def replay_from_time(records: DataFrame, start) -> DataFrame:
     """Records of each partition from its first offset whose timestamp is at or after ``start``.
 
     Later rows of that partition are kept even when their own timestamp is
-    older (late rows).  The start offset per partition is one small
-    aggregate (one row per partition); the join on ``partition`` is planned
-    by Spark and broadcasts that side when small.
+    older (late rows).  As when a topic reader seeks to a time, the start
+    offsets are looked up first, one number per partition; the replay itself is
+    then a filter on the scan.  Partitions are numbered from 0.
     """
-    starts = (
-        records.filter(F.col("timestamp") >= F.lit(start).cast("timestamp"))
-        .groupBy("partition")
-        .agg(F.min("offset").alias("_start"))
-    )
-    return (
-        records.join(starts, "partition")
-        .filter(F.col("offset") >= F.col("_start"))
-        .select(*RECORD_COLUMNS)
-    )
+    later = records.filter(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    starts = {r["partition"]: r["start"] for r in later.groupBy("partition").agg(F.min("offset").alias("start")).collect()}
+    if not starts:
+        return records.filter(F.lit(False)).select(*RECORD_COLUMNS)
+    by_partition = F.split(F.lit(",".join(str(starts.get(p, "")) for p in range(max(starts) + 1))), ",")
+    first = F.get(by_partition, F.col("partition")).try_cast("bigint")
+    return records.filter((F.col("offset") >= min(starts.values())) & (F.col("offset") >= first)).select(*RECORD_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables as views) for the archive reads above.

@@ -37,6 +37,12 @@ def read_topic(spark: SparkSession, servers: str, topic: str, streaming: bool =
     )
 
 
+def send(records: DataFrame, servers: str, topic: str) -> None:
+    """Publish a batch of records (``key``, ``value``) with the safe producer settings."""
+    options = {"kafka.bootstrap.servers": servers, "topic": topic, **SAFE_PRODUCER}
+    records.select("key", "value").write.format("kafka").options(**options).save()
+
+
 def topic_writer(records: DataFrame, servers: str, topic: str | None, checkpoint: str):
     """A stream writer that publishes ``key`` and ``value`` (and ``topic`` when
     ``topic`` is None, to route rows) with the safe producer settings."""

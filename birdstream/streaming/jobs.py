@@ -1,7 +1,8 @@
 """Checkpointed streaming jobs of the post pipelines.
 
 Every job takes its source, its output folder and its checkpoint folder as
-arguments, drains what is available (``availableNow``) unless another
+arguments.  A source is the path of a topic archive or a stream of records,
+such as :func:`birdstream.sources.kafka.read_topic` gives.  A job drains what is available (``availableNow``) unless another
 trigger is given, and records progress only after a batch's write, so a
 restart repeats at most the unfinished batch.  Outputs are Parquet folders;
 :mod:`birdstream.sources.kafka` has the options for live topics.
@@ -9,6 +10,8 @@ restart repeats at most the unfinished batch.  Outputs are Parquet folders;
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,22 @@ def _use_rocksdb(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def topic_stream(spark: SparkSession, source: str | DataFrame, work: str, poll_records: int | None = None,
+                 order: list[str] | None = None) -> DataFrame:
+    """``source`` as a stream of records.
+
+    A stream is taken as it is.  An archive is read where it lies, or, with
+    ``poll_records``, first copied to ``<work>/staged`` in files of that many
+    records and then read one file a batch.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    if not poll_records:
+        return stream_table(spark, source, RECORD_SCHEMA)
+    staged = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records, order)
+    return stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)
+
+
 # --- follower filter ----------------------------------------------------------
 
 def important_tweets_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -86,27 +105,29 @@ class IndexBatchWriter:
     id, upsert the valid ones into the index table (no write when there are
     none) and record the counts.  ``fail_after_batch`` raises once, after
     the write of that batch and before Spark records its progress, to
-    exercise recovery.  The body runs on the driver, so the object itself
+    exercise recovery.  ``coordinates`` maps the columns that order the
+    records to their names in the table.  The body runs on the driver, so the object itself
     remembers that the failure happened.
     """
 
     def __init__(self, table: UpsertTable, counts_path: str, allow_boolean: bool = True,
                  fail_after_batch: int | None = None, compact_every: int | None = None,
-                 deletes_path: str | None = None):
+                 deletes_path: str | None = None, coordinates: dict[str, str] | None = None):
         self.table = table
         self.counts_path = counts_path
         self.allow_boolean = allow_boolean
         self.fail_after_batch = fail_after_batch
         self.compact_every = compact_every
         self.deletes_path = deletes_path
+        self.coordinates = coordinates or {
+            "timestamp": "src_timestamp", "partition": "src_partition", "offset": "src_offset"}
         self.failed_once = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = with_doc(batch.persist()).select(
+        tagged = with_doc(batch).select(
             J.post_id("doc", self.allow_boolean).alias("id"), "value",
-            F.col("timestamp").alias("src_timestamp"), F.col("partition").alias("src_partition"),
-            F.col("offset").alias("src_offset"), J.deleted_id("doc").alias("deleted"),
-        )
+            *[F.col(read).alias(stored) for read, stored in self.coordinates.items()], J.deleted_id("doc").alias("deleted"),
+        ).persist()
         try:
             if self.deletes_path:
                 write_attempt(tagged.filter(F.col("deleted").isNotNull()).select(F.col("deleted").alias("id")).distinct(),
@@ -121,7 +142,7 @@ class IndexBatchWriter:
                 F.lit(bool(written)).alias("written"),
             ), self.counts_path, batch_id)
         finally:
-            batch.unpersist()
+            tagged.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.table.compact(batch.sparkSession)
         if batch_id == self.fail_after_batch and not self.failed_once:
@@ -134,9 +155,9 @@ def index_table(path: str, snapshot: DataFrame | None) -> UpsertTable:
     return UpsertTable(path, ["id"], ["src_timestamp", "src_partition", "src_offset"], INDEX_COLUMNS, base=snapshot)
 
 
-def tweet_indexer(spark: SparkSession, source: str, snapshot: DataFrame | None, work: str,
+def tweet_indexer(spark: SparkSession, source: str | DataFrame, snapshot: DataFrame | None, work: str,
                   poll_records: int = DEFAULT_POLL_RECORDS, allow_boolean: bool = True,
-                  fail_after_batch: int | None = None, staged: str | None = None,
+                  fail_after_batch: int | None = None, trigger: dict | None = None,
                   compact_every: int | None = None, apply_deletes: bool = False) -> UpsertTable:
     """Replay ``source`` from its earliest record in batches of at most
     ``poll_records`` and upsert each valid post into the index under ``work``.
@@ -149,16 +170,14 @@ def tweet_indexer(spark: SparkSession, source: str, snapshot: DataFrame | None,
     (``<work>/deletes``); :func:`indexed_documents` leaves them out.
     """
     prepare(spark)
-    staged = staged or stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged",
-                                    poll_records, ["partition", "offset"])
+    stream = topic_stream(spark, source, work, poll_records, ["partition", "offset"])
     table = index_table(f"{work}/index", snapshot)
     body = IndexBatchWriter(table, f"{work}/batch_counts", allow_boolean, fail_after_batch, compact_every,
                             f"{work}/deletes" if apply_deletes else None)
 
     def run():
-        stream = stream_table(spark, staged, RECORD_SCHEMA, max_files_per_trigger=1)
         writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", f"{work}/checkpoint")
-        run_to_end(start(writer.queryName("tweet_indexer")))
+        run_to_end(start(writer.queryName("tweet_indexer"), trigger))
 
     try:
         run()
@@ -179,25 +198,25 @@ def indexed_documents(spark: SparkSession, table: UpsertTable, work: str) -> Dat
 
 # --- running word counts ----------------------------------------------------------
 
-def word_count_stream(spark: SparkSession, source: str, work: str, poll_records: int | None = 5000,
-                      trigger: dict | None = None) -> str:
+def word_count_stream(spark: SparkSession, source: str | DataFrame, work: str, poll_records: int | None = None,
+                      trigger: dict | None = None, publish: Callable[[DataFrame], None] | None = None) -> str:
     """Keep a running count per word of ``source`` values in checkpointed state
     and append the changed counts of every batch to ``<work>/changes``.
 
-    Returns the checkpoint folder, whose state holds the current counts.
+    ``publish`` also gets them as records keyed by word, for example to send
+    them to a live topic (:func:`birdstream.sources.kafka.send`).  Returns the
+    checkpoint folder, whose state holds the current counts.
     """
     prepare(spark)
     _use_rocksdb(spark)
-    if poll_records:
-        source = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records)
-        stream = stream_table(spark, source, RECORD_SCHEMA, max_files_per_trigger=1)
-    else:
-        stream = stream_table(spark, source, RECORD_SCHEMA)
+    stream = topic_stream(spark, source, work, poll_records)
     counts = stream.select(F.explode(ascii_words("value")).alias("word")).groupBy("word").count()
     changes = f"{work}/changes"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_attempt(batch, changes, batch_id)
+        if publish:
+            publish(batch.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value")))
 
     checkpoint = f"{work}/checkpoint"
     writer = counts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
@@ -222,7 +241,7 @@ def lookup_counts(spark: SparkSession, checkpoint: str, words: list[str]) -> Dat
 
 # --- redelivery ------------------------------------------------------------------
 
-def dedup_redelivery(spark: SparkSession, source: str, work: str, horizon: str = "40 days",
+def dedup_redelivery(spark: SparkSession, source: str | DataFrame, work: str, horizon: str = "40 days",
                      poll_records: int | None = None) -> DataFrame:
     """Keep, per identity (key, value, timestamp), the copy lowest in (partition, offset).
 
@@ -234,12 +253,7 @@ def dedup_redelivery(spark: SparkSession, source: str, work: str, horizon: str =
     """
     prepare(spark)
     _use_rocksdb(spark)
-    if poll_records:
-        source = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records,
-                              ["partition", "offset"])
-        stream = stream_table(spark, source, RECORD_SCHEMA, max_files_per_trigger=1)
-    else:
-        stream = stream_table(spark, source, RECORD_SCHEMA)
+    stream = topic_stream(spark, source, work, poll_records, ["partition", "offset"])
     identity = [F.col("key"), F.col("timestamp"), F.sha2(F.col("value"), 256).alias("_value_sha")]
     firsts = (
         stream.withWatermark("timestamp", horizon)
@@ -329,21 +343,53 @@ def term_counts_windowed(spark: SparkSession, source: str, terms: DataFrame, wor
 
 # --- producer and connector paths from landed feed files ------------------------------------
 
-def feed_to_topic(spark: SparkSession, source: str | DataFrame, work: str, terms=feed.PRODUCER_TERMS) -> str:
+def feed_to_topic(spark: SparkSession, source: str | DataFrame, work: str, terms=feed.PRODUCER_TERMS,
+                  topic_writer: Callable | None = None, trigger: dict | None = None) -> str:
     """Publish feed lines matching ``terms`` to the post topic folder, unkeyed
     and unchanged; the checkpoint keeps a restart from publishing a line twice.
 
     ``source`` is a stored landing (``file_name, line_no, line``) or a stream
     of such rows, e.g. :func:`birdstream.sources.feed.read_landed_lines`.
+    ``topic_writer(records, checkpoint)`` gives the stream writer of a live
+    topic instead of the folder (:func:`birdstream.sources.kafka.topic_writer`).
     """
     prepare(spark)
     lines = stream_feed_lines(spark, source) if isinstance(source, str) else source
-    writer = feed.feed_to_topic(lines, terms).writeStream.format("parquet").option(
-        "checkpointLocation", f"{work}/checkpoint/topic")
-    run_to_end(start(writer.queryName("feed_to_topic"), None, f"{work}/post_topic"))
+    posted, checkpoint = feed.feed_to_topic(lines, terms), f"{work}/checkpoint/topic"
+    if topic_writer:
+        run_to_end(start(topic_writer(posted, checkpoint).queryName("feed_to_topic"), trigger))
+    else:
+        writer = posted.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        run_to_end(start(writer.queryName("feed_to_topic"), trigger, f"{work}/post_topic"))
     return f"{work}/post_topic"
 
 
+def feed_to_index(spark: SparkSession, source: str | DataFrame, snapshot: DataFrame, work: str) -> UpsertTable:
+    """Publish tracked posts from feed lines to the post topic folder, and index what that topic holds.
+
+    Each half has its own checkpoint and can be restarted alone.  Of several
+    lines with one id the last in (file name, line number) wins, over the
+    snapshot's document too.  Records without a usable id are counted in
+    ``<work>/batch_counts`` and skipped.
+    """
+    topic = feed_to_topic(spark, source, work)
+    place = {"file_name": "file_name", "line_no": "line_no"}
+    base = snapshot.select("id", "value", F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("line_no"))
+    table = UpsertTable(f"{work}/index", ["id"], list(place), ["id", "value", *place], base=base)
+    posted = stream_table(spark, topic, "file_name STRING, line_no BIGINT, key STRING, value STRING")
+    writer = posted.writeStream.foreachBatch(IndexBatchWriter(table, f"{work}/batch_counts", coordinates=place))
+    run_to_end(start(writer.option("checkpointLocation", f"{work}/checkpoint/index").queryName("feed_index")))
+    return table
+
+
+def republish(spark: SparkSession, lost: DataFrame, topic: str) -> DataFrame:
+    """Append lost posts to a topic folder; those it already holds are not published again."""
+    schema = "id STRING, key STRING, value STRING, file_name STRING, line_no BIGINT"
+    held = read_output(spark, topic, schema).select("id")
+    lost.join(held, "id", "left_anti").write.mode("append").parquet(topic)
+    return read_output(spark, topic, schema)
+
+
 def topic_to_important(spark: SparkSession, topic: str, work: str, threshold: int = 10000) -> str:
     """Publish records of a topic folder whose author passes the follower filter."""
     prepare(spark)
@@ -411,15 +457,11 @@ class QuarantineWriter:
             tagged.unpersist()
 
 
-def quarantine_stream(spark: SparkSession, source: str, work: str, poll_records: int | None = None) -> str:
+def quarantine_stream(spark: SparkSession, source: str | DataFrame, work: str, poll_records: int | None = None) -> str:
     """Split a topic into valid records and a quarantine of rejects with their
     reason, batch by batch, counting rejects per batch."""
     prepare(spark)
-    if poll_records:
-        source = stage_chunks(spark.read.schema(RECORD_SCHEMA).parquet(source), f"{work}/staged", poll_records)
-        stream = stream_table(spark, source, RECORD_SCHEMA, max_files_per_trigger=1)
-    else:
-        stream = stream_table(spark, source, RECORD_SCHEMA)
+    stream = topic_stream(spark, source, work, poll_records)
     writer = stream.writeStream.foreachBatch(QuarantineWriter(work)).option("checkpointLocation", f"{work}/checkpoint")
     run_to_end(start(writer.queryName("quarantine")))
     return work

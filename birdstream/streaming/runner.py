@@ -39,6 +39,12 @@ def stage_chunks(records: DataFrame, folder: str, max_records: int, order: list[
     return folder
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to the new folder ``path`` and read them back, so later steps do not compute them again."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Batch read of a stream's Parquet output (an empty frame if nothing landed)."""
     if not exists(spark, path) and schema:

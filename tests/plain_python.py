@@ -824,3 +824,108 @@ def delete_lag(d):
         lag = (gone[i] - seen[i]) // timedelta(milliseconds=1)
         out.append((i, seen[i], gone[i], lag))
     return out
+
+
+def latest_posts(d):
+    """id -> (order, parsed value, row) of its greatest record."""
+    best = {}
+    for r in load(d, "tweet_log"):
+        o = obj(r["value"])
+        pid = post_id(o)
+        k = (r["timestamp"], r["partition"], r["offset"])
+        if pid is not None and (pid not in best or k > best[pid][0]):
+            best[pid] = (k, o, r)
+    return best
+
+
+def tags_of(o):
+    ent = o.get("entities")
+    tags = ent.get("hashtags") if isinstance(ent, dict) else None
+    found = [h["text"].lower() for h in tags if isinstance(h, dict) and is_str(h.get("text"))] if isinstance(tags, list) else []
+    return sorted(set(found) - {""})
+
+
+def hashtag_trends_hourly(d):
+    c = Counter((hour(k[0]), t) for k, o, _ in latest_posts(d).values() for t in tags_of(o))
+    return [(h, t, n, 1 + sum(m > n for (g, _), m in c.items() if g == h)) for (h, t), n in c.items()]
+
+
+def threads(parent):
+    """(id, root, depth) by walking up from every post."""
+    out = []
+    for start in parent:
+        at, seen = start, {start}
+        while parent[at] in parent:
+            at = parent[at]
+            if at in seen:
+                at = None
+                break
+            seen.add(at)
+        out.append((start, at, len(seen) - 1 if at is not None else None))
+    return out
+
+
+def conversation_threads(d):
+    named = {i: o.get("in_reply_to_status_id_str") for i, (_, o, _) in latest_posts(d).items()}
+    return threads({i: p if is_str(p) else None for i, p in named.items()})
+
+
+def purge_deleted_posts(d):
+    rows = [(r, obj(r["value"])) for r in load(d, "tweet_log")]
+    gone = {deleted(o) for _, o in rows} - {None}
+
+    def ids(o):
+        for part in (o, o.get("payload")):
+            for post in (part, part.get("retweeted_status")) if isinstance(part, dict) else ():
+                if isinstance(post, dict):
+                    yield post_id(post)
+
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    return [tuple(r[c] for c in cols) for r, o in rows if o is None or not gone & set(ids(o))]
+
+
+def republish_lost_posts(d):
+    sent = {post_id(obj(r["value"])) for r in load(d, "tweet_log")}
+    best = {}
+    for r in load(d, "feed_lines"):
+        line = clean_line(r["line"])
+        pid = post_id(obj(line))
+        k = (r["file_name"], r["line_no"])
+        if pid is not None and pid not in sent and (pid not in best or k > best[pid][0]):
+            best[pid] = (k, line)
+    return [(pid, None, v, *k) for pid, (k, v) in best.items()]
+
+
+def load_post_tables(d):
+    gone = {deleted(obj(r["value"])) for r in load(d, "tweet_log")}
+    string = lambda o, k: o[k] if isinstance(o, dict) and is_str(o.get(k)) else None
+    out = []
+    for i, (_, o, _) in latest_posts(d).items():
+        if i in gone:
+            continue
+        full, ms = string(o.get("extended_tweet"), "full_text"), readable(o.get("timestamp_ms"))
+        at = datetime(1970, 1, 1) + timedelta(milliseconds=ms) if ms is not None else None
+        out.append((i, string(o.get("user"), "id_str"), user_followers(o), full if full is not None else string(o, "text"),
+                    string(o, "lang"), at, string(o.get("retweeted_status"), "id_str"), tags_of(o)))
+    return out
+
+
+def important_word_counts(d):
+    c = Counter()
+    for r in load(d, "tweet_log"):
+        o = obj(r["value"])
+        if followers(o) > 10000 and text_of(o) is not None:
+            c.update(ascii_words(text_of(o)))
+    return list(c.items())
+
+
+def feed_to_index(d):
+    best = {r["id"]: (("", 0), r["value"]) for r in load(d, "tweet_index")}
+    for r in load(d, "feed_lines"):
+        line = clean_line(r["line"])
+        o = obj(line)
+        t, k = text_of(o), (r["file_name"], r["line_no"])
+        if t is not None and {"kafka", "bitcoin"} & set(term_tokens(t)) and post_id(o) is not None:
+            if post_id(o) not in best or k > best[post_id(o)][0]:
+                best[post_id(o)] = (k, line)
+    return [(i, v) for i, (_, v) in best.items()]

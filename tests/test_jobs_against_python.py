@@ -37,6 +37,7 @@ CASES = {
     "rate_limit_losses": (P.rate_limit_losses, None),
     "retweet_sources": (P.retweet_sources, None),
     "hashtag_counts": (P.hashtag_counts, None),
+    "hashtag_trends_hourly": (P.hashtag_trends_hourly, None),
     "tweet_word_counts": (P.tweet_word_counts, None),
     "latest_tweet_versions": (P.latest_tweet_versions, None),
     "index_apply_deletes": (P.index_apply_deletes, None),

@@ -31,7 +31,8 @@ def test_no_python_in_batch_jobs(spark, name):
 @pytest.mark.parametrize("name", ["latest_tweet_versions", "author_activity", "threshold_crossings",
                                   "author_burst_sessions", "bad_record_quarantine", "tweet_word_counts",
                                   "redelivery_report", "important_tweets", "follower_counts", "daily_post_stats",
-                                  "late_record_report", "feed_file_audit"])
+                                  "late_record_report", "feed_file_audit", "index_apply_deletes",
+                                  "term_hourly_counts", "hashtag_trends_hourly"])
 def test_one_parse_per_record(spark, name):
     """Each record is parsed by one generator, shared by every branch of the plan.
 
@@ -47,6 +48,26 @@ def test_one_parse_per_record(spark, name):
     assert text.count("FileScan") - text.count("ReusedExchange") <= 1 + parses, name
 
 
+@pytest.mark.parametrize("name, shuffles", [("threshold_crossings", 1), ("late_record_report", 2)])
+def test_records_are_not_shuffled_again_for_the_summary(spark, name, shuffles):
+    """Beside the shuffles of the records, only slice summaries move (broadcasts off)."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(batch, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    assert len(moved) <= shuffles + (1 if name == "threshold_crossings" else 2), text
+
+
+def test_time_replay_only_filters_the_scan(spark):
+    plan = plan_text(batch.topic_replay_time(spark, data_dir("sf0.01")))
+    assert "Exchange" not in plan
+    assert "GreaterThanOrEqual(offset" in plan
+
+
 def _direct_log(spark):
     prepare(spark)
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir("sf0.001"), "tweet_log"))

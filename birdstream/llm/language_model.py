@@ -3,10 +3,10 @@
 The counts of words and word pairs are rounded down to powers of two.  An
 n-gram of level L is put into the filter L times, as (n-gram, 1) to
 (n-gram, L); probing it level by level until the first miss gives the level
-back.  The filter has a fixed size, so it can be sent to every worker whatever
-the size of the corpus: where the n-grams would overfill it, the levels of the
-rarest word pairs are left out.  A text's probability mixes pair counts with
-word counts.
+back.  The filter has a largest size, so it can be sent to every worker whatever
+the size of the corpus: it holds the common n-grams, and those it has no room
+for are looked up by a join with all counts.  A text's probability mixes pair
+counts with word counts.
 
 Beside it, each text gets its exact probability under the smoothed word counts
 alone.  Common words are looked up in a table of limited size; the others go
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birdstream.llm.common import stored
@@ -32,6 +32,8 @@ START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 SEGMENT_BITS = 20
 PROBES = 3
 BITS_PER_ENTRY = 8
+TEXT_START = -1
+LEFT_OUT = "array<struct<at:int,part:string,size:tinyint,gram:bigint,pair:tinyint,word:tinyint,before:tinyint>>"
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -89,16 +91,23 @@ def _segment(segments: int):
     return build
 
 
+def level_of(n: Column) -> Column:
+    """The level of a count: 1 for one, and one more for each power of two."""
+    return (F.floor(F.log2(n)) + 1).cast("tinyint")
+
+
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """The filter's bytes, and how many segments they make up."""
+    """The filter's bytes, how many segments they make up, and the lowest level it holds of words and of pairs."""
 
     bits: np.ndarray
     segments: int
+    least_word: int
+    least_pair: int
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate count of each n-gram: 0, 1, or the middle of its power of two."""
-        levels, alive, level = np.zeros(len(grams)), np.arange(len(grams)), 1
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Level of each n-gram, 0 for those not found."""
+        levels, alive, level = np.zeros(len(grams), np.int8), np.arange(len(grams)), 1
         while len(alive):
             hit = np.ones(len(alive), dtype=bool)
             for at in _positions(grams[alive], level, self.segments):
@@ -106,30 +115,32 @@ class FrequencyFilter:
             alive = alive[hit]
             levels[alive] = level
             level += 1
-        return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+        return levels
 
 
 def build_filter(counts: DataFrame, max_bits: int = 1 << 28) -> FrequencyFilter:
     """Put n-gram counts (``size``, ``gram``, ``n``) into a filter of at most ``max_bits`` bits.
 
-    Rare n-grams go first where room is short: all pairs below one power of
-    two, the same for the whole corpus.  The driver receives one count for each
-    size and level, and the filter itself.
+    Where room is short, n-grams below one power of two stay out, the same for
+    the whole corpus; words keep half of the room at least.  The driver
+    receives one count for each size and level, and the filter itself.
     """
-    level = (F.floor(F.log2("n")) + 1).cast("int")
-    levelled = counts.select("size", "gram", level.alias("level"))
+    levelled = counts.select("size", "gram", level_of(F.col("n")).alias("level"))
     histogram = {(r["size"], r["level"]): r["count"] for r in levelled.groupBy("size", "level").count().collect()}
-    entries = lambda least: sum(n * lv for (size, lv), n in histogram.items() if lv >= least or size == 1 and least < 32)
-    least = next(lv for lv in range(1, 65) if entries(lv) * BITS_PER_ENTRY <= max_bits or lv == 64)
-    segments = max(1, min(max_bits, entries(least) * BITS_PER_ENTRY) >> SEGMENT_BITS)
-    kept = levelled.where((F.col("level") >= least) | (F.col("size") == 1) & F.lit(least < 32))
+    entries = lambda size, least: sum(n * lv for (of, lv), n in histogram.items() if of == size and lv >= least)
+    lowest = lambda size, room: next(lv for lv in range(1, 66) if entries(size, lv) <= room)
+    room = max_bits // BITS_PER_ENTRY
+    least_word = lowest(1, max(room // 2, room - entries(2, 1)))
+    least_pair = lowest(2, room - entries(1, least_word))
+    segments = max(1, (entries(1, least_word) + entries(2, least_pair)) * BITS_PER_ENTRY >> SEGMENT_BITS)
+    kept = levelled.where(F.col("level") >= F.when(F.col("size") == 1, least_word).otherwise(least_pair))
     in_segment = F.pmod(F.pmod("gram", F.lit(segments)) + F.lit((1 << 64) % segments) * (F.col("gram") < 0).cast("int"), F.lit(segments))
     built = kept.groupBy(in_segment.alias("part")).applyInArrow(_segment(segments), "segment int, bits binary")
     size = 1 << SEGMENT_BITS - 3
     bits = np.zeros(segments * size, dtype=np.uint8)
     for row in built.toLocalIterator():
         bits[row["segment"] * size:(row["segment"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return FrequencyFilter(bits, segments)
+    return FrequencyFilter(bits, segments, least_word, least_pair)
 
 
 @dataclass(frozen=True)
@@ -143,6 +154,20 @@ class Totals:
     def log_total(self) -> float:
         return float(np.log10(self.tokens + 0.5 * (self.distinct + 1)))
 
+    def chance(self, pair, word, before, prior: float, larger=np.maximum):
+        """Probability of a word after another, from the counts of the pair and of both; arrays or columns."""
+        alone = (word + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
+        return (pair + prior * alone) / (larger(before, pair) + prior)
+
+    def count(self, levels: np.ndarray) -> np.ndarray:
+        """Approximate count for each level: 0, 1, or the middle of its power of two."""
+        return np.where(levels == TEXT_START, self.texts, np.where(levels > 1, 1.5 * 2.0 ** (levels - 1.0), levels))
+
+    def count_column(self, level: Column) -> Column:
+        """:meth:`count` of a column."""
+        return F.when(level == TEXT_START, float(self.texts)).when(level > 1, 1.5 * F.pow(F.lit(2.0), level - 1)).otherwise(
+            level.cast("double"))
+
 
 def _common_words(words: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Keys and counts of the words from the lowest power of two that leaves at most ``max_words``; that power."""
@@ -155,6 +180,46 @@ def _common_words(words: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndar
     return keys[order], n[order], least
 
 
+def _left_out(grams: FrequencyFilter, levels: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Which words, words before and pairs the filter may have had no room for.
+
+    The levels of all n-grams below the lowest level held become 0.  A pair
+    with a word that never occurs cannot occur either.
+    """
+    word, previous, pair = levels["word"], levels["before"], levels["pair"]
+    below = lambda found, least: (found < least) & (found != TEXT_START) & (least > 1)
+    left = {"word": below(word, grams.least_word), "before": below(previous, grams.least_word), "pair": below(pair, grams.least_pair)}
+    for part, where in left.items():
+        levels[part][where] = 0
+    left["pair"] &= ((word != 0) | left["word"]) & ((previous != 0) | left["before"])
+    return left
+
+
+def _lookups(left: dict[str, np.ndarray], grams: dict[str, np.ndarray], levels: dict[str, np.ndarray], ends: np.ndarray) -> pa.Array:
+    """For each text the n-grams to look up, with their token and what is known of it."""
+    part = np.concatenate([np.full(np.count_nonzero(where), k) for k, where in enumerate(left.values())])
+    at = np.concatenate([np.flatnonzero(where) for where in left.values()])
+    gram = np.concatenate([grams[name][where] for name, where in left.items()])
+    order = np.argsort(at, kind="stable")
+    part, at, gram = part[order], at[order], gram[order]
+    found = pa.StructArray.from_arrays([
+        pa.array(at.astype(np.int32)), pa.array(list(left)).take(pa.array(part)), pa.array(np.where(part == 2, 2, 1).astype(np.int8)),
+        pa.array(signed(gram)), *(pa.array(levels[name][at]) for name in ("pair", "word", "before")),
+    ], ["at", "part", "size", "gram", "pair", "word", "before"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.append(0, ends + 1)).astype(np.int32)), found)
+
+
+def _scores_left_out(scored: DataFrame, counts: DataFrame, totals: Totals, prior: float) -> DataFrame:
+    """For each ``row`` the score of the tokens whose n-grams had to be looked up in ``counts``."""
+    asked = scored.select("row", F.inline("left_out"))
+    found = asked.join(counts.select("size", "gram", level_of(F.col("n")).alias("level")), ["size", "gram"], "left")
+    known = lambda name: totals.count_column(F.col(name))
+    level = lambda name: F.max(F.when(F.col("part") == name, F.coalesce("level", F.lit(0).cast("tinyint"))).otherwise(F.col(name))).alias(name)
+    tokens = found.repartition("row").groupBy("row", "at").agg(level("pair"), level("word"), level("before"))
+    chance = totals.chance(known("pair"), known("word"), known("before"), prior, F.greatest)
+    return tokens.groupBy("row").agg(F.sum(F.log10(F.least(chance, F.lit(1.0)))).alias("score_left_out"))
+
+
 def _scorer(shared, totals: Totals, prior: float):
     """Score texts with the broadcast filter and table of common words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +236,15 @@ def _scorer(shared, totals: Totals, prior: float):
             exact = np.where(is_common, common_n[at] if len(common) else 0, 0)
             known = np.where(is_common, np.log10(exact + 0.5), 0.0)
             rare = np.flatnonzero(~is_common[code])
-            n_before = np.append(grams.counts(distinct), totals.texts)
+            level = np.append(grams.levels(distinct), np.int8(TEXT_START))
             before = np.concatenate([[0], code[:-1]])
             before[starts] = len(distinct)
-            pairs = grams.counts(pair_keys(contexts(keys, ends), keys))
-            alone = (n_before[code] + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1))
-            chance = (pairs + prior * alone) / (np.maximum(n_before[before], pairs) + prior)
+            previous = contexts(keys, ends)
+            asked = {"word": keys, "before": previous, "pair": pair_keys(previous, keys)}
+            levels = {"word": level[code], "before": level[before], "pair": grams.levels(asked["pair"])}
+            left = _left_out(grams, levels)
+            chance = totals.chance(*(totals.count(levels[name]) for name in ("pair", "word", "before")), prior)
+            chance[left["word"] | left["before"] | left["pair"]] = 1.0
             text = np.searchsorted(ends, rare)
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + np.arange(len(ends))), batch.column("doc_id"), pa.array(ends - starts + 1),
@@ -184,7 +252,8 @@ def _scorer(shared, totals: Totals, prior: float):
                 pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1.0)), starts)),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(ends) + 1)).astype(np.int32)),
                                          pa.array(signed(keys[rare]))),
-            ], ["row", "doc_id", "n_tokens", "n_known", "known", "score", "rare"])
+                _lookups(left, asked, levels, ends),
+            ], ["row", "doc_id", "n_tokens", "n_known", "known", "score", "rare", "left_out"])
             row += len(ends)
 
     return score
@@ -207,18 +276,21 @@ def score_texts(documents: DataFrame, training: DataFrame, max_bits: int = 1 <<
     seen = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("gram") == int(END), F.col("n")))).first()
     totals = Totals(*(int(v or 0) for v in seen))
     common, common_n, _ = _common_words(words, max_common)
-    shared = documents.sparkSession.sparkContext.broadcast((build_filter(counts, max_bits), common, common_n))
+    grams = build_filter(counts, max_bits)
+    shared = documents.sparkSession.sparkContext.broadcast((grams, common, common_n))
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = stored(documents.select("doc_id", "text").mapInArrow(
         _scorer(shared, totals, prior), f"row long, doc_id {kind}, n_tokens long, n_known long, known double, score double, "
-        "rare array<long>"), "text-scores")
+        f"rare array<long>, left_out {LEFT_OUT}"), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("gram")).groupBy("gram", "row").agg(F.count("*").alias("times"))
     looked_up = rare.join(words.select("gram", "n"), "gram", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
-    joined = scored.drop("rare").join(looked_up, "row", "left")
+    joined = scored.drop("rare", "left_out").join(looked_up, "row", "left").withColumn("score_left_out", F.lit(0.0))
+    if max(grams.least_word, grams.least_pair) > 1:
+        joined = joined.drop("score_left_out").join(_scores_left_out(scored, counts, totals, prior), "row", "left")
     return joined.select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("known") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * totals.log_total()).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("score_left_out", F.lit(0.0))).alias("score"))

@@ -164,6 +164,13 @@ def test_language_model_base_is_exact(odd_documents, no_documents, max_common):
     assert language_model.score_texts(no_documents, no_documents).count() == 0
 
 
+@pytest.mark.parametrize("max_bits", [1 << 10, 1 << 8, 8])
+def test_language_model_counts_what_the_filter_has_no_room_for(odd_documents, max_bits):
+    training = odd_documents.where("doc_id < 9")
+    scores = lambda bits: sorted(round(r["score"], 6) for r in language_model.score_texts(odd_documents, training, bits).collect())
+    assert scores(max_bits) == scores(1 << 28)
+
+
 def plain_fingerprint(text):
     w = [x.encode() for x in words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))]
     hashes = [xxhash.xxh64_intdigest(b" ".join(w[i:i + 4]), 42) for i in range(max(1, len(w) - 3))] if w else []

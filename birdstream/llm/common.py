@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from birdstream.session import run_dir
 
 HASH_SPACE = 1 << 40
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,14 +18,21 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to a new folder that every executor reaches, and read it back.
 
     The result no longer depends on the steps before it, so it is computed
-    once however often it is read, and survives the loss of executors.
+    once however often it is read, and survives the loss of executors.  With
+    ``free_shuffles`` Spark gives the disk space of the write's shuffles back
+    at its end, not when their last reference is collected.
     """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, job), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

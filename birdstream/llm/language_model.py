@@ -33,7 +33,8 @@ SEGMENT_BITS = 20
 PROBES = 3
 BITS_PER_ENTRY = 8
 TEXT_START = -1
-LEFT_OUT = "array<struct<at:int,part:string,size:tinyint,gram:bigint,pair:tinyint,word:tinyint,before:tinyint>>"
+PARTS = ("word", "before", "pair")
+LEFT_OUT = "array<struct<token:int,part:tinyint,gram:bigint,word:tinyint,before:tinyint,pair:tinyint>>"
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -196,28 +197,33 @@ def _left_out(grams: FrequencyFilter, levels: dict[str, np.ndarray]) -> dict[str
 
 
 def _lookups(left: dict[str, np.ndarray], grams: dict[str, np.ndarray], levels: dict[str, np.ndarray], ends: np.ndarray) -> pa.Array:
-    """For each text the n-grams to look up, with their token and what is known of it."""
-    part = np.concatenate([np.full(np.count_nonzero(where), k) for k, where in enumerate(left.values())])
-    at = np.concatenate([np.flatnonzero(where) for where in left.values()])
-    gram = np.concatenate([grams[name][where] for name, where in left.items()])
+    """For each text the n-grams to look up, with the levels known of their token.
+
+    ``token`` tells apart the tokens that need several lookups; it is -1 for all others.
+    """
+    part = np.concatenate([np.full(np.count_nonzero(left[name]), k, np.int8) for k, name in enumerate(PARTS)])
+    at = np.concatenate([np.flatnonzero(left[name]) for name in PARTS])
+    gram = np.concatenate([grams[name][left[name]] for name in PARTS])
     order = np.argsort(at, kind="stable")
-    part, at, gram = part[order], at[order], gram[order]
+    at = at[order]
+    several = sum(left[name].astype(np.int8) for name in PARTS)[at] > 1
     found = pa.StructArray.from_arrays([
-        pa.array(at.astype(np.int32)), pa.array(list(left)).take(pa.array(part)), pa.array(np.where(part == 2, 2, 1).astype(np.int8)),
-        pa.array(signed(gram)), *(pa.array(levels[name][at]) for name in ("pair", "word", "before")),
-    ], ["at", "part", "size", "gram", "pair", "word", "before"])
+        pa.array(np.where(several, at, -1).astype(np.int32)), pa.array(part[order]), pa.array(signed(gram[order])),
+        *(pa.array(levels[name][at]) for name in PARTS)], ["token", "part", "gram", *PARTS])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.append(0, ends + 1)).astype(np.int32)), found)
 
 
 def _scores_left_out(scored: DataFrame, counts: DataFrame, totals: Totals, prior: float) -> DataFrame:
     """For each ``row`` the score of the tokens whose n-grams had to be looked up in ``counts``."""
-    asked = scored.select("row", F.inline("left_out"))
+    size = F.when(F.col("part") == PARTS.index("pair"), 2).otherwise(1).cast("tinyint")
+    asked = scored.select("row", F.inline("left_out")).withColumn("size", size)
     found = asked.join(counts.select("size", "gram", level_of(F.col("n")).alias("level")), ["size", "gram"], "left")
-    known = lambda name: totals.count_column(F.col(name))
-    level = lambda name: F.max(F.when(F.col("part") == name, F.coalesce("level", F.lit(0).cast("tinyint"))).otherwise(F.col(name))).alias(name)
-    tokens = found.repartition("row").groupBy("row", "at").agg(level("pair"), level("word"), level("before"))
-    chance = totals.chance(known("pair"), known("word"), known("before"), prior, F.greatest)
-    return tokens.groupBy("row").agg(F.sum(F.log10(F.least(chance, F.lit(1.0)))).alias("score_left_out"))
+    known = found.select("row", "token", *[F.when(F.col("part") == k, F.coalesce("level", F.lit(0).cast("tinyint"))).otherwise(
+        F.col(name)).alias(name) for k, name in enumerate(PARTS)])
+    chance = totals.chance(*(totals.count_column(F.col(name)) for name in ("pair", "word", "before")), prior, F.greatest)
+    score, alone = F.log10(F.least(chance, F.lit(1.0))), F.col("token") < 0
+    tokens = known.groupBy("row", "token").agg(F.sum(F.when(alone, score)).alias("score"), *[F.max(name).alias(name) for name in PARTS])
+    return tokens.groupBy("row").agg(F.sum(F.when(alone, F.col("score")).otherwise(score)).alias("score_left_out"))
 
 
 def _scorer(shared, totals: Totals, prior: float):
@@ -271,7 +277,7 @@ def score_texts(documents: DataFrame, training: DataFrame, max_bits: int = 1 <<
     repeated rows are scored each; without training texts all tokens are unknown.
     """
     counts = stored(training.select("text").mapInArrow(count_ngrams, "size byte, gram long, n long").groupBy(
-        "size", "gram").agg(F.sum("n").alias("n")).where("size = 1 or n > 1"), "ngram-counts")
+        "size", "gram").agg(F.sum("n").alias("n")), "ngram-counts", free_shuffles=True)
     words = counts.where("size = 1")
     seen = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("gram") == int(END), F.col("n")))).first()
     totals = Totals(*(int(v or 0) for v in seen))

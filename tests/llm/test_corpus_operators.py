@@ -171,6 +171,13 @@ def test_language_model_counts_what_the_filter_has_no_room_for(odd_documents, ma
     assert scores(max_bits) == scores(1 << 28)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    texts = lambda *rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    training = texts("red kite", "grey heron")
+    seen, unseen = (r["score"] for r in language_model.score_texts(texts("red kite", "red heron"), training).orderBy("doc_id").collect())
+    assert seen > unseen + 0.1
+
+
 def plain_fingerprint(text):
     w = [x.encode() for x in words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))]
     hashes = [xxhash.xxh64_intdigest(b" ".join(w[i:i + 4]), 42) for i in range(max(1, len(w) - 3))] if w else []

@@ -241,26 +241,16 @@ def lookup_counts(spark: SparkSession, checkpoint: str, words: list[str]) -> Dat
 
 # --- redelivery ------------------------------------------------------------------
 
-def dedup_redelivery(spark: SparkSession, source: str | DataFrame, work: str, horizon: str = "40 days",
-                     poll_records: int | None = None) -> DataFrame:
+def dedup_redelivery(spark: SparkSession, source: str | DataFrame, work: str, poll_records: int | None = None) -> DataFrame:
     """Keep, per identity (key, value, timestamp), the copy lowest in (partition, offset).
 
-    The stream aggregates per identity (value compared by its SHA-256) with a
-    watermark of ``horizon`` on ``timestamp``, so state older than the horizon
-    is dropped.  Each batch emits the identities whose lowest copy changed and
-    the sink keeps the lowest copy per identity, so copies may arrive in any
-    order.  Returns the deduplicated records.
+    Each batch appends its lowest copy of every identity to a table, whose
+    readers take the lowest of all batches.  No state is held between batches,
+    so copies may arrive in any order and however late.  Returns the
+    deduplicated records.
     """
     prepare(spark)
-    _use_rocksdb(spark)
     stream = topic_stream(spark, source, work, poll_records, ["partition", "offset"])
-    identity = [F.col("key"), F.col("timestamp"), F.sha2(F.col("value"), 256).alias("_value_sha")]
-    firsts = (
-        stream.withWatermark("timestamp", horizon)
-        .groupBy(*identity)
-        .agg(F.min_by(F.struct(*RECORD_COLUMNS), F.struct("partition", "offset")).alias("r"))
-        .select("r.*")
-    )
     table = UpsertTable(f"{work}/kept", ["key", "timestamp", "value"], ["_neg_partition", "_neg_offset"],
                         [*RECORD_COLUMNS, "_neg_partition", "_neg_offset"],
                         schema=f"{RECORD_SCHEMA}, _neg_partition INT, _neg_offset BIGINT")
@@ -269,7 +259,7 @@ def dedup_redelivery(spark: SparkSession, source: str | DataFrame, work: str, ho
         batch = batch.withColumn("_neg_partition", -F.col("partition")).withColumn("_neg_offset", -F.col("offset"))
         table.write_batch(batch, batch_id)
 
-    writer = firsts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
+    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
     run_to_end(start(writer.queryName("dedup_redelivery")))
     return table.read(spark).select(*RECORD_COLUMNS)
 

@@ -105,6 +105,17 @@ def test_dedup_is_idempotent(spark):
     assert_same_rows(rows_of(twice, RECORD_COLUMNS), rows_of(spark.read.parquet(f"{work}/once"), RECORD_COLUMNS), "dedup")
 
 
+def test_dedup_keeps_records_that_arrive_late(spark):
+    # Made up for the test: one record, and two copies of another that is a year older and comes in later files.
+    work = run_dir(spark, "test_dedup_late")
+    record = spark.read.parquet(table_path(data_dir("sf0.001"), "tweet_log")).select(*RECORD_COLUMNS).limit(1).cache()
+    older = record.withColumn("timestamp", F.col("timestamp") - F.expr("INTERVAL 365 DAYS"))
+    for rows in (record, older.withColumn("offset", F.col("offset") + 5), older):
+        rows.write.mode("append").parquet(f"{work}/log")
+        kept = jobs.dedup_redelivery(spark, f"{work}/log", f"{work}/job")
+    assert_same_rows(rows_of(kept, RECORD_COLUMNS), rows_of(record.union(older), RECORD_COLUMNS), "late records")
+
+
 def test_fan_out_readers_see_everything(spark):
     d = data_dir("sf0.001")
     rows = streams.fan_out_readers(spark, d).groupBy("reader").count().collect()

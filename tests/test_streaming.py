@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 import plain_python as P
 from birdstream.plans import batch, streams
 from birdstream.session import finished_writes, run_dir
-from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, table_path
+from birdstream.sources.archive import FEED_LINES_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, table_path
+from birdstream.sources.feed import land_in_parts, read_landed_lines
 from birdstream.streaming import jobs
 from birdstream.streaming.runner import read_attempts
 from compare import assert_same_rows, rows_of
@@ -116,6 +117,14 @@ def test_dedup_keeps_records_that_arrive_late(spark):
     assert_same_rows(rows_of(kept, RECORD_COLUMNS), rows_of(record.union(older), RECORD_COLUMNS), "late records")
 
 
+def test_large_feed_files_land_in_parts(spark):
+    # Made up for the test: odd names, blank lines and carriage returns.
+    rows = [(name, n, line) for name in ("a b+c/d%2F=é.jsonl", "plain") for n, line in enumerate(["x\r", "", "y", " ", "z", "", ""], 1)]
+    root = land_in_parts(spark.createDataFrame(rows, FEED_LINES_SCHEMA), run_dir(spark, "test_parts"), max_lines=2)
+    assert spark.read.text(root, wholetext=True).count() == 8
+    assert_same_rows(rows_of(read_landed_lines(spark, root)), rows, "landed parts")
+
+
 def test_fan_out_readers_see_everything(spark):
     d = data_dir("sf0.001")
     rows = streams.fan_out_readers(spark, d).groupBy("reader").count().collect()

@@ -60,6 +60,17 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[spans_of(text, kind, k, *form) for k, (kind, *form) in enumerate(FORMS)]))
 
 
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of ``spans`` (sorted by start); all other characters keep their positions."""
+    before = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(let(
+        running(F.transform(spans, lambda s: s["end"]), lambda x, y: F.greatest(x, y)), lambda ends: F.concat(
+            F.array_join(F.transform(spans, lambda s, i: F.concat(
+                F.substring(text, before(ends, i) + 1, F.greatest(s["start"] - before(ends, i), F.lit(0))),
+                F.repeat(F.lit(" "), F.get(ends, i) - F.greatest(s["start"], before(ends, i))))), ""),
+            F.substring(text, F.get(ends, F.size(ends) - 1) + 1, F.length(text)))))
+
+
 @dataclass(frozen=True)
 class RandomnessModel:
     """Log-likelihood ratio, random over ordinary, for each pair of neighbouring ASCII characters."""
@@ -118,16 +129,16 @@ def with_secret_spans(documents: DataFrame, model: RandomnessModel, least: int =
                       min_ratio: float = 15.0) -> DataFrame:
     """Add ``base_spans`` (known forms) and ``secret_spans`` (these and random strings) to documents.
 
-    A random string is a token of ``least`` characters or more, outside the
-    known forms, whose log-likelihood ratio reaches ``min_ratio``.  Null and
+    A random string is a token of ``least`` characters or more, or what the
+    known forms leave of one, whose log-likelihood ratio reaches ``min_ratio``.  Null and
     empty texts have no spans; all rows and columns are kept as they are.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     known = documents.withColumn("base_spans", base_spans(text))
     value = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    new = F.filter(spans_of(text, "random", len(FORMS), TOKEN + f"{{{least},}}", 0, least), lambda s: ~F.exists(
-        "base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (model.ratio(value(s)) >= min_ratio))
-    return known.withColumn("secret_spans", F.sort_array(F.concat("base_spans", new)))
+    known = known.withColumn("_rest", blanked(text, F.col("base_spans")))
+    new = F.filter(spans_of(F.col("_rest"), "random", len(FORMS), TOKEN + f"{{{least},}}", 0, least), lambda s: model.ratio(value(s)) >= min_ratio)
+    return known.withColumn("secret_spans", F.sort_array(F.concat("base_spans", new))).drop("_rest")
 
 
 def listed(spans: Column) -> Column:

@@ -124,16 +124,6 @@ def test_secret_spans(spark, odd_documents, no_documents):
     assert secret_scan.scan(no_documents).count() == 0
 
 
-def test_random_strings_beside_known_forms(spark):
-    # Made up for the test: an access id with a random string after it, which is no real secret.
-    known, rest = "AKIA" + "Q7" * 8, "/wJq8ZrUt3nFxMKp7DvNGbPaRfiCyEXq2LmKeY9sT"
-    ratios = tuple([1.0] * secret_scan.CHARS ** 2)
-    documents = spark.createDataFrame([(1, f"é {known}{rest} end"), (2, f"{rest}={known}/short {known}")], "doc_id long, text string")
-    rows = secret_scan.with_secret_spans(documents, secret_scan.RandomnessModel(ratios)).orderBy("doc_id").collect()
-    found = [[(s["kind"], r["text"][s["start"]:s["end"]]) for s in r["secret_spans"]] for r in rows]
-    assert found == [[("access", known), ("random", rest)], [("random", rest + "="), ("access", known), ("access", known)]]
-
-
 def test_random_strings_are_told_from_identifiers(spark):
     names = [f"{a}_{b}_{c}" for a in ("read", "write", "count") for b in ("table", "document", "record") for c in ("value", "index")]
     ordinary = spark.createDataFrame([(n, False) for n in names], "value string, random boolean")

@@ -87,17 +87,21 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     finished, links = _reach(messages)
     answered = links[0].select(F.col("up").alias("node")).distinct() if links else finished.select("node").limit(0)
-    leaves = finished.join(answered, "node", "left_anti").select("root", F.col("node").alias("leaf"), (F.col("total") / F.col("n")).alias("branch_score"))
+    leaves = finished.join(answered, "node", "left_anti").select("root", F.col("node").alias("leaf"), (F.col("total") / F.col("n")).alias("branch_score"), "n")
     if branches is not None:
         rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("branch_score"), "leaf"))
         leaves = leaves.withColumn("rank", rank).where(F.col("rank") <= branches).drop("rank")
-    ways = leaves.withColumn("above", F.lit(0)).withColumn("message_id", F.col("leaf"))
-    for k, link in enumerate(links):
+    leaves = stored(leaves.withColumn("above", F.lit(0)).withColumn("message_id", F.col("leaf")), "reply-leaves")
+    ways = leaves.limit(0)
+    for k, link in reversed(list(enumerate(links))):
+        # A way joins in at the longest step it can take, so rounds carry few rows but the last ones.
+        ways = ways.union(leaves.where((F.col("n") > 1 << k) & (F.col("n") <= 2 << k)))
         step = link.select(F.col("node").alias("message_id"), "up")
         both = F.array(F.struct(F.col("above"), F.col("message_id")),
                        F.struct((F.col("above") + (1 << k)).alias("above"), F.col("up").alias("message_id")))
         ways = ways.join(step, "message_id", "left").select(
-            "root", "leaf", "branch_score", F.inline(F.filter(both, lambda m: m["message_id"].isNotNull())))
+            "root", "leaf", "branch_score", "n", F.inline(F.filter(both, lambda m: m["message_id"].isNotNull())))
+    ways = ways.union(leaves.where("n = 1")).drop("n")
     return ways
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from birdstream.llm.segments import Encoder, cut
-from birdstream.llm.words import pieces
+from birdstream.llm.words import Words, pieces
 from birdstream.session import run_dir
 
 CHECKPOINT = 256
@@ -64,6 +64,14 @@ class PartEncoder:
         return [found[p] if p in found else self.ids(p).tobytes() for p in parts]
 
 
+def parts_of(texts: pa.Array) -> Words:
+    """Texts cut before single spaces and line feeds between characters that are no white space.
+
+    The split patterns of byte-level BPE tokenizers always break there.
+    """
+    return cut(texts, " \n", f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$", re.compile(r"(?<=\S)(?=[ \n]\S)"))
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
     """One encoder for each worker, so later tasks find what earlier ones encoded."""
@@ -78,15 +86,13 @@ def id_type(tokenizer: str) -> str:
 def tokenized(documents: DataFrame, tokenizer: str, end_id: int, kind_of_id: str = "<u4") -> DataFrame:
     """``doc_id`` and ``ids`` (bytes of type ``kind_of_id``) of every text, with ``end_id`` after each.
 
-    ``tokenizer`` is a byte-level BPE file of the tokenizers library.  Its
-    split pattern always breaks before a single space or line feed between two
-    characters that are no white space, so texts are encoded in these parts.
+    ``tokenizer`` is a byte-level BPE file of the tokenizers library.  Texts are
+    encoded in parts, see :func:`parts_of`.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in pieces(batches, max_bytes=4 << 20):
-            ids, offsets = encoder.ids(cut(batch.column("text"), " \n", f"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]$",
-                                           re.compile(r"(?<=\S)(?=[ \n]\S)")))
+            ids, offsets = encoder.ids(parts_of(batch.column("text")))
             ids = np.insert(ids.astype(kind_of_id), offsets[1:], end_id)
             ends = ids.itemsize * (offsets + np.arange(len(offsets)))
             values = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(ids)])

@@ -156,7 +156,7 @@ class Aligner:
         """``n_a``, ``n_b``, ``groups`` and ``links`` of every text; zeros and null where tokens do not spell it."""
         spaced = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""))
         words = parts_of(spaced)
-        parts = words.vocabulary.to_pylist()
+        parts = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         missing = [p for p in parts if p not in self.known]
         if len(self.known) + len(missing) > self.max_parts:
             self.known, missing = {}, parts

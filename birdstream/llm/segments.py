@@ -50,7 +50,7 @@ class Encoder:
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offsets at which each text's begin."""
-        parts = words.vocabulary.to_pylist()
+        parts = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         missing = [p for p in parts if p not in self.known]
         if len(self.known) + len(missing) > self.max_parts:
             self.known, missing = {}, parts

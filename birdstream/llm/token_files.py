@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -51,17 +52,22 @@ class PartEncoder:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
 
-    def __call__(self, parts: list[str], together: int = 500) -> list[bytes]:
-        joinable = [p for p in parts if self.JOINABLE.fullmatch(p) and not any(s in p for s in self.special)]
-        found = {}
-        for k in range(0, len(joinable), together):
-            group = joinable[k:k + together]
-            ids = self.ids("".join(group))
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in group])) + 1
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(group, (4 * ends).tolist()):
-                found[part], start = raw[start:end], end
-        return [found[p] if p in found else self.ids(p).tobytes() for p in parts]
+    def __call__(self, parts: list[str], together: int = 200) -> list[bytes]:
+        joinable = [self.JOINABLE.fullmatch(p) is not None for p in parts]
+        joined = list(compress(parts, joinable))
+        lengths = np.fromiter(map(len, map(str.encode, joined)), np.int64, len(joined))
+        found: list[bytes] = []
+        for k in range(0, len(joined), together):
+            text = "".join(joined[k:k + together])
+            if any(s in text for s in self.special):
+                found.extend(self.ids(p).tobytes() for p in joined[k:k + together])
+                continue
+            ids = self.ids(text)
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths[k:k + together])) + 1
+            raw, ends = ids.tobytes(), (4 * ends).tolist()
+            found.extend(map(raw.__getitem__, map(slice, [0, *ends], ends)))
+        following = iter(found)
+        return [next(following) if ok else self.ids(p).tobytes() for p, ok in zip(parts, joinable)]
 
 
 def parts_of(texts: pa.Array) -> Words:

@@ -181,17 +181,21 @@ def _common_words(words: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndar
     return keys[order], n[order], least
 
 
-def _left_out(grams: FrequencyFilter, levels: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _left_out(grams: FrequencyFilter, levels: dict[str, np.ndarray], learnt: np.ndarray) -> dict[str, np.ndarray]:
     """Which words, words before and pairs the filter may have had no room for.
 
-    The levels of all n-grams below the lowest level held become 0.  A pair
-    with a word that never occurs cannot occur either.
+    The levels of all n-grams below the lowest level held become 0.  ``learnt``
+    marks tokens of training texts: theirs have been seen, so where only level 1
+    is left out they are of that level.  A pair with a word that never occurs
+    cannot occur either.
     """
     word, previous, pair = levels["word"], levels["before"], levels["pair"]
     below = lambda found, least: (found < least) & (found != TEXT_START) & (least > 1)
-    left = {"word": below(word, grams.least_word), "before": below(previous, grams.least_word), "pair": below(pair, grams.least_pair)}
+    least = {"word": grams.least_word, "before": grams.least_word, "pair": grams.least_pair}
+    left = {part: below(levels[part], held) for part, held in least.items()}
     for part, where in left.items():
-        levels[part][where] = 0
+        levels[part][where] = learnt[where] & (least[part] == 2)
+        left[part] = where & ~(learnt & (least[part] == 2))
     left["pair"] &= ((word != 0) | left["word"]) & ((previous != 0) | left["before"])
     return left
 
@@ -248,7 +252,8 @@ def _scorer(shared, totals: Totals, prior: float):
             previous = contexts(keys, ends)
             asked = {"word": keys, "before": previous, "pair": pair_keys(previous, keys)}
             levels = {"word": level[code], "before": level[before], "pair": grams.levels(asked["pair"])}
-            left = _left_out(grams, levels)
+            learnt = np.repeat(np.asarray(batch.column("learnt")).astype(bool), ends - starts + 1)
+            left = _left_out(grams, levels, learnt)
             chance = totals.chance(*(totals.count(levels[name]) for name in ("pair", "word", "before")), prior)
             chance[left["word"] | left["before"] | left["pair"]] = 1.0
             text = np.searchsorted(ends, rare)
@@ -266,14 +271,16 @@ def _scorer(shared, totals: Totals, prior: float):
 
 
 def score_texts(documents: DataFrame, training: DataFrame, max_bits: int = 1 << 28, max_common: int = 1 << 20,
-                prior: float = 5.0) -> DataFrame:
+                prior: float = 5.0, learnt: Column | None = None) -> DataFrame:
     """One row per document: token counts, exact word score and model score.
 
     Tokens are the words in lower case (A to Z only) and one end.  ``n_known``
     counts tokens seen in ``training``, ``train_tokens`` is its size,
     ``base_score`` the exact log10 probability under smoothed word counts and
     ``score`` that of the pair model, where ``prior`` is the weight of the word
-    probability against the pair counts.  Null and empty texts are a single end;
+    probability against the pair counts.  ``learnt`` may tell which documents are
+    among the ``training`` texts: it changes no score, but spares lookups of
+    n-grams that occur only once.  Null and empty texts are a single end;
     repeated rows are scored each; without training texts all tokens are unknown.
     """
     counts = stored(training.select("text").mapInArrow(count_ngrams, "size byte, gram long, n long").groupBy(
@@ -285,7 +292,8 @@ def score_texts(documents: DataFrame, training: DataFrame, max_bits: int = 1 <<
     grams = build_filter(counts, max_bits)
     shared = documents.sparkSession.sparkContext.broadcast((grams, common, common_n))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = stored(documents.select("doc_id", "text").mapInArrow(
+    known = F.lit(False) if learnt is None else F.coalesce(learnt, F.lit(False))
+    scored = stored(documents.select("doc_id", "text", known.alias("learnt")).mapInArrow(
         _scorer(shared, totals, prior), f"row long, doc_id {kind}, n_tokens long, n_known long, known double, score double, "
         f"rare array<long>, left_out {LEFT_OUT}"), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("gram")).groupBy("gram", "row").agg(F.count("*").alias("times"))

@@ -57,7 +57,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under n-grams learnt from four fifths of them."""
     documents = read(spark, data_dir, "documents")
     held_out = crc_fold(F.col("doc_id"), 5) == 1
-    scored = language_model.score_texts(documents, documents.where(~held_out))
+    scored = language_model.score_texts(documents, documents.where(~held_out), learnt=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -169,6 +169,8 @@ def test_language_model_counts_what_the_filter_has_no_room_for(odd_documents, ma
     training = odd_documents.where("doc_id < 9")
     scores = lambda bits: sorted(round(r["score"], 6) for r in language_model.score_texts(odd_documents, training, bits).collect())
     assert scores(max_bits) == scores(1 << 28)
+    hinted = language_model.score_texts(odd_documents, training, max_bits, learnt=F.col("doc_id") < 9).collect()
+    assert sorted(round(r["score"], 6) for r in hinted) == scores(1 << 28)
 
 
 def test_language_model_knows_pairs_seen_once(spark):

@@ -149,11 +149,11 @@ def align(parts: list[str], tokenizers: Tokenizers) -> list[Aligned]:
 class Aligner:
     """Aligns texts; remembers up to ``max_parts`` aligned parts."""
 
-    def __init__(self, tokenizers: Tokenizers, max_parts: int = 400_000):
+    def __init__(self, tokenizers: Tokenizers, max_parts: int = 200_000):
         self.tokenizers, self.max_parts, self.known = tokenizers, max_parts, {}
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        """``n_a``, ``n_b``, ``groups`` and ``links`` of every text; zeros and null where tokens do not spell it."""
+        """``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links`` of every text; zeros and null where tokens do not spell it."""
         spaced = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""))
         words = parts_of(spaced)
         parts = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
@@ -172,8 +172,10 @@ class Aligner:
         n = n * np.repeat(ok, np.diff(words.offsets))
         ends = np.concatenate([[0], np.cumsum(n)])
         held = flat[np.repeat(firsts[words.codes] - ends[:-1], n) + np.arange(ends[-1])]
-        return [pa.array(total(n_a)), pa.array(total(n_b)), pc.if_else(spelled, joined, None).cast(pa.string()),
-                pa.ListArray.from_arrays(pa.array(ends[words.offsets].astype(np.int32)), pa.array(held))]
+        bounds = ends[words.offsets]
+        values = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(8 * bounds), pa.py_buffer(held)])
+        return [pa.array(total(n_a)), pa.array(total(n_b)), pa.array(np.diff(bounds)), pc.if_else(spelled, joined, None).cast(pa.string()),
+                values.cast(pa.binary())]
 
 
 @lru_cache(maxsize=1)
@@ -183,11 +185,11 @@ def _aligner(byte_bpe: str, pieces_model: str) -> Aligner:
 
 
 def alignments(documents: DataFrame, byte_bpe: str, pieces_model: str) -> DataFrame:
-    """``doc_id``, ``n_a``, ``n_b``, ``groups`` and ``links`` of every document.
+    """``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links`` of every document.
 
     Both tokenizers read a space and the text.  ``groups`` lists the groups as
-    ``a1,a2|b1;a3|b2`` (ids of A and B), ``links`` the tokens that end together
-    (A's id in the upper 32 bits, B's in the lower).  Null and empty texts, and
+    ``a1,a2|b1;a3|b2`` (ids of A and B), ``links`` the tokens that end together:
+    64-bit integers with A's id in the upper 32 bits and B's in the lower.  Null and empty texts, and
     those that either tokenizer does not spell byte for byte, have no tokens:
     ``groups`` is null.  Repeated rows are aligned alike.
     """
@@ -196,11 +198,17 @@ def alignments(documents: DataFrame, byte_bpe: str, pieces_model: str) -> DataFr
         for batch in pieces(batches, max_bytes=2 << 20):
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *aligner(batch.column("text"))],
-                                                 ["doc_id", "n_a", "n_b", "groups", "links"])
+                                                 ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        align_batches, f"doc_id {kind}, n_a long, n_b long, groups string, links array<long>")
+        align_batches, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary")
+
+
+def _numbers(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all texts of a batch, and where each text's begin."""
+    ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(links), dtype=np.int64) // 8)])
+    return np.frombuffer(b"".join(links.to_numpy(zero_copy_only=False)), np.int64), ends
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -209,7 +217,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
         held, size = [], 0
         for batch in chain(batches, [None]):
             if batch is not None:
-                held.append(np.asarray(batch.column("links").flatten()))
+                held.append(_numbers(batch.column("links"))[0])
                 size += len(held[-1])
             if held and (batch is None or size > 1 << 22):
                 links, n = np.unique(np.concatenate(held), return_counts=True)
@@ -241,8 +249,7 @@ def with_link_counts(aligned: DataFrame, max_common: int = 1 << 20) -> DataFrame
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
         for batch in batches:
-            links = np.asarray(batch.column("links").flatten())
-            ends = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(batch.column("links")), dtype=np.int64))])
+            links, ends = _numbers(batch.column("links"))
             at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
             found = known[at] == links if len(known) else np.zeros(len(links), bool)
             total = lambda x: np.diff(np.concatenate([[0], np.cumsum(np.where(found, x[at] if len(x) else 0, 0).astype(np.int64))])[ends])

@@ -86,6 +86,5 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how usual its matches are."""
     aligned = alignment.alignments(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
-    n_groups = F.coalesce(F.length("groups") - F.length(F.translate("groups", ";", "")) + 1, F.lit(0)).cast("long")
-    sums = alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links"))
+    sums = alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
     return sums.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

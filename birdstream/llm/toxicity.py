@@ -112,17 +112,32 @@ class ToxicityModel:
                 [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(totals, -500, 500))))], ["doc_id", "score"])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights and, last, the intercept of a logistic regression on rows that occur ``times`` times, by Newton's method."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    penalty = np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
-    w = np.zeros(x.shape[1])
+def fit_logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, columns: int, y: np.ndarray, times: np.ndarray,
+                 ridge: float = 1.0, steps: int = 25) -> np.ndarray:
+    """Weights and, last, the intercept of a logistic regression on sparse rows that occur ``times`` times.
+
+    Newton's method; conjugate gradients solve each step, so no dense matrix is built.
+    """
+    penalty = np.append(np.full(columns, ridge), 1e-6)
+    forward = lambda w: np.bincount(row, value * w[column], minlength=len(y)) + w[-1]
+    back = lambda r: np.append(np.bincount(column, value * r[row], minlength=columns), r.sum())
+    w = np.zeros(columns + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + penalty,
-                               x.T @ (times * (p - y)) + penalty @ w)
-        w -= step
-        if np.abs(step).max() < 1e-6:
+        p = 1 / (1 + np.exp(-np.clip(forward(w), -30, 30)))
+        curve = times * p * (1 - p)
+        left = -back(times * (p - y)) - penalty * w
+        step, way, size = np.zeros_like(w), left.copy(), left @ left
+        goal = 1e-6 * size
+        for _ in range(200):
+            if size <= goal:
+                break
+            bent = back(curve * forward(way)) + penalty * way
+            stride = size / (way @ bent)
+            step, left = step + stride * way, left - stride * bent
+            size, before = left @ left, size
+            way = left + size / before * way
+        w += step
+        if np.abs(step).max() < 1e-4:
             break
     return w
 
@@ -161,11 +176,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labels: int = 12_0
                 pa.array(ends), pa.array(number.astype(np.int32)))], ["label", "grams"])
 
     rows = sample.mapInArrow(features, "label int, grams array<int>").groupBy("label", "grams").count().toArrow()
-    x = np.zeros((rows.num_rows, len(keys)))
     lists = rows["grams"].combine_chunks()
-    numbers = np.asarray(pc.list_flatten(lists))
-    x[np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists))), numbers] = ratios[numbers]
-    w = fit_logistic(x, np.asarray(rows["label"], dtype=float), np.asarray(rows["count"], dtype=float))
+    numbers, owner = np.asarray(pc.list_flatten(lists)), np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
+    w = fit_logistic(owner, numbers, ratios[numbers], len(keys), np.asarray(rows["label"], dtype=float), np.asarray(rows["count"], dtype=float))
     return ToxicityModel(keys, w[:-1] * ratios, float(w[-1]))
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.operators import feed as feed_ops
-from birdstream.operators import formats, index, post_tables, records, threads
+from birdstream.operators import formats, index, influence, post_tables, records, search, threads
 from birdstream.operators.posts import with_doc
-from birdstream.operators.terms import pipeline_terms
+from birdstream.operators.terms import effective_terms, pipeline_terms
 from birdstream.session import prepare, run_dir
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table, stream_table, table_path
 from birdstream.sources.avro import read_avro, write_avro
-from birdstream.streaming import jobs
+from birdstream.streaming import follower_state, jobs
 from birdstream.streaming.runner import read_attempts, read_output, written
 
 # Columns of the topic folders written from landed feed lines.
@@ -274,3 +274,24 @@ def load_post_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = records.with_reject_reason(log).filter(F.col("reason").isNotNull())
     rejected.select(*RECORD_COLUMNS, "reason").write.parquet(f"{work}/quarantine")
     return posts.select(*post_tables.POST_COLUMNS)
+
+
+def search_index_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a tracked term, scored by relevance; the inverted index is written first."""
+    prepare(spark)
+    queries = effective_terms(read_table(spark, data_dir, "track_terms")).select(F.col("term").alias("query")).distinct()
+    return search.build_and_search(read_table(spark, data_dir, "tweet_index"), queries, run_dir(spark, "search_index_by_terms"))
+
+
+def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors scored by who retweets them, and by who retweets those."""
+    prepare(spark)
+    work = run_dir(spark, "retweet_influence")
+    return influence.influence(influence.retweets(read_table(spark, data_dir, "tweet_log")), work)
+
+
+def author_threshold_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record at which an author's follower count rose above 10,000, found by a stream with state per author."""
+    work = run_dir(spark, "author_threshold_state")
+    follower_state.follower_crossings(spark, _path(data_dir, "tweet_log"), work)
+    return follower_state.current_crossings(spark, work)

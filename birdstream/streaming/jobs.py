@@ -32,7 +32,7 @@ DEFAULT_POLL_RECORDS = 100
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (spills to local disk, checkpointed).
 
     Changelog checkpointing uploads only each batch's changes instead of
@@ -208,7 +208,7 @@ def word_count_stream(spark: SparkSession, source: str | DataFrame, work: str, p
     checkpoint folder, whose state holds the current counts.
     """
     prepare(spark)
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     stream = topic_stream(spark, source, work, poll_records)
     counts = stream.select(F.explode(ascii_words("value")).alias("word")).groupBy("word").count()
     changes = f"{work}/changes"
@@ -317,7 +317,7 @@ def term_counts_windowed(spark: SparkSession, source: str, terms: DataFrame, wor
     when the source is drained stay in state.
     """
     prepare(spark)
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     stream = stream_table(spark, source, RECORD_SCHEMA)
     tagged = with_matched_terms(stream.withWatermark("timestamp", lateness), terms)
     counts = (

@@ -7,11 +7,13 @@ with Python's own JSON parser, sharing no code with the Spark jobs.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import numpy as np
 import pyarrow.parquet as pq
 import regex
 
@@ -929,3 +931,48 @@ def feed_to_index(d):
             if post_id(o) not in best or k > best[post_id(o)][0]:
                 best[post_id(o)] = (k, line)
     return [(i, v) for i, (_, v) in best.items()]
+
+
+def search_index_by_terms(d):
+    texts = {r["id"]: term_tokens(text_of(obj(r["value"]))) for r in load(d, "tweet_index") if text_of(obj(r["value"])) is not None}
+    names = {" ".join(term_tokens(r["term"])) for r in load(d, "track_terms") if r["enabled"] and r["term"] is not None} - {""}
+    return search_scores(texts, names)
+
+
+def search_scores(texts, names):
+    """(query, id, score) for texts as lists of tokens."""
+    mean, out = sum(map(len, texts.values())) / max(len(texts), 1), []
+    for name in names:
+        scores = {}
+        for token in set(name.split(" ")):
+            held = {i: t.count(token) for i, t in texts.items() if token in t}
+            for i, f in held.items():
+                rarity = math.log(1 + (len(texts) - len(held) + 0.5) / (len(held) + 0.5))
+                scores[i] = scores.get(i, 0) + rarity * f / (f + 1.2 * (0.25 + 0.75 * len(texts[i]) / mean))
+        out += [(name, i, s) for i, s in scores.items()]
+    return out
+
+
+def retweet_pairs(d):
+    """(retweeter, author) of every retweeting post in its latest version."""
+    latest = {}
+    for r in load(d, "tweet_log"):
+        o = obj(r["value"]) or {}
+        user, original = o.get("user"), o.get("retweeted_status")
+        by = original.get("user") if isinstance(original, dict) else None
+        ids = [o.get("id_str"), user.get("id_str") if isinstance(user, dict) else None, by.get("id_str") if isinstance(by, dict) else None]
+        if all(is_str(i) and i for i in ids):
+            latest[ids[0]] = max(latest.get(ids[0], ()), (r["timestamp"], r["partition"], r["offset"], *ids[1:]))
+    return [row[3:] for row in latest.values()]
+
+
+def influence(pairs):
+    """Exact influence scores: the linear equations solved at once."""
+    names = sorted({a for pair in pairs for a in pair})
+    place, n = {a: i for i, a in enumerate(names)}, len(names)
+    weights = np.zeros((n, n))
+    for source, target in pairs:
+        weights[place[target], place[source]] += 1
+    sent = weights.sum(axis=0)
+    passed = np.where(sent > 0, weights / np.where(sent > 0, sent, 1), 1 / n)
+    return dict(zip(names, np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))))

@@ -133,19 +133,27 @@ def readable_count(value) -> Column:
     )
 
 
-def id_text(value, allow_boolean: bool = True) -> Column:
-    """A document id read from a VARIANT, NULL when not usable.
+# A number after the name id_str.  Inside a JSON string its quotes would be escaped.
+_NUMBER_ID = r'(?<!\\)("id_str"[ \t\n\r]*:[ \t\n\r]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\n\r]*[,}])'
 
-    A non-empty string is taken as is, a number as its decimal text and, when
-    ``allow_boolean``, ``true``/``false`` as text.  Null, empty strings,
-    objects and arrays give NULL.
+
+def id_at(doc, path: str, text="value", allow_boolean: bool = True) -> Column:
+    """The ``id_str`` at ``path`` of a document as its id, NULL when not usable.
+
+    A non-empty string is taken as is, a number as it is written in ``text``,
+    the JSON text of ``doc``, and, when ``allow_boolean``, ``true``/``false`` as
+    text.  Null, empty strings, objects and arrays give NULL.
+
+    Parsing rewrites some numbers (``1.50``, ``1e3``).  Only where an id is a
+    number, the text is read again with such ids in quotes.
     """
-    value = _col(value)
+    value = member(doc, path)
     kind = json_type(value)
-    text = F.variant_get(value, "$", "string")
-    out = F.when((kind == "STRING") & (text != ""), text).when(kind.rlike(_NUMBER_TYPE), text)
+    found = F.variant_get(value, "$", "string")
+    as_written = F.try_variant_get(F.try_parse_json(F.regexp_replace(_col(text), _NUMBER_ID, '$1"$2"')), path, "string")
+    out = F.when((kind == "STRING") & (found != ""), found).when(kind.rlike(_NUMBER_TYPE), as_written)
     if allow_boolean:
-        out = out.when(kind == "BOOLEAN", text)
+        out = out.when(kind == "BOOLEAN", found)
     return out
 
 
@@ -154,9 +162,9 @@ def id_text(value, allow_boolean: bool = True) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def post_id(doc, allow_boolean: bool = True) -> Column:
-    """Top-level ``id_str`` as a document id (see :func:`id_text`)."""
-    return id_text(member(doc, "$.id_str"), allow_boolean)
+def post_id(doc, allow_boolean: bool = True, text="value") -> Column:
+    """Top-level ``id_str`` as a document id; ``text`` is the JSON text of ``doc`` (see :func:`id_at`)."""
+    return id_at(doc, "$.id_str", text, allow_boolean)
 
 
 def author_id(doc) -> Column:
@@ -177,7 +185,7 @@ def follower_count(doc) -> Column:
 def embedded_ids(doc) -> Column:
     """Ids of every post in a message: its own, the retweeted one, and both inside an envelope's ``payload``."""
     paths = ["$.id_str", "$.retweeted_status.id_str", "$.payload.id_str", "$.payload.retweeted_status.id_str"]
-    return F.array_compact(F.array(*[id_text(member(doc, path)) for path in paths]))
+    return F.array_compact(F.array(*[id_at(doc, path) for path in paths]))
 
 
 def post_text(doc) -> Column:

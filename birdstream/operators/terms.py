@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +42,20 @@ def with_text_tokens(records: DataFrame, text_col: str = "value", keep_doc: bool
 
 
 def matched_term_names(tokens: Column, names: list[str]) -> Column:
-    """Sorted names of the terms (of ``names``) whose tokens all occur in ``tokens``."""
-    literal = F.array(*[F.struct(F.lit(n).alias("name"), F.split(F.lit(n), " ").alias("tokens")) for n in sorted(names)])
-    matched = F.filter(literal, lambda t: F.size(F.array_except(t["tokens"], tokens)) == 0)
-    return F.transform(matched, lambda t: t["name"])
+    """Sorted names of the terms (of ``names``) whose tokens all occur in ``tokens``.
+
+    Terms are filed under the CRC-32 of their longest token.  A record looks up
+    its own tokens there and compares only the terms it finds, so its cost does
+    not depend on how many terms there are.
+    """
+    places = 1 << len(names).bit_length() + 1
+    filed: list[list[str]] = [[] for _ in range(places)]
+    for name in sorted(names):
+        filed[zlib.crc32(max(name.split(" "), key=len).encode()) % places].append(name)
+    table = F.split(F.lit("\n".join("\t".join(place) for place in filed)), "\n")
+    found = F.transform(F.array_distinct(tokens), lambda t: F.get(table, (F.crc32(t) % places).cast("int")))
+    near = F.array_distinct(F.flatten(F.transform(F.filter(found, lambda place: place != ""), lambda place: F.split(place, "\t"))))
+    return F.sort_array(F.filter(near, lambda name: F.size(F.array_except(F.split(name, " "), tokens)) == 0))
 
 
 def with_matched_terms(records: DataFrame, terms: DataFrame, text_col: str = "value", keep_doc: bool = False) -> DataFrame:

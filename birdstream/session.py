@@ -92,6 +92,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop file system."""
+    if is_local_path(path):
+        return os.path.isfile(local_path(path))
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(hpath) and system.getFileStatus(hpath).isFile()
+
+
 def finished_writes(spark: SparkSession, path: str, column: str) -> dict[int, str]:
     """The folder of one finished write for each ``column=N`` folder under ``path``.
 

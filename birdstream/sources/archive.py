@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birdstream.session import is_file
+
 # Columns of a topic record with key and value decoded as text.
 RECORD_SCHEMA = "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -41,14 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_glob(path: str) -> str:
-    """A glob that matches exactly ``path``.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as the streaming file source takes it: a folder as it is, a single file as a glob for it alone.
 
-    The streaming file source takes a folder or a glob; a table kept as a
-    single file is addressed by a pattern that matches only that file.
+    Of a folder that another stream writes, Spark reads the files that stream
+    has committed; through a glob it would read unfinished ones too.
     """
     path = path.rstrip("/")
-    return f"{path[:-1]}[{path[-1]}]"
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
 
 
 def stream_table(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA,
@@ -57,7 +59,7 @@ def stream_table(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def topic_scan(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

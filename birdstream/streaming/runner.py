@@ -32,11 +32,16 @@ def stage_chunks(records: DataFrame, folder: str, max_records: int, order: list[
     file source can only bound the number of files, so an archive is first
     re-landed in poll-sized files and then streamed one file per batch.  The
     write runs in parallel across the archive's partitions; ``order`` sorts
-    rows inside each file.
+    rows inside each file.  Returns the folder of the copy.  A job that starts
+    again finds the finished copy there, and its checkpoint goes on with it.
     """
+    done = finished_writes(records.sparkSession, folder, "copy")
+    if done:
+        return done[0]
     out = records.sortWithinPartitions(*order) if order else records
-    out.write.option("maxRecordsPerFile", int(max_records)).mode("errorifexists").parquet(folder)
-    return folder
+    path = f"{folder}/copy=0/attempt=a{uuid.uuid4().hex}"
+    out.write.option("maxRecordsPerFile", int(max_records)).mode("errorifexists").parquet(path)
+    return finished_writes(records.sparkSession, folder, "copy")[0]
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:

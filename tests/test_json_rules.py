@@ -71,6 +71,8 @@ IDS = [
     ('{"id":1}', None), ('{"delete":{"status":{"id_str":"1"}}}', None), ('{"id_str":"1"', None),
     ('{"id_str":{"a":1}}', None), ('{"id_str":["9"]}', None), ('{"id_str":""}', None),
     ('{"id_str":12345678901234567890123}', "12345678901234567890123"),
+    ('{"id_str":1.50}', "1.50"), ('{"id_str" : 1e3}', "1e3"), ('{"id_str":-0}', "-0"), ('{"id_str":' + "7" * 44 + "}", "7" * 44),
+    ('{"id_str":1,"user":{"id_str":2.0},"id_str":3.10 }', "3.10"), ('{"text":"\\"id_str\\":5,","id_str":6.0}', "6.0"),
 ]
 
 
@@ -78,7 +80,7 @@ IDS = [
 def test_document_id(spark, text, expected):
     prepare(spark)
     df = spark.createDataFrame([(text,)], "v STRING")
-    got = df.select(J.post_id(J.strict_json("v")).alias("id")).first().id
+    got = df.select(J.post_id(J.strict_json("v"), text="v").alias("id")).first().id
     assert got == expected == P.post_id(P.obj(text))
 
 

@@ -235,7 +235,8 @@ def important_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = jobs.important_tweets_stream(spark, _path(data_dir, "tweet_log"), f"{work}/important_tweets",
                                          f"{work}/checkpoint")
     texts = with_doc(stream_table(spark, topic)).select(J.post_text("doc").alias("value"))
-    jobs.word_count_stream(spark, texts, f"{work}/words")
+    jobs.word_count_stream(spark, texts, f"{work}/words",
+                           publish=lambda counts: counts.write.mode("append").parquet(f"{work}/output_topic"))
     return jobs.latest_word_counts(spark, f"{work}/words")
 
 

@@ -21,7 +21,7 @@ from birdstream.operators import feed, formats, records
 from birdstream.operators.index import INDEX_COLUMNS
 from birdstream.operators.posts import with_doc
 from birdstream.operators.terms import with_matched_terms
-from birdstream.session import prepare
+from birdstream.session import finished_writes, prepare
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, stream_table
 from birdstream.sources import kafka
 from birdstream.sources.feed import stream_feed_lines
@@ -241,27 +241,85 @@ def lookup_counts(spark: SparkSession, checkpoint: str, words: list[str]) -> Dat
 
 # --- redelivery ------------------------------------------------------------------
 
-def dedup_redelivery(spark: SparkSession, source: str | DataFrame, work: str, poll_records: int | None = None) -> DataFrame:
+def _lowest_copies(rows: DataFrame) -> DataFrame:
+    """Per identity (key, value, timestamp) the copy lowest in (partition, offset); values meet as digests."""
+    first = F.min(F.struct("partition", "offset", "topic", "value")).alias("first")
+    return rows.groupBy("key", "timestamp", F.sha2("value", 256).alias("_digest")).agg(first).select("key", "timestamp", "first.*").select(
+        *RECORD_COLUMNS)
+
+
+class RedeliveryFilter:
+    """``foreachBatch`` body that drops redelivered copies within a time horizon.
+
+    Copies share their timestamp, so they lie in one day.  Each batch appends
+    its lowest copies to ``kept``, split by day.  Once the newest record is
+    ``horizon_days`` past a day, that day is closed: its copies are compared for
+    the last time and written to ``closed``.  Records for a closed day go to
+    ``late`` and are compared with each other only, so none is lost, but a late
+    copy of a record in ``closed`` escapes.  Closed days are never read again to
+    compare, however long the stream runs.
+    """
+
+    def __init__(self, work: str, horizon_days: int):
+        self.work, self.horizon_days = work, horizon_days
+        self.newest: int | None = None
+        self.started = False
+
+    def closed_until(self, spark: SparkSession) -> int:
+        """The first day that is not closed."""
+        return max(finished_writes(spark, f"{self.work}/closed", "upto"), default=-(1 << 31))
+
+    def kept(self, spark: SparkSession) -> DataFrame:
+        return read_attempts(spark, f"{self.work}/kept", schema=f"{RECORD_SCHEMA}, batch_id BIGINT, attempt STRING, day INT")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not self.started:
+            # Only what earlier batches saw counts: this one may be a repetition.
+            seen = read_attempts(spark, f"{self.work}/newest", schema="newest INT, batch_id BIGINT, attempt STRING")
+            self.newest, self.started = seen.filter(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0], True
+        rows = _lowest_copies(batch).withColumn("day", F.unix_date(F.to_date("timestamp"))).persist()
+        try:
+            is_late = F.lit(False) if self.newest is None else F.col("day") < self.newest - self.horizon_days
+            write_attempt(rows.filter(~is_late), f"{self.work}/kept", batch_id, split_by="day")
+            write_attempt(rows.filter(is_late).drop("day"), f"{self.work}/late", batch_id)
+            latest = rows.agg(F.max("day")).first()[0]
+        finally:
+            rows.unpersist()
+        self.newest = max((day for day in (self.newest, latest) if day is not None), default=None)
+        write_attempt(spark.range(1).select(F.lit(self.newest).cast("int").alias("newest")), f"{self.work}/newest", batch_id)
+        if self.newest is not None:
+            self.close(spark, self.newest - self.horizon_days)
+
+    def close(self, spark: SparkSession, day: int) -> None:
+        """Compare the copies of all open days before ``day`` for the last time."""
+        if self.closed_until(spark) < day:
+            closing = self.kept(spark).filter((F.col("day") >= self.closed_until(spark)) & (F.col("day") < day))
+            write_attempt(_lowest_copies(closing), f"{self.work}/closed", day, "upto")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records so far without their copies; only open days and late records are compared."""
+        stored = f"{RECORD_SCHEMA}, {{}} BIGINT, attempt STRING"
+        closed = read_attempts(spark, f"{self.work}/closed", "upto", stored.format("upto")).select(*RECORD_COLUMNS)
+        late = read_attempts(spark, f"{self.work}/late", schema=stored.format("batch_id")).select(*RECORD_COLUMNS)
+        still_open = self.kept(spark).filter(F.col("day") >= self.closed_until(spark))
+        return _lowest_copies(still_open).unionByName(closed).unionByName(_lowest_copies(late))
+
+
+def dedup_redelivery(spark: SparkSession, source: str | DataFrame, work: str, poll_records: int | None = None,
+                     horizon_days: int = 40) -> DataFrame:
     """Keep, per identity (key, value, timestamp), the copy lowest in (partition, offset).
 
-    Each batch appends its lowest copy of every identity to a table, whose
-    readers take the lowest of all batches.  No state is held between batches,
-    so copies may arrive in any order and however late.  Returns the
+    Copies may arrive in any order and in any batch, up to ``horizon_days``
+    behind the newest record; see :class:`RedeliveryFilter`.  Returns the
     deduplicated records.
     """
     prepare(spark)
+    body = RedeliveryFilter(work, horizon_days)
     stream = topic_stream(spark, source, work, poll_records, ["partition", "offset"])
-    table = UpsertTable(f"{work}/kept", ["key", "timestamp", "value"], ["_neg_partition", "_neg_offset"],
-                        [*RECORD_COLUMNS, "_neg_partition", "_neg_offset"],
-                        schema=f"{RECORD_SCHEMA}, _neg_partition INT, _neg_offset BIGINT")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_neg_partition", -F.col("partition")).withColumn("_neg_offset", -F.col("offset"))
-        table.write_batch(batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", f"{work}/checkpoint")
+    writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", f"{work}/checkpoint")
     run_to_end(start(writer.queryName("dedup_redelivery")))
-    return table.read(spark).select(*RECORD_COLUMNS)
+    return body.read(spark)
 
 
 # --- independent readers ------------------------------------------------------------

@@ -3,10 +3,11 @@
 An item counts as contained when at least 80 % of its distinct shingles of five
 words occur in a document.  Items are short and documents long, so similarity
 of whole sets says nothing; the search asks how much of the item is there.
-Each item has a MinHash sketch: its shingles with the smallest hashes.  Items
-are partitioned by size, and a partition's sketches are one shingle longer than
-its largest item may miss, so a document that contains an item always shares a
-shingle with its sketch.  Such candidates are verified by counting all shingles.
+Each item has a MinHash sketch: its shingles with the smallest hashes, those that
+few items share first.  Items are partitioned by size, and a partition's sketches
+are a few shingles longer than its largest item may miss, so a document that
+contains an item always shares some with its sketch.  Only such candidates are
+verified, by counting all shingles.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from birdstream.llm.words import mixed, pieces, signed, split_words
 SHINGLE = 5
 MAP_BITS = 27
 SEGMENT_BITS = 20
+SKETCH_MARGIN = 4  # Sketch shingles that a document shares with an item it contains, at least; all that are needed of short items.
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +87,20 @@ def shingle_map(grams: DataFrame) -> np.ndarray:
 
 
 def sketches(grams: DataFrame, containment: float) -> DataFrame:
-    """``item_id``, ``gram`` and ``n`` (its size) for the shingles in each item's sketch.
+    """``item_id``, ``gram`` and ``needed`` for the shingles in each item's sketch.
 
-    An item belongs to the partition of sizes up to the next power of two.
+    An item belongs to the partition of sizes up to the next power of two.  A
+    document that contains the item shares at least ``needed`` of them.  A
+    passage in many items stays out of their sketches where they have enough
+    other shingles, so it makes no candidates of its own.
     """
+    missed = lambda size: F.floor((1 - containment) * size + 1e-9)
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("n")))
-    length = F.floor((1 - containment) * largest + 1e-9) + 1
-    ranked = grams.withColumn("place", F.row_number().over(Window.partitionBy("item_id").orderBy(F.xxhash64("gram"), "gram")))
-    return ranked.where(F.col("place") <= length).drop("place")
+    length = F.least(F.col("n"), missed(largest) + SKETCH_MARGIN)
+    items = grams.groupBy("gram").agg(F.floor(F.log2(F.count("*"))).alias("shared"))
+    order = Window.partitionBy("item_id").orderBy("shared", F.xxhash64("gram"), "gram")
+    ranked = grams.join(items, "gram").withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= length).select("item_id", "gram", (length - missed(F.col("n"))).alias("needed"))
 
 
 def contained_items(documents: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
@@ -111,9 +119,11 @@ def contained_items(documents: DataFrame, items: DataFrame, containment: float =
     wanted = documents.sparkSession.sparkContext.broadcast(shingle_map(grams))
     hits = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         _owned_shingles("doc_id", wanted), f"doc_id {kind(documents, 'doc_id')}, gram long").distinct(), "benchmark-hits")
-    candidates = hits.join(sketches(grams, containment), "gram").select("doc_id", "item_id").distinct()
-    shared = hits.join(grams, "gram").groupBy("doc_id", "item_id").agg((F.count("*") / F.first("n")).alias("containment"))
-    return shared.join(candidates, ["doc_id", "item_id"], "left_semi").where(F.col("containment") >= containment - 1e-9)
+    candidates = stored(hits.join(sketches(grams, containment), "gram").groupBy("doc_id", "item_id", "needed").count().where(
+        F.col("count") >= F.col("needed")).select("doc_id", "item_id"), "benchmark-candidates")
+    shared = candidates.join(grams, "item_id").join(hits, ["doc_id", "gram"]).groupBy("doc_id", "item_id").agg(
+        (F.count("*") / F.first("n")).alias("containment"))
+    return shared.where(F.col("containment") >= containment - 1e-9)
 
 
 def without_benchmark_items(documents: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:

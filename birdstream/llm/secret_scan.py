@@ -118,18 +118,29 @@ def with_secret_spans(documents: DataFrame, model: RandomnessModel, least: int =
                       min_ratio: float = 15.0) -> DataFrame:
     """Add ``base_spans`` (known forms) and ``secret_spans`` (these and random strings) to documents.
 
-    A random string is a token of ``least`` characters or more, outside the
-    known forms, whose log-likelihood ratio reaches ``min_ratio``.  Null and
-    empty texts have no spans; all rows and columns are kept as they are.
+    A random string is a token of ``least`` characters or more, or what known
+    forms leave of one, whose log-likelihood ratio reaches ``min_ratio``.  Null
+    and empty texts have no spans; all rows and other columns are kept as they are.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     known = documents.withColumn("base_spans", base_spans(text))
     value = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    new = F.filter(spans_of(text, "random", len(FORMS), TOKEN + f"{{{least},}}", 0, least), lambda s: ~F.exists(
-        "base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (model.ratio(value(s)) >= min_ratio))
+    tokens = spans_of(text, "random", len(FORMS), TOKEN + f"{{{least},}}", 0, least)
+    new = F.filter(F.flatten(F.transform(tokens, lambda s: _outside(s, F.col("base_spans"), least))), lambda s: model.ratio(value(s)) >= min_ratio)
     return known.withColumn("secret_spans", F.sort_array(F.concat("base_spans", new)))
 
 
+def _outside(token: Column, known: Column, least: int) -> Column:
+    """The parts of a token, of ``least`` characters or more, that no ``known`` span covers; these ascend by start."""
+    part = lambda start, end: F.struct(start.alias("start"), token["rank"].alias("rank"), end.alias("end"), token["kind"].alias("kind"))
+    added = lambda parts, start, end: F.when(end - start < least, parts).otherwise(F.concat(parts, F.array(part(start, end)))).cast(SPAN)
+    begin = F.struct(token["start"].alias("reach"), F.array().cast(SPAN).alias("parts"))
+    covering = F.filter(known, lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
+    return F.aggregate(covering, begin, lambda so_far, b: F.struct(
+        F.greatest(so_far["reach"], b["end"]).alias("reach"), added(so_far["parts"], so_far["reach"], b["start"]).alias("parts")),
+        lambda so_far: added(so_far["parts"], so_far["reach"], token["end"]))
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined with commas."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
@@ -145,12 +156,13 @@ def scan(documents: DataFrame) -> DataFrame:
 
 def redacted(documents: DataFrame) -> DataFrame:
     """Documents with every secret in ``text`` replaced by ``[secret]``; all else stays as it is."""
-    found = with_secret_spans(documents, fit_randomness(labelled_samples(documents)))
+    packed = documents.select("text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    found = with_secret_spans(packed, fit_randomness(labelled_samples(documents)))
     reach = running(F.transform("secret_spans", lambda s: s["end"]), lambda x, y: F.greatest(x, y))
     before = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
     clean = let(reach, lambda ends: F.concat(
         F.array_join(F.transform("secret_spans", lambda s, i: F.when((i > 0) & (s["start"] < before(ends, i)), "").otherwise(
             F.concat(F.substring("text", before(ends, i) + 1, s["start"] - before(ends, i)), F.lit(REDACTED)))), ""),
         F.substring("text", F.get(ends, F.size(ends) - 1) + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secret_spans") == 0, F.col("text")).otherwise(clean)).drop(
-        "base_spans", "secret_spans")
+    text = F.when(F.size("secret_spans") == 0, F.col("text")).otherwise(clean)
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -59,6 +59,7 @@ def list_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     hits = keys.join(validity(entries), "entry").where(in_force)
     best = hits.groupBy("_url", "_at").agg(F.max(F.struct(F.length("entry"), "entry", "action")).alias("_best")).select(
         "_url", "_at", F.col("_best.entry").alias("list_entry"), F.col("_best.action").alias("list_action"))
-    joined = captures.drop("list_entry", "list_action", "blocked").join(
-        best, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at")), "left").drop("_url", "_at")
-    return joined.withColumn("blocked", F.coalesce(F.col("list_action") == BLOCK, F.lit(False)))
+    kept = [F.col(f"`{c}`") for c in captures.columns if c not in ("list_entry", "list_action", "blocked")]
+    joined = captures.select("url", "fetched_at", F.struct(*kept).alias("row")).join(
+        best, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at")), "left")
+    return joined.select("row.*", "list_entry", "list_action", F.coalesce(F.col("list_action") == BLOCK, F.lit(False)).alias("blocked"))

@@ -28,6 +28,8 @@ from birdstream.llm.token_files import PartEncoder, parts_of
 from birdstream.llm.words import pieces
 
 MARKER = "▁"
+TOGETHER = 20_000  # Parts aligned at once.
+LINK_BYTES = 2 << 20  # Links held at once.
 
 
 def byte_letters() -> dict[str, int]:
@@ -160,7 +162,9 @@ class Aligner:
         missing = [p for p in parts if p not in self.known]
         if len(self.known) + len(missing) > self.max_parts:
             self.known, missing = {}, parts
-        self.known.update(zip(missing, align(missing, self.tokenizers) if missing else []))
+        for k in range(0, len(missing), TOGETHER):
+            some = missing[k:k + TOGETHER]
+            self.known.update(zip(some, align(some, self.tokenizers)))
         n_a, n_b, groups, links = zip(*(self.known[p] for p in parts)) if parts else ((), (), (), ())
         groups = pa.array(groups, pa.large_string()).take(pa.array(words.codes))
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(words.offsets.astype(np.int32)), groups), pa.scalar(";", pa.large_string()))
@@ -195,7 +199,7 @@ def alignments(documents: DataFrame, byte_bpe: str, pieces_model: str) -> DataFr
     """
     def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_bpe, pieces_model)
-        for batch in pieces(batches, max_bytes=2 << 20):
+        for batch in pieces(batches, max_bytes=1 << 20):
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *aligner(batch.column("text"))],
                                                  ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
@@ -214,15 +218,9 @@ def _numbers(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each link occurs in all documents (``link``, ``n``), and whether no other A id is linked more often to its B id (``best``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held.append(_numbers(batch.column("links"))[0])
-                size += len(held[-1])
-            if held and (batch is None or size > 1 << 22):
-                links, n = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n.astype(np.int64))], ["link", "n"])
-                held, size = [], 0
+        for batch in pieces(batches, "links", 4 * LINK_BYTES):
+            links, n = np.unique(_numbers(batch.column("links"))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n.astype(np.int64))], ["link", "n"])
 
     counts = stored(aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")), "link-counts")
     second = F.col("link").bitwiseAND((1 << 32) - 1)
@@ -248,7 +246,7 @@ def with_link_counts(aligned: DataFrame, max_common: int = 1 << 20) -> DataFrame
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        for batch in batches:
+        for batch in pieces(batches, "links", LINK_BYTES):
             links, ends = _numbers(batch.column("links"))
             at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
             found = known[at] == links if len(known) else np.zeros(len(links), bool)

@@ -145,12 +145,17 @@ def id_at(doc, path: str, text="value", allow_boolean: bool = True) -> Column:
     text.  Null, empty strings, objects and arrays give NULL.
 
     Parsing rewrites some numbers (``1.50``, ``1e3``).  Only where an id is a
-    number, the text is read again with such ids in quotes.
+    number, that one field is read again with such ids in quotes.
     """
     value = member(doc, path)
     kind = json_type(value)
     found = F.variant_get(value, "$", "string")
-    as_written = F.try_variant_get(F.try_parse_json(F.regexp_replace(_col(text), _NUMBER_ID, '$1"$2"')), path, "string")
+    names, schema = path.removeprefix("$.").split("."), "STRING"
+    for name in reversed(names):
+        schema = f"STRUCT<{name}: {schema}>"
+    as_written = F.from_json(F.regexp_replace(_col(text), _NUMBER_ID, '$1"$2"'), schema)
+    for name in names:
+        as_written = as_written[name]
     out = F.when((kind == "STRING") & (found != ""), found).when(kind.rlike(_NUMBER_TYPE), as_written)
     if allow_boolean:
         out = out.when(kind == "BOOLEAN", found)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from birdstream.session import run_dir
 
 HASH_SPACE = 1 << 40
+PARTS = 64
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,3 +58,25 @@ def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 def crc_fold(key: Column, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its key as text, modulo ``folds``."""
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(-1))
+
+
+def part_of(*columns: str) -> Column:
+    """The part, of :data:`PARTS`, in which a row of a large group is joined; see :func:`join_in_parts`."""
+    return F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int")
+
+
+def parts_held(part: Column) -> Column:
+    """Aggregate: the parts in which a group has rows, one bit for each."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), part))
+
+
+def join_in_parts(rows: DataFrame, answers: DataFrame, key: str, part: Column) -> DataFrame:
+    """``rows`` with the answer to their ``key``, where any key may hold a large share of all rows.
+
+    ``answers`` has one row for each ``key``, and in ``parts`` what :func:`parts_held`
+    finds for its rows.  The answer is repeated once for each part that has rows, so
+    a large group is joined in up to :data:`PARTS` tasks and a small one costs no more rows than it has.
+    """
+    held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("parts", i) == 1)
+    repeated = answers.withColumn("part", F.explode(held)).drop("parts")
+    return rows.withColumn("part", part).join(repeated, [key, "part"]).drop("part")

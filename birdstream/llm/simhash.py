@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from birdstream.llm.common import stored
+from birdstream.llm.common import join_in_parts, part_of, parts_held, stored
 from birdstream.llm.components import connected_components
 
 SEED = 42
@@ -128,16 +128,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
     ``max_bits`` differing bits, its own included.  Null and empty texts have
     fingerprint zero and are linked like any other; documents without an id
-    link others but do not name a component.  Repeated rows are kept.
+    link others but do not name a component.  Repeated rows are kept.  Large
+    groups, of exact copies too, are spread over tasks.
     """
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    copies = F.min("doc_id").alias("first"), parts_held(part_of("doc_id")).alias("parts")
+    distinct = stored(prints.groupBy("fingerprint").agg(*copies), "distinct-fingerprints")
     roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint", "left").select(
+        "fingerprint", "first", F.col("parts").alias("copies"), F.coalesce("root", "fingerprint").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"), parts_held(part_of("fingerprint")).alias("parts"))
+    named = join_in_parts(rooted, names, "root", part_of("fingerprint")).select(
+        "fingerprint", "component_id", F.col("copies").alias("parts"))
+    return join_in_parts(prints, named, "fingerprint", part_of("doc_id")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

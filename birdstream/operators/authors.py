@@ -104,6 +104,30 @@ def threshold_crossings(records: DataFrame, threshold: int = IMPORTANT_THRESHOLD
     )
 
 
+def author_history(records: DataFrame, threshold: int = IMPORTANT_THRESHOLD) -> DataFrame:
+    """One row per author and period with an unchanged profile, numbered in ``version``.
+
+    Periods follow (timestamp, partition, offset); ``valid_to`` is the start of
+    the next one.  Only the first record of each period meets the others of its
+    author in one task.
+    """
+    text = lambda name: J.string_member("doc", f"$.user.{name}").alias(name)
+    verified = J.member("doc", "$.user.verified")
+    followers = J.user_followers("doc")
+    profile = F.struct(
+        text("screen_name"), text("name"), text("location"),
+        F.when(J.json_type(verified) == "BOOLEAN", F.variant_get(verified, "$", "boolean")).alias("verified"),
+        (followers > threshold).alias("important"))
+    order = ["timestamp", "partition", "offset"]
+    rows = with_doc(records).select(J.author_id("doc").alias("user_id"), *order, profile.alias("profile"))
+    usable = rows.filter(F.col("user_id").isNotNull() & F.col("profile.important").isNotNull())
+    compared = with_previous(usable, ["user_id"], order, ["profile"], utc_minute("timestamp"))
+    periods = Window.partitionBy("user_id").orderBy(*order)
+    return compared.filter(~F.col("profile").eqNullSafe(F.col("prev_profile"))).select(
+        "user_id", F.row_number().over(periods).cast("bigint").alias("version"), "profile.*",
+        F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(periods).alias("valid_to"))
+
+
 def author_burst_sessions(records: DataFrame, gap_seconds: int = BURST_GAP_SECONDS,
                           min_records: int = BURST_MIN_RECORDS) -> DataFrame:
     """Runs of an author's records whose consecutive gaps stay under ``gap_seconds``.

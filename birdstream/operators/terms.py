@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.functions.text import term_name, term_tokens
+from birdstream.operators.latest import latest_by
 from birdstream.operators.posts import with_doc
+from birdstream.streaming.runner import written
 
 
 def effective_terms(track_terms: DataFrame) -> DataFrame:
@@ -84,3 +86,30 @@ def literal_terms(spark, names: list[str]) -> DataFrame:
     """Term names given in code (``kafka``, ``bitcoin``...) as a term DataFrame."""
     cleaned = spark.createDataFrame([(n,) for n in names], "raw STRING").select(term_name("raw").alias("term"))
     return cleaned.filter(F.col("term") != "").distinct()
+
+
+def suggested_terms(records: DataFrame, terms: DataFrame, work: str) -> DataFrame:
+    """Words that are more frequent in the posts with a tracked term than in all posts.
+
+    Each post counts once, in its latest version.  ``score`` weighs how much
+    more frequent a word is by how many of the term's posts have it.  The posts'
+    words are kept in the new folder ``work``; groups are counted before they are
+    shuffled.  ``terms`` is read as in :func:`with_matched_terms`.
+    """
+    names = sorted({r.term for r in terms.collect()})
+    rows = with_text_tokens(records, keep_doc=True).select(
+        J.post_id("doc").alias("id"), F.array_distinct("tokens").alias("tokens"), "timestamp", "partition", "offset")
+    latest = latest_by(rows.filter(F.col("id").isNotNull() & F.col("tokens").isNotNull()), ["id"],
+                       ["timestamp", "partition", "offset"], keep=["tokens"])
+    posts = written(latest.select("tokens", matched_term_names(F.col("tokens"), names).alias("terms")), work)
+    total = F.lit(posts.count())
+    in_all = posts.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("in_all"))
+    with_term = posts.select(F.explode("terms").alias("term"), "tokens")
+    sizes = with_term.groupBy("term").agg(F.count("*").alias("size"))
+    both = with_term.select("term", F.explode(F.array_except("tokens", F.split("term", " "))).alias("word")).groupBy(
+        "term", "word").agg(F.count("*").alias("posts"))
+    here, everywhere = F.col("posts") / F.col("size"), F.col("in_all") / total
+    exact = lambda c: c.cast("decimal(19,0)")
+    return both.join(in_all, "word").join(sizes, "term").filter(
+        exact(F.col("posts")) * exact(total) > exact(F.col("size")) * exact(F.col("in_all"))
+    ).select("term", "word", "posts", ((here - everywhere) * here / everywhere).alias("score"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from birdstream.functions import json as J
 from birdstream.operators import feed as feed_ops
-from birdstream.operators import formats, index, influence, post_tables, records, search, threads
+from birdstream.operators import authors, captures, formats, index, influence, keyed_topic, post_tables, records, search, threads
 from birdstream.operators.posts import with_doc
-from birdstream.operators.terms import effective_terms, pipeline_terms
+from birdstream.operators.terms import effective_terms, pipeline_terms, suggested_terms
 from birdstream.session import prepare, run_dir
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, read_table, stream_table, table_path
 from birdstream.sources.avro import read_avro, write_avro
@@ -296,3 +296,30 @@ def author_threshold_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "author_threshold_state")
     follower_state.follower_crossings(spark, _path(data_dir, "tweet_log"), work)
     return follower_state.current_crossings(spark, work)
+
+
+def author_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of authors with history: each profile of an author and the time in which it was valid."""
+    prepare(spark)
+    return written(authors.author_history(read_table(spark, data_dir, "tweet_log")), f"{run_dir(spark, 'author_history')}/history")
+
+
+def rekey_post_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post topic written again with posts as keys, so that all versions of a post and its delete notice stay in order."""
+    prepare(spark)
+    keyed = keyed_topic.keyed_by_post(read_table(spark, data_dir, "tweet_log"))
+    return written(keyed, f"{run_dir(spark, 'rekey_post_topic')}/topic")
+
+
+def unify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table of all posts that the topic, the index, the feed files, the connector or a retweet holds."""
+    prepare(spark)
+    tables = [read_table(spark, data_dir, name) for name in ("tweet_log", "tweet_index", "feed_lines", "connect_log")]
+    return written(captures.unified_posts(*tables), f"{run_dir(spark, 'unify_posts')}/posts")
+
+
+def suggest_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to track next: words that mark the posts with each tracked term."""
+    prepare(spark)
+    terms = effective_terms(read_table(spark, data_dir, "track_terms")).select("term").distinct()
+    return suggested_terms(read_table(spark, data_dir, "tweet_log"), terms, f"{run_dir(spark, 'suggest_track_terms')}/posts")

@@ -976,3 +976,79 @@ def influence(pairs):
     sent = weights.sum(axis=0)
     passed = np.where(sent > 0, weights / np.where(sent > 0, sent, 1), 1 / n)
     return dict(zip(names, np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))))
+
+
+def author_history(d, threshold=10000):
+    """(user_id, version, *profile, valid_from, valid_to) per period of an author."""
+    seen = defaultdict(dict)
+    for r in load(d, "tweet_log"):
+        o = obj(r["value"])
+        if author(o) is not None and user_followers(o) is not None:
+            u = o["user"]
+            names = tuple(u.get(k) if is_str(u.get(k)) else None for k in ("screen_name", "name", "location"))
+            verified = u.get("verified") if isinstance(u.get("verified"), bool) else None
+            seen[author(o)][r["timestamp"], r["partition"], r["offset"]] = (*names, verified, user_followers(o) > threshold)
+    out = []
+    for user, profiles in seen.items():
+        periods = []
+        for place in sorted(profiles):
+            if not periods or periods[-1][0] != profiles[place]:
+                periods.append((profiles[place], place[0]))
+        ends = [start for _, start in periods[1:]] + [None]
+        out += [(user, n, *profile, start, end) for n, ((profile, start), end) in enumerate(zip(periods, ends), 1)]
+    return out
+
+
+def unify_posts(d):
+    """(id, source, embedded, user_id, text) of the best capture of every post."""
+    best = {}
+
+    def capture(o, source, place, embedded, user=None):
+        pid = post_id(o)
+        if pid is None:
+            return False
+        extended = o.get("extended_tweet")
+        full = extended.get("full_text") if isinstance(extended, dict) else None
+        who = user if source == "connector" else o["user"].get("id_str") if isinstance(o.get("user"), dict) else None
+        rank = (not embedded, ["connector", "feed", "index", "topic"].index(source), place)
+        row = (pid, source, embedded, who if is_str(who) else None, full if is_str(full) else text_of(o))
+        best[pid] = max(best.get(pid, (rank, row)), (rank, row), key=lambda x: x[0])
+        return True
+
+    def with_original(value, source, place):
+        o = obj(value)
+        if capture(o, source, place, False) and isinstance(o.get("retweeted_status"), dict):
+            capture(o["retweeted_status"], source, place, True)
+
+    for r in load(d, "tweet_log"):
+        with_original(r["value"], "topic", (r["timestamp"], r["partition"], r["offset"]))
+    for r in load(d, "tweet_index"):
+        with_original(r["value"], "index", (r["src_timestamp"], r["src_partition"], r["src_offset"], r["id"]))
+    for r in load(d, "feed_lines"):
+        with_original(clean_line(r["line"]), "feed", (r["file_name"], r["line_no"]))
+    for r in load(d, "connect_log"):
+        o = obj(r["value"])
+        if r["topic"] == "twitter_status_connect" and o is not None:
+            p = payload_of(o)[0]
+            if isinstance(p, dict):
+                capture(p, "connector", (r["timestamp"], r["partition"], r["offset"]), False, p.get("user_id"))
+    return [row for _, row in best.values()]
+
+
+def suggest_track_terms(d):
+    """(term, word, posts, score) for words over-represented in a term's posts."""
+    best = {}
+    for r in load(d, "tweet_log"):
+        o, place = obj(r["value"]), (r["timestamp"], r["partition"], r["offset"])
+        if post_id(o) is not None and text_of(o) is not None:
+            best[post_id(o)] = max(best.get(post_id(o), (place, text_of(o))), (place, text_of(o)), key=lambda x: x[0])
+    posts = [set(term_tokens(text)) for _, text in best.values()]
+    names = {" ".join(term_tokens(r["term"])) for r in load(d, "track_terms") if r["enabled"] and r["term"] is not None} - {""}
+    everywhere, out = Counter(w for p in posts for w in p), []
+    for name in names:
+        own = [p for p in posts if p.issuperset(name.split(" "))]
+        for word, b in Counter(w for p in own for w in p if w not in name.split(" ")).items():
+            if b * len(posts) > len(own) * everywhere[word]:
+                here, share = b / len(own), everywhere[word] / len(posts)
+                out.append((name, word, b, (here - share) * here / share))
+    return out

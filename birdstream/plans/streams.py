@@ -323,3 +323,9 @@ def suggest_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     terms = effective_terms(read_table(spark, data_dir, "track_terms")).select("term").distinct()
     return suggested_terms(read_table(spark, data_dir, "tweet_log"), terms, f"{run_dir(spark, 'suggest_track_terms')}/posts")
+
+
+def feed_to_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connector path: tracked statuses published from feed files while a typed table follows their topic."""
+    table = jobs.feed_to_status_table(spark, _path(data_dir, "feed_lines"), run_dir(spark, "feed_to_status_table"))
+    return table.read(spark).select("id_str", "user_id", "followers_count", "text")

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from birdstream.functions import json as J
 from birdstream.functions.text import ascii_words
@@ -25,7 +26,7 @@ from birdstream.session import finished_writes, prepare
 from birdstream.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA, stream_table
 from birdstream.sources import kafka
 from birdstream.sources.feed import stream_feed_lines
-from birdstream.streaming.runner import read_attempts, read_output, run_to_end, stage_chunks, start, write_attempt
+from birdstream.streaming.runner import follow, read_attempts, read_output, run_to_end, stage_chunks, start, write_attempt
 from birdstream.streaming.upsert import UpsertTable
 
 DEFAULT_POLL_RECORDS = 100
@@ -401,32 +402,37 @@ def feed_to_topic(spark: SparkSession, source: str | DataFrame, work: str, terms
     ``topic_writer(records, checkpoint)`` gives the stream writer of a live
     topic instead of the folder (:func:`birdstream.sources.kafka.topic_writer`).
     """
+    run_to_end(_publish_posts(spark, source, work, terms, topic_writer, trigger))
+    return f"{work}/post_topic"
+
+
+def _publish_posts(spark: SparkSession, source: str | DataFrame, work: str, terms=feed.PRODUCER_TERMS,
+                   topic_writer: Callable | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start :func:`feed_to_topic`."""
     prepare(spark)
     lines = stream_feed_lines(spark, source) if isinstance(source, str) else source
     posted, checkpoint = feed.feed_to_topic(lines, terms), f"{work}/checkpoint/topic"
     if topic_writer:
-        run_to_end(start(topic_writer(posted, checkpoint).queryName("feed_to_topic"), trigger))
-    else:
-        writer = posted.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        run_to_end(start(writer.queryName("feed_to_topic"), trigger, f"{work}/post_topic"))
-    return f"{work}/post_topic"
+        return start(topic_writer(posted, checkpoint).queryName("feed_to_topic"), trigger)
+    writer = posted.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return start(writer.queryName("feed_to_topic"), trigger, f"{work}/post_topic")
 
 
 def feed_to_index(spark: SparkSession, source: str | DataFrame, snapshot: DataFrame, work: str) -> UpsertTable:
-    """Publish tracked posts from feed lines to the post topic folder, and index what that topic holds.
+    """Publish tracked posts from feed lines to the post topic folder, and meanwhile index what arrives there.
 
     Each half has its own checkpoint and can be restarted alone.  Of several
     lines with one id the last in (file name, line number) wins, over the
     snapshot's document too.  Records without a usable id are counted in
     ``<work>/batch_counts`` and skipped.
     """
-    topic = feed_to_topic(spark, source, work)
+    publisher = _publish_posts(spark, source, work)
     place = {"file_name": "file_name", "line_no": "line_no"}
     base = snapshot.select("id", "value", F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("line_no"))
     table = UpsertTable(f"{work}/index", ["id"], list(place), ["id", "value", *place], base=base)
-    posted = stream_table(spark, topic, "file_name STRING, line_no BIGINT, key STRING, value STRING")
+    posted = stream_table(spark, f"{work}/post_topic", "file_name STRING, line_no BIGINT, key STRING, value STRING")
     writer = posted.writeStream.foreachBatch(IndexBatchWriter(table, f"{work}/batch_counts", coordinates=place))
-    run_to_end(start(writer.option("checkpointLocation", f"{work}/checkpoint/index").queryName("feed_index")))
+    follow(publisher, writer.option("checkpointLocation", f"{work}/checkpoint/index").queryName("feed_index"))
     return table
 
 
@@ -452,11 +458,7 @@ def connector_ingest(spark: SparkSession, source: str, work: str, process_delete
     """Publish typed status envelopes of feed lines matching ``bitcoin`` to the
     status topic folder, and delete notices to the delete topic folder only
     when ``process_deletes``."""
-    prepare(spark)
-    lines = stream_feed_lines(spark, source)
-    statuses = feed.connector_statuses(lines).withColumn("key", F.to_json(F.struct(F.col("id_str").alias("id"))))
-    writer = statuses.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint/status")
-    queries = [start(writer.queryName("connector_statuses"), None, f"{work}/status_topic")]
+    queries = [_publish_statuses(spark, source, work)]
     if process_deletes:
         deletes = feed.feed_deletes(stream_feed_lines(spark, source))
         dwriter = deletes.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint/delete")
@@ -466,6 +468,29 @@ def connector_ingest(spark: SparkSession, source: str, work: str, process_delete
     return f"{work}/status_topic"
 
 
+def _publish_statuses(spark: SparkSession, source: str | DataFrame, work: str) -> StreamingQuery:
+    """Start publishing typed status envelopes to the status topic folder."""
+    prepare(spark)
+    lines = stream_feed_lines(spark, source) if isinstance(source, str) else source
+    statuses = feed.connector_statuses(lines).withColumn("key", F.to_json(F.struct(F.col("id_str").alias("id"))))
+    writer = statuses.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint/status")
+    return start(writer.queryName("connector_statuses"), None, f"{work}/status_topic")
+
+
+def feed_to_status_table(spark: SparkSession, source: str | DataFrame, work: str) -> UpsertTable:
+    """Publish statuses from feed lines as envelopes, and meanwhile keep a typed table of them from that topic.
+
+    Of several statuses with one id the last in (file name, line number) wins.
+    """
+    publisher = _publish_statuses(spark, source, work)
+    fields = "id_str STRING, user_id STRING, followers_count BIGINT, text STRING, file_name STRING, line_no BIGINT"
+    table = UpsertTable(f"{work}/statuses", ["id_str"], ["file_name", "line_no"],
+                        [field.split(" ")[0] for field in fields.split(", ")], schema=fields)
+    writer = stream_table(spark, f"{work}/status_topic", fields).writeStream.foreachBatch(table.write_batch)
+    follow(publisher, writer.option("checkpointLocation", f"{work}/checkpoint/table").queryName("feed_status_table"))
+    return table
+
+
 # Reference SQL (DuckDB) for the final outputs of the streaming jobs above.
 DEDUP_REDELIVERY_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM (

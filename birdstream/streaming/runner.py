@@ -25,6 +25,21 @@ def start(writer, trigger: dict | None = None, path: str | None = None) -> Strea
     return writer.start(path) if path else writer.start()
 
 
+def follow(publisher: StreamingQuery, follower, every: str = "1 second") -> None:
+    """Run ``follower``, the writer of a stream over what ``publisher`` writes, side by side with it.
+
+    Returns when the publisher has ended and the follower has read all of its
+    output.  A failure of either ends both; both go on from their checkpoints.
+    """
+    following = start(follower, {"processingTime": every})
+    try:
+        run_to_end(publisher)
+        following.processAllAvailable()
+    finally:
+        publisher.stop()
+        following.stop()
+
+
 def stage_chunks(records: DataFrame, folder: str, max_records: int, order: list[str] | None = None) -> str:
     """Re-land ``records`` as Parquet files of at most ``max_records`` rows.
 

@@ -1052,3 +1052,13 @@ def suggest_track_terms(d):
                 here, share = b / len(own), everywhere[word] / len(posts)
                 out.append((name, word, b, (here - share) * here / share))
     return out
+
+
+def feed_to_status_table(d):
+    """(id_str, user_id, followers_count, text) of the last bitcoin status per id in the feed."""
+    best = {}
+    for r in sorted(load(d, "feed_lines"), key=lambda r: (r["file_name"], r["line_no"])):
+        o = obj(clean_line(r["line"]))
+        if is_str((o or {}).get("id_str")) and o["id_str"] and "bitcoin" in term_tokens(text_of(o) or ""):
+            best[o["id_str"]] = (o["id_str"], author(o), user_followers(o), text_of(o))
+    return list(best.values())

@@ -17,7 +17,7 @@ from conftest import data_dir
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", ["author_history", "unify_posts", "suggest_track_terms"])
+@pytest.mark.parametrize("name", ["author_history", "unify_posts", "suggest_track_terms", "feed_to_status_table"])
 def test_job_matches_plain_python(spark, name, dataset):
     d = data_dir(dataset)
     assert_same_rows(rows_of(getattr(streams, name)(spark, d)), getattr(P, name)(d), f"{name} on {dataset}")

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from birdstream.operators.latest import latest_by
-from birdstream.session import finished_writes
+from birdstream.session import finished_attempts, finished_writes
 from birdstream.streaming.runner import write_attempt
 
 
@@ -43,17 +43,18 @@ class UpsertTable:
     base: DataFrame | None = None
     schema: str | None = None
 
-    def write_batch(self, rows: DataFrame, batch_id: int, known_nonempty: bool = False) -> bool:
+    def write_batch(self, rows: DataFrame, batch_id: int, known_nonempty: bool = False, max_records: int | None = None) -> bool:
         """Reduce ``rows`` and write them as batch ``batch_id``; False when empty.
 
         A batch without rows writes nothing at all; ``known_nonempty`` skips
-        the check when the caller has already counted the rows.
+        the check when the caller has already counted the rows.  ``max_records``
+        bounds a file.
         """
         reduced = latest_by(rows.select(*self.columns), self.key, self.order,
                             keep=[c for c in self.columns if c not in self.key]).select(*self.columns)
         if not known_nonempty and rows.isEmpty():
             return False
-        write_attempt(reduced, self.path, batch_id)
+        write_attempt(reduced, self.path, batch_id, max_records=max_records)
         return True
 
     def compact(self, spark: SparkSession) -> int | None:
@@ -76,7 +77,8 @@ class UpsertTable:
             parts.append(spark.read.parquet(generations[after]).select(*self.columns))
         elif self.base is not None:
             parts.append(self.base.select(*self.columns))
-        later = [path for batch, path in sorted(finished_writes(spark, self.path, "batch_id").items()) if batch > after]
+        # All attempts: one made after a restart may hold only what was left to do.
+        later = [path for batch, path in sorted(finished_attempts(spark, self.path, "batch_id")) if batch > after]
         if later:
             parts.append(spark.read.parquet(*later).select(*self.columns))
         if not parts:

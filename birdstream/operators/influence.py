@@ -36,10 +36,11 @@ def influence(links: DataFrame, work: str, tolerance: float = 5e-5) -> DataFrame
     What one more step would add bounds the error; it ends the search.
 
     Each round makes a few steps and is written below the new folder ``work``.
-    The driver sees two numbers a round.
+    The driver sees two numbers a round: the many joins are merge joins, as
+    each broadcast would pass through it.
     """
     sent = links.groupBy("source").agg(F.sum("times").alias("all"))
-    shares = written(links.join(sent, "source").select(
+    shares = written(links.join(sent.hint("merge"), "source").select(
         "source", "target", (PASSED_ON * F.col("times") / F.col("all")).alias("share")), f"{work}/shares")
     authors = shares.select(F.explode(F.array("source", "target")).alias("user_id")).distinct()
     # ``score`` adds up the steps; ``fresh`` is what the last one added.
@@ -51,10 +52,10 @@ def influence(links: DataFrame, work: str, tolerance: float = 5e-5) -> DataFrame
         if (sums.fresh or 0.0) * PASSED_ON / (1 - PASSED_ON) <= tolerance:
             return state.select("user_id", (F.col("score") / F.lit(sums.score)).alias("score"))
         for _ in range(STEPS_PER_ROUND):
-            received = state.filter("fresh > 0").join(shares, F.col("user_id") == F.col("source")).groupBy("target").agg(
+            received = state.filter("fresh > 0").join(shares.hint("merge"), F.col("user_id") == F.col("source")).groupBy("target").agg(
                 F.sum(F.col("fresh") * F.col("share")).alias("received"))
             added = F.coalesce("received", F.lit(0.0))
-            state = state.join(received, F.col("user_id") == F.col("target"), "left").select(
+            state = state.join(received.hint("merge"), F.col("user_id") == F.col("target"), "left").select(
                 "user_id", (F.col("score") + added).alias("score"), added.alias("fresh"))
         rounds += 1
         state = written(state, f"{work}/round-{rounds}")

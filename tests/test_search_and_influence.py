@@ -10,6 +10,7 @@ import plain_python as P
 from birdstream.operators import influence, search
 from birdstream.plans import streams
 from birdstream.session import prepare, run_dir
+from birdstream.streaming.runner import written
 from compare import assert_same_rows, rows_of
 from conftest import data_dir
 
@@ -58,3 +59,17 @@ def test_influence_in_circles(spark):
     links = spark.createDataFrame(pairs, "source STRING, target STRING").groupBy("source", "target").count().withColumnRenamed("count", "times")
     near(scores(influence.influence(links, run_dir(spark, "influence-test"))), P.influence(pairs))
     assert influence.influence(links.limit(0), run_dir(spark, "influence-test")).count() == 0
+
+
+def test_influence_sends_no_table_through_the_driver(spark, monkeypatch):
+    # Made up for the test: three authors who retweet each other.
+    links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1)], "source STRING, target STRING, times BIGINT")
+    plans = []
+
+    def planned(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return written(rows, path)
+
+    monkeypatch.setattr(influence, "written", planned)
+    influence.influence(links, run_dir(spark, "influence-plan-test"), tolerance=1.0)
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

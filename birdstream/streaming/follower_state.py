@@ -19,62 +19,78 @@ from birdstream.streaming.runner import read_attempts, run_to_end, start, write_
 READING = ["at", "partition", "offset", "followers"]
 CHANGES = ("user_id STRING, partition INT, offset BIGINT, crossed_at BIGINT, followers BIGINT, previous_followers BIGINT, "
            "holds BOOLEAN")
-SLICE = 3_600_000_000  # One hour, in microseconds.
+MAX_READINGS = 1024  # In one value of the state.
 
 
 class CrossingTracker(StatefulProcessor):
-    """Keeps an author's readings (time, partition, offset, followers) in order, one value for each hour.
+    """Keeps an author's readings (time, partition, offset, followers) in order, in slices of bounded size.
+
+    Most authors need one slice, so a batch costs them a few calls to the
+    state.  A slice is known by the time at which it starts; the first one also
+    takes all earlier readings.  One that grows too large is split.
 
     A late reading can make or undo a crossing, its own or that of the next
-    reading.  So a batch compares the crossings of the hours it touches, and of
-    the hour after each, before and after it, and emits what changed.  All other
-    hours stay unread.
+    reading.  So a batch compares the crossings of the slices it touches, and of
+    the slice after each, before and after it, and emits what changed.  All
+    other slices stay unread.
     """
 
     def __init__(self, threshold: int):
         self.threshold = threshold
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.hours = handle.getMapState("hours", "hour BIGINT", "readings BINARY")
-        self.index = handle.getValueState("index", "hours BINARY")
+        self.slices = handle.getMapState("slices", "start BIGINT", "readings BINARY")
+        self.index = handle.getValueState("index", "starts BINARY")
 
-    def _readings(self, hour: int) -> np.ndarray:
-        return np.frombuffer(self.hours.getValue((hour,))[0], np.int64).reshape(-1, len(READING))
+    def _readings(self, start: int) -> np.ndarray:
+        return np.frombuffer(self.slices.getValue((start,))[0], np.int64).reshape(-1, len(READING))
 
-    def _crossings(self, hours: list[int], readings: Callable[[int], np.ndarray], wanted: set[int]) -> dict[tuple, tuple]:
-        """Crossings in the ``wanted`` hours by partition and offset; ``hours`` lists all that have readings."""
+    def _crossings(self, starts: list[int], readings: Callable[[int], np.ndarray], wanted: set[int]) -> dict[tuple, tuple]:
+        """Crossings in the ``wanted`` slices by partition and offset; ``starts`` lists all slices."""
         found = {}
-        for k, hour in enumerate(hours):
-            if hour not in wanted:
+        for k, start in enumerate(starts):
+            if start not in wanted:
                 continue
-            rows = readings(hour)
+            rows = readings(start)
             if k:
-                rows = np.concatenate([readings(hours[k - 1])[-1:], rows])
+                rows = np.concatenate([readings(starts[k - 1])[-1:], rows])
             count = rows[:, 3]
             for i in np.flatnonzero((count[1:] > self.threshold) & (count[:-1] <= self.threshold)) + 1:
                 at, partition, offset, followers = rows[i].tolist()
                 found[partition, offset] = (at, followers, int(count[i - 1]))
         return found
 
+    @staticmethod
+    def _split(start: int, readings: np.ndarray) -> dict[int, np.ndarray]:
+        """Sorted readings in slices of about ``MAX_READINGS``; those of one time stay together."""
+        if len(readings) <= 2 * MAX_READINGS:
+            return {start: readings}
+        times = readings[:, 0]
+        cuts = np.unique(np.searchsorted(times, times[MAX_READINGS::MAX_READINGS]))
+        pieces = np.split(readings, cuts[cuts > 0])
+        return {start: pieces[0], **{int(piece[0, 0]): piece for piece in pieces[1:]}}
+
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         fresh = np.concatenate([batch[READING].to_numpy(np.int64) for batch in rows])
-        old_hours = np.frombuffer(self.index.get()[0], np.int64).tolist() if self.index.exists() else []
-        hour_of, known, changed = fresh[:, 0] // SLICE, set(old_hours), {}
-        for hour in np.unique(hour_of).tolist():
-            mine = fresh[hour_of == hour]
-            changed[hour] = np.unique(np.concatenate([self._readings(hour), mine]) if hour in known else mine, axis=0)
-        hours = sorted(known | changed.keys())
-        following = dict(zip(hours, hours[1:]))
-        wanted = changed.keys() | {following[hour] for hour in changed if hour in following}
-        before = self._crossings(old_hours, self._readings, wanted)
-        after = self._crossings(hours, lambda hour: changed[hour] if hour in changed else self._readings(hour), wanted)
-        for hour, readings in changed.items():
-            self.hours.updateValue((hour,), (readings.tobytes(),))
-        if len(hours) > len(old_hours):
-            self.index.update((np.array(hours, np.int64).tobytes(),))
+        old = np.frombuffer(self.index.get()[0], np.int64).tolist() if self.index.exists() else []
+        known = old or [int(fresh[:, 0].min())]
+        slice_of, changed = np.maximum(np.searchsorted(known, fresh[:, 0], "right") - 1, 0), {}
+        for k in np.unique(slice_of).tolist():
+            mine = fresh[slice_of == k]
+            changed |= self._split(known[k], np.unique(np.concatenate([self._readings(known[k]), mine]) if old else mine, axis=0))
+        starts = sorted({*known, *changed})
+        following = dict(zip(starts, starts[1:]))
+        wanted = changed.keys() | {following[start] for start in changed if start in following}
+        before = self._crossings(old, self._readings, wanted)
+        after = self._crossings(starts, lambda start: changed[start] if start in changed else self._readings(start), wanted)
+        for start, readings in changed.items():
+            self.slices.updateValue((start,), (readings.tobytes(),))
+        if len(starts) > len(old):
+            self.index.update((np.array(starts, np.int64).tobytes(),))
         news = [(key[0], *place, *crossing, True) for place, crossing in after.items() if before.get(place) != crossing]
         news += [(key[0], *place, *crossing, False) for place, crossing in before.items() if place not in after]
-        yield pd.DataFrame(news, columns=[c.split()[0] for c in CHANGES.split(", ")])
+        if news:
+            yield pd.DataFrame(news, columns=[c.split()[0] for c in CHANGES.split(", ")])
 
     def close(self) -> None:
         pass

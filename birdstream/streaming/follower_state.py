@@ -96,6 +96,18 @@ class CrossingTracker(StatefulProcessor):
         pass
 
 
+def readings(log: DataFrame) -> DataFrame:
+    """The author and follower count of every record that has both.
+
+    They come out of a generator, as the document does (see
+    :mod:`birdstream.operators.posts`): a plain filter on them would move below
+    the projection and read both from the document a second time.
+    """
+    fields = F.struct(J.author_id("doc").alias("user_id"), J.user_followers("doc").alias("followers"))
+    read = with_doc(log).select(F.unix_micros("timestamp").alias("at"), "partition", "offset", F.inline(F.array(fields)))
+    return read.filter("user_id is not null and followers is not null").select("user_id", *READING)
+
+
 def follower_crossings(spark: SparkSession, source: str | DataFrame, work: str, threshold: int = 10000,
                        poll_records: int | None = None, trigger: dict | None = None,
                        publish: Callable[[DataFrame], None] | None = None) -> None:
@@ -108,9 +120,7 @@ def follower_crossings(spark: SparkSession, source: str | DataFrame, work: str,
     """
     prepare(spark)
     use_rocksdb(spark)
-    read = with_doc(topic_stream(spark, source, work, poll_records)).select(
-        J.author_id("doc").alias("user_id"), F.unix_micros("timestamp").alias("at"), "partition", "offset",
-        J.user_followers("doc").alias("followers")).filter("user_id is not null and followers is not null")
+    read = readings(topic_stream(spark, source, work, poll_records))
     changes = read.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=CrossingTracker(threshold), outputStructType=CHANGES, outputMode="Update", timeMode="None")
 
